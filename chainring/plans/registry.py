@@ -155,7 +155,7 @@ def view_registration(spark: SparkSession, root: str) -> DataFrame:
 SAMPLE_SQL = """
 SELECT territory_group, COUNT(*) AS orders, SUM(total_due) AS revenue
 FROM vw_sales_order_header
-WHERE order_date >= :since AND status = :status
+WHERE order_date >= CAST(:since AS TIMESTAMP_NTZ) AND status = :status
 GROUP BY territory_group
 """
 
@@ -170,5 +170,5 @@ def sql_over_views(spark: SparkSession, root: str, query: str = SAMPLE_SQL,
                    args: dict | None = None) -> DataFrame:
     """Run SQL over the registered tables and views (by default the sample query)."""
     if args is None and query is SAMPLE_SQL:
-        args = {"since": F.to_timestamp_ntz(F.lit("2024-01-01 00:00:00")), "status": 5}
+        args = {"since": "2024-01-01 00:00:00", "status": 5}
     return run_sql(spark, root, query, args)

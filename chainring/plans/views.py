@@ -159,10 +159,8 @@ class Views:
                 h = h.filter(F.col("order_date") >= month_start(since_month))
             customers = (F.approx_count_distinct("customer_id", 0.01) if approx_customers
                          else F.count_distinct("customer_id"))
-            # sales_order_id is the header's unique key, so counting rows counts
-            # distinct orders without a second distinct-aggregation pass.
             agg = (h.groupBy(month_key("order_date").alias("order_month"), "territory_id")
-                   .agg(F.count(F.lit(1)).alias("order_count"),
+                   .agg(F.count_distinct("sales_order_id").alias("order_count"),
                         F.sum("total_due").alias("total_revenue"),
                         customers.alias("unique_customers")))
             terr = self.territory_names().select(
@@ -178,7 +176,7 @@ class Views:
         def build():
             h = self.t.sales_order_header.filter(F.col("salesperson_id").isNotNull())
             agg = (h.groupBy(month_key("order_date").alias("order_month"), "salesperson_id")
-                   .agg(F.count(F.lit(1)).alias("order_count"),
+                   .agg(F.count_distinct("sales_order_id").alias("order_count"),
                         F.sum("total_due").alias("total_revenue"),
                         F.count_distinct("customer_id").alias("unique_customers")))
             names = self.employee_names().select(F.col("employee_id").alias("salesperson_id"),
@@ -211,10 +209,11 @@ class Views:
     def sales_reasons_analysis(self) -> DataFrame:
         def build():
             h = self.t.sales_order_header.select(
-                "total_due", F.explode(F.array_distinct("sales_reasons")).alias("reason_name"))
+                "sales_order_id", "total_due",
+                F.explode(F.array_distinct("sales_reasons")).alias("reason_name"))
             return (h.filter(F.col("reason_name").isNotNull())
                     .groupBy("reason_name")
-                    .agg(F.count(F.lit(1)).alias("order_count"),
+                    .agg(F.count_distinct("sales_order_id").alias("order_count"),
                          F.sum("total_due").alias("total_revenue")))
         return self._once("sales_reasons_analysis", build)
 
