@@ -257,7 +257,9 @@ def vendor_delivery_consistency(spark: SparkSession, root: str) -> DataFrame:
     agg = h.groupBy("vendor_id").agg(
         F.max("vendor_name").alias("vendor_name"), F.count(F.lit(1)).alias("po_count"),
         F.avg(d).alias("avg_lead_days"), F.stddev_samp(d).alias("stddev_lead_days"))
-    w = Window.orderBy(F.asc_nulls_last("stddev_lead_days"), "vendor_id")
+    # Equal spreads computed in floating point can differ in the last bits;
+    # ranking on the spread rounded to 1e-9 days lets such ties fall to the id.
+    w = Window.orderBy(F.asc_nulls_last(F.round("stddev_lead_days", 9)), "vendor_id")
     return agg.withColumn("consistency_rank", F.row_number().over(w))
 
 

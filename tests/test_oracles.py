@@ -38,4 +38,5 @@ def test_query_matches_sql(spark, sf001, duck, name):
 
 
 def test_every_sql_has_a_query():
+    assert ORACLE_SQL
     assert set(ORACLE_SQL) == set(QUERIES)
