@@ -98,6 +98,16 @@ def total_of(df: DataFrame, c: str | Column) -> Column:
     return df.agg(F.sum(col(c))).scalar()
 
 
+def share_pct(c: str | Column) -> Column:
+    """A row's share of the column total, x 100.
+
+    For results already aggregated to a dimension (territories, categories,
+    departments, vendors): the total is a window over that small result, so
+    the input is not scanned a second time.
+    """
+    return pct(c, F.sum(col(c)).over(Window.partitionBy()))
+
+
 def argmax(label: str | Column, value: str | Column, tiebreak: str | Column | None = None) -> Column:
     """Label of the row with the largest value; ties go to the smallest tiebreak."""
     tb = col(tiebreak) if tiebreak is not None else col(label)

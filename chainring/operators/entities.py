@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from chainring.functions.columns import full_name
 from chainring.functions.similarity import gestalt_ratio
 from chainring.plans.views import views
-from chainring.session import scratch_path
+from chainring.session import checkpoint_dir, scratch_path
 
 # Column names users pass, mapped (ignoring case) to the dictionary's types.
 TYPE_ALIASES = {
@@ -49,7 +49,7 @@ SUBSTRING_FLOOR, SUBSTRING_BOOST = 0.50, 0.85
 MAX_OPTIONS = 5
 LENGTH_RATIO = 4          # 2M/(a+b) >= 0.4 implies max(a, b) <= 4 min(a, b)
 BUCKET_BASE = 1.25        # geometric width of a length bucket
-DEFAULT_SALTS = 8
+DEFAULT_SALTS = 32
 
 
 def entity_dictionary(spark: SparkSession, root: str) -> DataFrame:
@@ -153,15 +153,21 @@ def band_candidates(probes: DataFrame, dictionary: DataFrame,
                           F.length("value_lc").alias("vlen"),
                           _bucket(F.length("value_lc")).alias("bucket"),
                           F.pmod(F.hash("value"), F.lit(salts)).alias("salt"))
-    j = pr.join(d, ["entity_type", "bucket", "salt"], "inner")
+    # The join multiplies rows (every probe meets its band), so its partition
+    # count is pinned to the session's shuffle parallelism rather than sized
+    # by the small inputs.
+    n = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["entity_type", "bucket", "salt"]
+    j = pr.repartition(n, *keys).join(d.repartition(n, *keys), keys, "inner")
     band = (F.col("vlen") <= F.col("plen") * LENGTH_RATIO) & (
         F.col("plen") <= F.col("vlen") * LENGTH_RATIO)
     return j.filter(band).select("entity_type", "p", "value", "value_lc")
 
 
 def score_candidates(pairs: DataFrame) -> DataFrame:
-    """Raw and boosted gestalt scores of (probe, value) pairs."""
-    s = pairs.withColumn("raw", gestalt_ratio(F.col("p"), F.col("value_lc")))
+    """Raw and boosted gestalt scores of (probe, value) pairs (exact from 0.4 up)."""
+    s = pairs.sortWithinPartitions("value_lc").withColumn(
+        "raw", gestalt_ratio(F.col("p"), F.col("value_lc")))
     sub = F.col("value_lc").contains(F.col("p")) | F.col("p").contains(F.col("value_lc"))
     boosted = F.when(sub & (F.col("raw") >= SUBSTRING_FLOOR),
                      F.greatest(F.col("raw"), F.lit(SUBSTRING_BOOST))).otherwise(F.col("raw"))
@@ -172,13 +178,18 @@ def score_candidates(pairs: DataFrame) -> DataFrame:
 def resolve_entities(probes: DataFrame, dictionary: DataFrame,
                      candidates=band_candidates) -> DataFrame:
     """Resolve probes (probe_id, session_id, entity_name, entity_value) to values."""
+    checkpoint_dir(probes.sparkSession)
     norm = normalize_probes(probes)
     keys = norm.filter(F.col("entity_type").isNotNull()).select("entity_type", "p").distinct()
     exact = keys.join(dictionary.select("entity_type", F.col("value_lc").alias("p"), "value"),
                       ["entity_type", "p"], "inner").groupBy("entity_type", "p").agg(
         F.min("value").alias("exact_value"))
     rest = keys.join(exact, ["entity_type", "p"], "left_anti")
-    scored = score_candidates(candidates(rest, dictionary))
+    # Only pairs scoring 0.4 or more can be reported. They are written once to
+    # the shared checkpoint folder, so the scorer runs once although both the
+    # best-match and the options step read its output.
+    scored = score_candidates(candidates(rest, dictionary)).filter(
+        F.col("raw") >= MEDIUM).checkpoint()
     best = scored.filter("high").groupBy("entity_type", "p").agg(
         F.min_by(F.struct("score", "value"),
                  F.struct(F.negative("score"), F.negative("raw"), F.col("value"))).alias("b"))

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainring.functions.columns import (
-    argmax, argmin, days_between, full_name, ntz, pct, ratio, shift_months, tenure_bucket,
-    total_of,
+    argmax, argmin, days_between, full_name, ntz, pct, ratio, share_pct, shift_months,
+    tenure_bucket,
 )
 from chainring.plans.views import views
 
@@ -29,7 +29,7 @@ def department_headcount(spark: SparkSession, root: str) -> DataFrame:
         F.max("group_name").alias("group_name"))
     return agg.join(groups, "department_name", "left").select(
         "department_name", "group_name", "headcount",
-        pct("headcount", total_of(agg, "headcount")).alias("share_pct"))
+        share_pct("headcount").alias("share_pct"))
 
 
 def department_headcount_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainring.functions.columns import (
-    argmax, broadcast_if_bounded, days_between, growth_pct, ntz, pct, ratio, total_of,
+    argmax, broadcast_if_bounded, days_between, growth_pct, ntz, pct, ratio, share_pct,
 )
 from chainring.plans.views import BROADCAST_ROWS, views
 from chainring.session import checkpoint_dir
@@ -304,8 +304,7 @@ def work_orders_by_scrap_reason(spark: SparkSession, root: str) -> DataFrame:
     agg = views(spark, root).work_orders_summary().groupBy("scrap_reason").agg(
         F.count(F.lit(1)).alias("work_orders"),
         F.sum("scrapped_qty").cast("bigint").alias("scrapped_units"))
-    return agg.withColumn("scrap_share_pct",
-                          pct("scrapped_units", total_of(agg, "scrapped_units")))
+    return agg.withColumn("scrap_share_pct", share_pct("scrapped_units"))
 
 
 def product_sales_trend(spark: SparkSession, root: str, name_pattern: str = "%e-drive%") -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainring.functions.columns import (
-    argmax, argmin, days_between, growth_pct, ntz, pct, ratio, rolling_mean, total_of,
+    argmax, argmin, days_between, growth_pct, ntz, pct, ratio, rolling_mean, share_pct,
 )
 from chainring.plans.views import views
 
@@ -98,7 +98,7 @@ def _vendor_spend(spark, root, spend_col):
         F.sum("po_count").alias("po_count"))
     return agg.select("vendor_id", "vendor_name", "total_spend", "active_months", "po_count",
                       ratio("total_spend", "active_months").alias("avg_monthly_spend"),
-                      pct("total_spend", total_of(agg, "total_spend")).alias("share_pct"))
+                      share_pct("total_spend").alias("share_pct"))
 
 
 def spend_concentration(spark: SparkSession, root: str, n: int = 20,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chainring.functions.columns import (
     argmax, argmin, growth_pct, month_start, next_month_start, ntz, pct, ratio,
-    rolling_mean, shift_months, total_of,
+    rolling_mean, share_pct, shift_months,
 )
 from chainring.plans.views import views
 
@@ -93,7 +93,7 @@ def category_revenue(spark: SparkSession, root: str, from_month: str = "2024-01"
     return agg.select(
         "product_category", "total_revenue", "total_units", "product_count",
         ratio("total_revenue", "_rows").alias("avg_revenue_per_product_month"),
-        pct("total_revenue", total_of(agg, "total_revenue")).alias("revenue_share_pct"))
+        share_pct("total_revenue").alias("revenue_share_pct"))
 
 
 def category_revenue_summary(spark: SparkSession, root: str, from_month: str = "2024-01",
@@ -170,8 +170,7 @@ def revenue_by_territory(spark: SparkSession, root: str, since: str | None = Non
                                           F.count(F.lit(1)).alias("order_count"))
     out = agg.select("territory_name", "total_revenue", "order_count",
                      ratio("total_revenue", "order_count").alias("avg_order_value"),
-                     pct("total_revenue", total_of(agg, "total_revenue"))
-                     .alias("revenue_share_pct"))
+                     share_pct("total_revenue").alias("revenue_share_pct"))
     if n is not None:
         out = out.orderBy(F.desc("total_revenue"), F.asc_nulls_last("territory_name")).limit(n)
     return out

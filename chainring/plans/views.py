@@ -54,9 +54,23 @@ class Views:
             self._memo[key] = build()
         return self._memo[key]
 
-    def dim(self, key: str, build) -> DataFrame:
-        """A dimension side, broadcast when its size is proven small."""
-        return self._once("dim:" + key, lambda: broadcast_if_bounded(build(), BROADCAST_ROWS))
+    def dim(self, key: str, build, on: str | None = None) -> DataFrame:
+        """A dimension side: one row per key `on` (the first column by default),
+        broadcast when its size is proven small.
+
+        Declaring one row per key keeps a repeated key from multiplying fact
+        rows, and lets the optimizer drop a left join whose columns a query
+        never uses.
+        """
+        def unique():
+            df = build()
+            k = on or df.columns[0]
+            rest = [c for c in df.columns if c != k]
+            if not rest:
+                return df.select(k).distinct()
+            return (df.filter(F.col(k).isNotNull()).groupBy(k)
+                    .agg(F.max(F.struct(*rest)).alias("_r")).select(k, "_r.*"))
+        return self._once("dim:" + key, lambda: broadcast_if_bounded(unique(), BROADCAST_ROWS))
 
     # ---- dimensions -------------------------------------------------------
 
