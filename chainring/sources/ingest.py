@@ -58,13 +58,23 @@ def typed_from_text(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
+# Stands in for a quoted empty field while reading, so that it can be told
+# apart from an empty (null) field.
+_QUOTED_EMPTY = "\u0000empty\u0000"
+
+
 def read_export_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a headed CSV with the given column names, every field as text."""
+    """Read a headed CSV with the given column names, every field as text.
+
+    An empty field is null; a quoted empty field ("") is the empty string.
+    """
     text = StructType([StructField(c, StringType()) for c in columns])
-    return (spark.read.schema(text).option("header", True).option("multiLine", True)
-            .option("escape", '"').option("mode", "FAILFAST").option("encoding", "UTF-8")
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(path))
+    raw = (spark.read.schema(text).option("header", True).option("multiLine", True)
+           .option("escape", '"').option("mode", "FAILFAST").option("encoding", "UTF-8")
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .option("emptyValue", _QUOTED_EMPTY).csv(path))
+    return raw.select(*[F.when(F.col(c) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(c)).alias(c)
+                        for c in columns])
 
 
 def ingest_table(spark: SparkSession, src: str, dst: str, name: str,

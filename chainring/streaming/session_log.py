@@ -59,7 +59,8 @@ def _append_events(sink: str):
         earlier = [b for b in _complete_batches(sink) if b < batch_id]
         if earlier:
             months = [r[0] for r in e.select("event_month").distinct().collect()]
-            seen = spark.read.parquet(*[os.path.join(sink, f"batch={b}") for b in earlier])
+            seen = spark.read.option("basePath", sink).parquet(
+                *[os.path.join(sink, f"batch={b}") for b in earlier])
             seen = seen.filter(F.col("event_month").isin(months)).select("session_id", "event_id")
             e = e.join(seen, ["session_id", "event_id"], "left_anti")
         (e.write.mode("overwrite").partitionBy("event_month")
@@ -81,7 +82,8 @@ def read_event_sink(spark: SparkSession, sink: str) -> DataFrame:
     batches = _complete_batches(sink)
     if not batches:
         return spark.createDataFrame([], parse_events_schema(spark)).select(*STREAM_COLUMNS)
-    df = spark.read.parquet(*[os.path.join(sink, f"batch={b}") for b in batches])
+    df = spark.read.option("basePath", sink).parquet(
+        *[os.path.join(sink, f"batch={b}") for b in batches])
     return df.select(*STREAM_COLUMNS)
 
 
