@@ -162,12 +162,22 @@ def order_lookup_summary(spark: SparkSession, root: str, customer: str | None =
 
 def revenue_by_territory(spark: SparkSession, root: str, since: str | None = None,
                          n: int | None = None) -> DataFrame:
-    """Revenue, orders, mean order value and revenue share per territory name."""
-    h = views(spark, root).sales_order_header()
+    """Revenue, orders, mean order value and revenue share per territory name.
+
+    Orders are aggregated per territory id first; names are attached to that
+    small result and the groups merged by name (ids without a territory row
+    join the null group), so the fact table never meets the dimension.
+    """
+    v = views(spark, root)
+    h = v.t.sales_order_header
     if since is not None:
         h = h.filter(F.col("order_date") >= ntz(since))
-    agg = h.groupBy("territory_name").agg(F.sum("total_due").alias("total_revenue"),
-                                          F.count(F.lit(1)).alias("order_count"))
+    by_id = h.groupBy("territory_id").agg(F.sum("total_due").alias("revenue"),
+                                          F.count(F.lit(1)).alias("orders"))
+    names = v.territory_names().select("territory_id", "territory_name")
+    agg = by_id.join(names, "territory_id", "left").groupBy("territory_name").agg(
+        F.sum("revenue").cast("decimal(29,4)").alias("total_revenue"),
+        F.sum("orders").alias("order_count"))
     out = agg.select("territory_name", "total_revenue", "order_count",
                      ratio("total_revenue", "order_count").alias("avg_order_value"),
                      share_pct("total_revenue").alias("revenue_share_pct"))
@@ -209,13 +219,21 @@ def territory_timeline(spark: SparkSession, root: str, since_month: str = "2024-
 
 
 def top_customers(spark: SparkSession, root: str, year: int = 2024, n: int = 10) -> DataFrame:
-    """The n display names with the highest revenue in a calendar year."""
-    h = views(spark, root).sales_order_header().filter(
+    """The n display names with the highest revenue in a calendar year.
+
+    Revenue is summed per customer id first, then per display name (namesakes
+    merge; orders without a customer row form the null group).
+    """
+    v = views(spark, root)
+    h = v.t.sales_order_header.filter(
         (F.col("order_date") >= ntz(f"{year}-01-01 00:00:00"))
         & (F.col("order_date") < ntz(f"{year + 1}-01-01 00:00:00")))
-    return (h.groupBy("customer_name")
-            .agg(F.sum("total_due").alias("total_revenue"),
-                 F.count(F.lit(1)).alias("order_count"))
+    by_id = h.groupBy("customer_id").agg(F.sum("total_due").alias("revenue"),
+                                         F.count(F.lit(1)).alias("orders"))
+    named = by_id.join(v.customer_names(), "customer_id", "left")
+    return (named.groupBy("customer_name")
+            .agg(F.sum("revenue").cast("decimal(29,4)").alias("total_revenue"),
+                 F.sum("orders").alias("order_count"))
             .orderBy(F.desc("total_revenue"), F.asc_nulls_last("customer_name")).limit(n))
 
 
