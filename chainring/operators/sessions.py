@@ -95,15 +95,19 @@ def parse_turns(log: DataFrame) -> DataFrame:
         "created_at", F.col("created_at").try_cast("timestamp"))
 
 
+# Instants are written with microseconds, so that documents parse back exactly.
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def encode_events(events: DataFrame) -> DataFrame:
     """Typed event rows back to JSON documents (one `document` text per row)."""
-    return events.select("doc_id", F.to_json(F.struct(*[F.col(c) for c in events.columns]))
-                         .alias("document"))
+    return events.select("doc_id", F.to_json(F.struct(*[F.col(c) for c in events.columns]),
+                                             JSON_OPTIONS).alias("document"))
 
 
 def decode_events(docs: DataFrame, schema) -> DataFrame:
     """JSON documents written by `encode_events` back to typed rows."""
-    return docs.select(F.from_json("document", schema).alias("e")).select("e.*")
+    return docs.select(F.from_json("document", schema, JSON_OPTIONS).alias("e")).select("e.*")
 
 
 def write_event_tables(spark: SparkSession, log: DataFrame, out: str, mode: str = "overwrite") -> dict:

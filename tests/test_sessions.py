@@ -152,3 +152,18 @@ def test_snapshot_upsert_resumes(spark, tmp_path):
     assert sorted(map(str, got.collect())) == sorted(
         map(str, S.session_snapshot(spark, root).collect()))
     assert S.upsert_snapshot(spark, changes, store) == path
+
+
+def test_event_encoding_round_trip_and_tables(spark, sf0001, tmp_path):
+    log = spark.read.parquet(f"{sf0001}/session_log.parquet")
+    events = S.parse_events(log)
+    back = S.decode_events(S.encode_events(events), events.schema)
+    assert sorted(map(str, back.collect())) == sorted(map(str, events.collect()))
+    paths = S.write_event_tables(spark, log, str(tmp_path / "out"))
+    written = spark.read.parquet(paths["events"])
+    assert written.count() == events.count()
+    turns = spark.read.parquet(paths["turns"])
+    assert turns.count() == log.filter("document_type = 'conversation_turn'").select(
+        "doc_id").distinct().count()
+    bad = spark.read.parquet(paths["quarantine"])
+    assert bad.filter("reason IS NULL").count() == 0
