@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from chainring.functions.columns import col
 from chainring.operators.sessions import once_per_document
 from chainring.plans.views import views
+from chainring.session import checkpoint_dir
 from chainring.sources.tables import Tables
 
 LABEL_WIDTH = 20
@@ -50,6 +51,10 @@ def top_n_with_others_of(totals: DataFrame, keep: int = 7, trigger: int = 8) ->
     The top rows come from a distributed ordered limit; being at most `keep`
     rows, they are broadcast to relabel every other row.
     """
+    # The totals (one row per label) are written once to the shared checkpoint
+    # folder; the label count, the top rows and the relabelling all read them.
+    checkpoint_dir(totals.sparkSession)
+    totals = totals.checkpoint()
     labels = totals.agg(F.count(F.lit(1))).scalar()
     top = F.broadcast(totals.orderBy(F.desc("value"), "label").limit(keep)
                       .select("label", F.lit(True).alias("_top")))

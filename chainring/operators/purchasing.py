@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainring.functions.columns import (
-    argmax, argmin, days_between, growth_pct, ntz, pct, ratio, rolling_mean, share_pct,
+    argmax, argmin, broadcast_if_bounded, days_between, growth_pct, ntz, pct, ratio, rolling_mean, share_pct,
 )
-from chainring.plans.views import views
+from chainring.plans.views import BROADCAST_ROWS, views
 
 SPEND_COLUMNS = ("total_spend", "header_spend")
 
@@ -223,14 +223,17 @@ def vendor_lead_time(spark: SparkSession, root: str) -> DataFrame:
 def late_vendors(spark: SparkSession, root: str) -> DataFrame:
     """Share of purchase-order lines shipped after their due date, and mean delay.
 
-    The order's ship date (latest over its lines) is a window over the order's
-    lines, which needs one shuffle on the order key instead of a join.
+    Each order's ship date (the latest over its lines) is a partial aggregation
+    per order joined back to the lines, so an order with a huge number of lines
+    is never gathered in one task.
     """
     v = views(spark, root)
-    lines = v.t.purchase_order_line.withColumn(
-        "order_ship", F.max("ship_date").over(Window.partitionBy("purchase_order_id")))
+    lines = v.t.purchase_order_line
+    ships = broadcast_if_bounded(
+        lines.groupBy("purchase_order_id").agg(F.max("ship_date").alias("order_ship"))
+        .filter(F.col("order_ship").isNotNull()), BROADCAST_ROWS)
     prod = v.product_names().select("product_id")
-    lines = lines.join(prod, "product_id", "left_semi").filter(F.col("order_ship").isNotNull())
+    lines = lines.join(prod, "product_id", "left_semi").join(ships, "purchase_order_id", "inner")
     late = F.col("order_ship") > F.col("due_date")
     agg = lines.groupBy("vendor_id").agg(
         F.max("vendor_name").alias("vendor_name"),

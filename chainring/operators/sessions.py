@@ -185,13 +185,14 @@ def fold_changes(changes: DataFrame, previous: DataFrame | None = None) -> DataF
             F.lit(0).alias("_rank"))
         c = p.unionByName(c)
     # Order within a session: the stored snapshot first, then changes by seq.
-    order = F.struct("_rank", F.coalesce("change_seq", F.lit(-1)))
-    w = Window.partitionBy("session_id")
-    first_create = F.min(F.when(F.col("op") == "create", order)).over(w)
-    c = c.withColumn("_first", first_create).filter(
-        F.col("_first").isNotNull() & (order >= F.col("_first"))
-        & ((F.col("op") != "create") | (order == F.col("_first"))))
-    c = c.withColumn("_o", order)
+    # Each session's first create is a partial aggregation joined back, so a
+    # session with a huge change log is never gathered in one task.
+    c = c.withColumn("_o", F.struct("_rank", F.coalesce("change_seq", F.lit(-1))))
+    firsts = c.filter(F.col("op") == "create").groupBy("session_id").agg(
+        F.min("_o").alias("_first"))
+    c = c.join(firsts, "session_id", "inner").filter(
+        (F.col("_o") >= F.col("_first"))
+        & ((F.col("op") != "create") | (F.col("_o") == F.col("_first"))))
 
     def last(field):
         return F.max_by(F.col(field), F.when(F.col(field).isNotNull(), F.col("_o")))

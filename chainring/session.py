@@ -35,12 +35,15 @@ def build_session(master: str | None = None, app_name: str = "chainring",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and lineage-cutting tables.
 
-    Reads `spark.checkpoint.dir` from the session. Only when the cluster names
-    none (a local run) is a fresh private folder created and set.
+    Reads `spark.checkpoint.dir` from the session. Only in a local run that
+    names none is a fresh private folder created and set; a cluster without
+    one is an error, since a machine-local folder would not survive.
     """
     sc = spark.sparkContext
     current = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir() or ""
     if not current:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         current = tempfile.mkdtemp(prefix="chainring-ckpt-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(current)
