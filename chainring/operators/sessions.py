@@ -29,8 +29,15 @@ def _changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def once_per_document(log: DataFrame) -> DataFrame:
-    """Repeated deliveries of a document (same doc_id, same content) kept once."""
-    return log.dropDuplicates(["doc_id"])
+    """One row per doc_id: the first delivery (earliest ingested_at).
+
+    A partial aggregation, so even a very large group of copies is reduced
+    map-side before the shuffle.
+    """
+    cols = log.columns
+    first = log.groupBy("doc_id").agg(
+        F.min_by(F.struct(*cols), F.col("ingested_at")).alias("_d"))
+    return first.select("_d.*")
 
 
 def event_time(ts_epoch: str | Column = "ts_epoch") -> Column:

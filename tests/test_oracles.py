@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import duckdb
 import pytest
 
@@ -20,19 +22,30 @@ QUERIES = {
 }
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+FOLDERS = ["sf0.01", "odd"]
+
+
+def _duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in SOURCE_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf001}/{name}.parquet')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 
 
+@pytest.fixture(scope="module")
+def ducks(data_dir):
+    return {f: _duck(os.path.join(data_dir, f)) for f in FOLDERS
+            if os.path.isdir(os.path.join(data_dir, f))}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_matches_sql(spark, sf001, duck, name):
-    df = QUERIES[name](spark, sf001)
-    expected = duck.execute(ORACLE_SQL[name])
+def test_query_matches_sql(spark, data_dir, ducks, folder, name):
+    if folder not in ducks:
+        pytest.skip(f"no {folder} folder")
+    df = QUERIES[name](spark, os.path.join(data_dir, folder))
+    expected = ducks[folder].execute(ORACLE_SQL[name])
     cols = [d[0] for d in expected.description]
     assert cols == df.columns
     assert_same_rows(df.collect(), expected.fetchall())

@@ -50,7 +50,9 @@ def test_events_steps_turns_and_state(spark):
                                               {"text": None, "function_call": None,
                                                "function_response": None}],
            delta=[("a", "2"), ("b", "x"), ("a", "3")]),
-        ev("d5", "s1", "sales_agent", 104.5, [text("Top is "), text("Ana")]),
+        # A later re-delivery of d5 that differs: the first delivery is kept.
+        dict(ev("d5", "s1", "sales_agent", 104.5, [text("Top is "), text("Ana")]),
+             ingested_at=dt.datetime.fromtimestamp(164.5, UTC)),
     ]
     root = make_root(spark, {"session_log": log})
     parsed = {r.doc_id: r for r in S.event_log_parse(spark, root).collect()}
@@ -72,7 +74,9 @@ def test_turn_rules(spark):
     created = ["2024-01-01T00:00:%02dZ" % i for i in range(12)]
     turns = [turn(f"t{i}", "s1", f"k{i:02d}", created[i], "can you please show me top customers by revenue in 2013")
              for i in range(12)]
-    turns.append(turn("t0", "s1", "k00", created[0], "duplicate delivery"))
+    # A later re-delivery of t0 that differs: the first delivery is kept.
+    turns.append(dict(turn("t0", "s1", "k00", created[0], "duplicate delivery"),
+                      ingested_at=dt.datetime(2024, 1, 2, tzinfo=UTC)))
     turns.append(turn("x1", "s2", "k1", "2024-01-01 00:00:00.5+00:00", "   ",
                       answer="See [chart](https://files.example.test/c.json) now.\n\n\n\nView the chart here: done",
                       viz="https://files.example.test/c.json"))
