@@ -206,3 +206,13 @@ def test_transfers_and_matrix(spark):
          for r in hr.transfer_matrix(spark, root).collect()}
     assert m == {(2, 1): 1, (1, 2): 1}
     assert hr.transfer_matrix(spark, root, since="2020-06-01 00:00:00").count() == 1
+
+
+def test_approximate_customer_counts_within_five_percent(spark, sf001):
+    exact = {(r.order_month, r.territory_id): r for r in registry.sales_by_territory_month(spark, sf001).collect()}
+    approx = sales.sales_by_territory_month_approx(spark, sf001).collect()
+    assert len(approx) == len(exact)
+    for r in approx:
+        e = exact[(r.order_month, r.territory_id)]
+        assert (r.order_count, r.total_revenue, r.territory_name) == (e.order_count, e.total_revenue, e.territory_name)
+        assert abs(r.unique_customers - e.unique_customers) <= 0.05 * e.unique_customers

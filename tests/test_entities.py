@@ -106,3 +106,35 @@ def test_blocked_resolution_is_a_sound_subset(inputs):
             assert _as_tuple(b) == _as_tuple(f)
         if b.confidence is not None and f.confidence is not None:
             assert b.confidence <= f.confidence + 1e-12
+
+
+def test_verified_context_orders_first_confirmations(spark):
+    import datetime as dt
+
+    from chainring.operators.entities import verified_context
+    from tests.helpers import make_root
+
+    def terr(i, name):
+        return {"territory_id": i, "name": name, "country_region_code": "US", "group_name": "G",
+                "sales_ytd": None, "sales_last_year": None, "cost_ytd": None, "cost_last_year": None,
+                "modified_date": dt.datetime(2020, 1, 1)}
+
+    def probe(doc, session, ts, kind, value):
+        # A made-up entity check issued by an agent.
+        args = '{"entity_name": "%s", "entity_value": "%s"}' % (kind, value)
+        return {"doc_id": doc, "event_id": doc, "document_type": "adk_event", "session_id": session,
+                "author": "sales_agent", "ts_epoch": ts,
+                "content": {"role": "model", "parts": [{"text": None, "function_call": {
+                    "id": "c-" + doc, "name": "verify_entity_in_dataframe", "args_json": args},
+                    "function_response": None}]},
+                "ingested_at": dt.datetime.fromtimestamp(ts, dt.timezone.utc)}
+
+    log = [probe("a", "s1", 30.0, "territory_name", "north"), probe("b", "s1", 10.0, "territory_name", "Southh"),
+           probe("c", "s1", 20.0, "territory_name", "NORTH"), probe("d", "s2", 5.0, "shift_name", "x"),
+           probe("e", "s1", 40.0, "Customer", "north")]
+    root = make_root(spark, {"sales_territory": [terr(1, "North"), terr(2, "South")],
+                             "session_log": log})
+    rows = {r.session_id: r for r in verified_context(spark, root).collect()}
+    assert set(rows) == {"s1"}
+    assert rows["s1"].territories == ["South", "North"]
+    assert rows["s1"].all_entities == ["South", "North"] and rows["s1"].customers == []
