@@ -149,3 +149,13 @@ def tenure_bucket(years: str | Column) -> Column:
     y = col(years)
     return (F.when(y < 1, "0-1 years").when(y < 3, "1-3 years").when(y < 5, "3-5 years")
             .when(y < 10, "5-10 years").otherwise("10+ years"))
+
+
+def group_text(c: str | Column) -> Column:
+    """The text a group's rows share (the largest if they differ).
+
+    Same result as `max`, but gathered as a set of distinct values so the
+    aggregation stays hash-based: Spark sorts every row of the group by key
+    when a text column is aggregated with `max`.
+    """
+    return F.array_max(F.collect_set(col(c)))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainring.functions.columns import (
-    broadcast_if_bounded, full_name, month_key, month_start, ratio, status_label,
+    broadcast_if_bounded, full_name, group_text, month_key, month_start, ratio, status_label,
 )
 from chainring.sources.tables import Tables
 
@@ -68,8 +68,11 @@ class Views:
             rest = [c for c in df.columns if c != k]
             if not rest:
                 return df.select(k).distinct()
+            # The largest of the key's distinct rows, gathered as a set so the
+            # aggregation stays hash-based.
             return (df.filter(F.col(k).isNotNull()).groupBy(k)
-                    .agg(F.max(F.struct(*rest)).alias("_r")).select(k, "_r.*"))
+                    .agg(F.array_max(F.collect_set(F.struct(*rest))).alias("_r"))
+                    .select(k, "_r.*"))
         return self._once("dim:" + key, lambda: broadcast_if_bounded(unique(), BROADCAST_ROWS))
 
     # ---- dimensions -------------------------------------------------------
@@ -268,11 +271,11 @@ class Views:
     def transactions_deduplicated(self) -> DataFrame:
         """Stock movements with reloaded copies removed and type codes cleaned.
 
-        Rows equal in transaction_id are exact copies, so deduplicating on the
-        key alone is exact and shuffles one narrow key.
+        Rows equal in transaction_id are exact copies, so removing repeated
+        rows (a hash aggregation on all columns) removes exactly the reloads.
         """
         return self._once("transactions", lambda: self.t.transaction_history
-                          .dropDuplicates(["transaction_id"])
+                          .distinct()
                           .withColumn("transaction_type",
                                       F.upper(F.trim(F.col("transaction_type")))))
 
@@ -340,10 +343,12 @@ class Views:
             lines = self.t.purchase_order_line
             # Header columns repeat identically on every line of an order; any
             # line's value is the header's. One aggregation per order.
-            same = ["revision_number", "status", "order_date", "vendor_id", "vendor_name",
-                    "ship_method", "subtotal", "tax_amt", "freight", "total_due"]
+            same = ["revision_number", "status", "order_date", "vendor_id", "subtotal", "tax_amt",
+                    "freight", "total_due"]
             agg = lines.groupBy("purchase_order_id").agg(
-                *[F.max(c).alias(c) for c in same], F.max("ship_date").alias("ship_date"))
+                *[F.max(c).alias(c) for c in same],
+                *[group_text(c).alias(c) for c in ("vendor_name", "ship_method")],
+                F.max("ship_date").alias("ship_date"))
             return agg.select(
                 "purchase_order_id", "revision_number", "status",
                 status_label("status", PURCHASE_STATUS).alias("status_name"), "order_date",
@@ -365,8 +370,8 @@ class Views:
     def vendors_master(self) -> DataFrame:
         def build():
             agg = self.t.purchase_order_line.groupBy("vendor_id").agg(
-                F.max("vendor_account_number").alias("account_number"),
-                F.max("vendor_name").alias("vendor_name"),
+                group_text("vendor_account_number").alias("account_number"),
+                group_text("vendor_name").alias("vendor_name"),
                 F.max("credit_rating").alias("credit_rating"),
                 F.max("preferred_vendor_status").alias("preferred_vendor"),
                 F.max("active_flag").alias("active_flag"))
@@ -383,7 +388,7 @@ class Views:
             return (self.t.purchase_order_line
                     .groupBy("purchase_order_id",
                              month_key("order_date").alias("order_month"), "vendor_id")
-                    .agg(F.max("vendor_name").alias("vendor_name"),
+                    .agg(group_text("vendor_name").alias("vendor_name"),
                          F.count(F.lit(1)).alias("lines"),
                          F.sum("total_due").alias("line_spend"),
                          F.max("total_due").alias("order_total"),
@@ -395,7 +400,7 @@ class Views:
     def procurement_by_vendor(self) -> DataFrame:
         def build():
             agg = self._orders_by_month().groupBy("order_month", "vendor_id").agg(
-                F.max("vendor_name").alias("vendor_name"),
+                group_text("vendor_name").alias("vendor_name"),
                 F.count(F.lit(1)).alias("po_count"),
                 F.sum("line_spend").alias("total_spend"),
                 F.sum("lines").alias("lines"),
