@@ -164,20 +164,17 @@ def revenue_by_territory(spark: SparkSession, root: str, since: str | None = Non
                          n: int | None = None) -> DataFrame:
     """Revenue, orders, mean order value and revenue share per territory name.
 
-    Orders are aggregated per territory id first; names are attached to that
-    small result and the groups merged by name (ids without a territory row
-    join the null group), so the fact table never meets the dimension.
+    The territory names (a small, size-checked dimension) join map-side, so a
+    single aggregation by name follows; ids without a territory row fall into
+    the null group.
     """
     v = views(spark, root)
-    h = v.t.sales_order_header
+    h = v.t.sales_order_header.select("order_date", "territory_id", "total_due")
     if since is not None:
         h = h.filter(F.col("order_date") >= ntz(since))
-    by_id = h.groupBy("territory_id").agg(F.sum("total_due").alias("revenue"),
-                                          F.count(F.lit(1)).alias("orders"))
     names = v.territory_names().select("territory_id", "territory_name")
-    agg = by_id.join(names, "territory_id", "left").groupBy("territory_name").agg(
-        F.sum("revenue").cast("decimal(29,4)").alias("total_revenue"),
-        F.sum("orders").alias("order_count"))
+    agg = h.join(names, "territory_id", "left").groupBy("territory_name").agg(
+        F.sum("total_due").alias("total_revenue"), F.count(F.lit(1)).alias("order_count"))
     out = agg.select("territory_name", "total_revenue", "order_count",
                      ratio("total_revenue", "order_count").alias("avg_order_value"),
                      share_pct("total_revenue").alias("revenue_share_pct"))
