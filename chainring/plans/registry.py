@@ -160,6 +160,12 @@ GROUP BY territory_group
 """
 
 
+def registered_names(spark: SparkSession) -> DataFrame:
+    """Names of the temporary tables and views registered in the session."""
+    names = [(t.name, t.tableType) for t in spark.catalog.listTables() if t.isTemporary]
+    return spark.createDataFrame(names, "name string, table_type string")
+
+
 def run_sql(spark: SparkSession, root: str, query: str, args: dict | None = None) -> DataFrame:
     """Run a caller's parameterised SQL (named `:markers`) over tables and views."""
     register_views(spark, root)

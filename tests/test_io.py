@@ -17,6 +17,7 @@ def test_csv_round_trip_and_statuses(spark, sf0001, tmp_path):
     t = Tables(spark, sf0001)
     for name in SOURCE_TABLES:
         ingest.write_csv_export(t.read(name), os.path.join(src, f"{name}.csv"))
+    # A deliberately broken header, made up for the test.
     with open(os.path.join(src, "broken.csv"), "w", encoding="utf-8") as f:
         f.write('a,,"b\n1,2,3\n')
     names = list(SOURCE_TABLES) + ["absent", "broken"]
@@ -33,6 +34,7 @@ def test_csv_round_trip_and_statuses(spark, sf0001, tmp_path):
 
 
 def test_only_empty_fields_are_null(spark, tmp_path):
+    # Made-up CSV text with the texts NA, an empty field and a quoted multi-line field.
     path = tmp_path / "t.csv"
     path.write_text('work_order_id,scrap_reason\n1,NA\n2,\n3,"a, ""b""\nc"\n', encoding="utf-8")
     df = ingest.read_export_csv(spark, str(path), ["work_order_id", "scrap_reason"])

@@ -71,6 +71,7 @@ def test_events_steps_turns_and_state(spark):
 
 
 def test_turn_rules(spark):
+    # Made-up turns: twelve questions in one session and a blank one with a chart link.
     created = ["2024-01-01T00:00:%02dZ" % i for i in range(12)]
     turns = [turn(f"t{i}", "s1", f"k{i:02d}", created[i], "can you please show me top customers by revenue in 2013")
              for i in range(12)]
@@ -93,6 +94,7 @@ def test_turn_rules(spark):
 
 def test_sql_audit_examples(spark):
     root = make_root(spark, {})
+    # Made-up generated code, including deliberately forbidden statements.
     calls = spark.createDataFrame(
         [("a", 'result = run_sql("SELECT inserted FROM t")'),
          ("b", "result = run_sql('select 1; drop table t')"),
@@ -110,6 +112,7 @@ def change(seq, op, session, at, **fields):
     return base
 
 
+# A made-up change log covering every folding rule.
 CHANGES = [
     change(1, "update", "s1", 0, title="before create"),
     change(2, "create", "s1", 0, user_id=None, app_name="app", title="t1", status="active",
