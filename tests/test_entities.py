@@ -138,3 +138,20 @@ def test_verified_context_orders_first_confirmations(spark):
     assert set(rows) == {"s1"}
     assert rows["s1"].territories == ["South", "North"]
     assert rows["s1"].all_entities == ["South", "North"] and rows["s1"].customers == []
+
+
+def test_blocked_resolution_keeps_most_high_confidence_matches(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from chainring.operators.entities import entity_resolution, entity_resolution_blocked
+    full = entity_resolution(spark, sf001).alias("f")
+    blocked = entity_resolution_blocked(spark, sf001).alias("b")
+    j = full.join(blocked, "probe_id")
+    assert j.count() == full.count() == blocked.count()
+    high = j.filter(F.col("f.phase") == "high_confidence")
+    kept = high.filter((F.col("b.phase") == "high_confidence")
+                       & (F.col("b.matched_value") == F.col("f.matched_value"))).count()
+    assert kept >= 0.95 * high.count()
+    assert j.filter(F.col("b.confidence") > F.col("f.confidence") + 1e-12).count() == 0
+    same = ["entity_name", "entity_value", "session_id"]
+    assert j.filter(" OR ".join(f"NOT (f.{c} <=> b.{c})" for c in same)).count() == 0
