@@ -28,21 +28,24 @@ def gestalt_ratio_py(a: str, b: str) -> float:
     return SequenceMatcher(None, a, b).ratio()
 
 
-def score_batch(a: pd.Series, b: pd.Series, floor: float = FLOOR) -> pd.Series:
-    av, bv = a.to_numpy(dtype=object), b.to_numpy(dtype=object)
-    out = np.empty(len(av), dtype="float64")
-    order = sorted(range(len(bv)), key=lambda i: bv[i])
-    sm, current = SequenceMatcher(None), None
-    for i in order:
-        if bv[i] != current:
-            current = bv[i]
-            sm.set_seq2(current)
-        sm.set_seq1(av[i])
-        bound = sm.quick_ratio()
-        out[i] = bound if bound < floor else sm.ratio()
-    return pd.Series(out)
-
-
-@F.pandas_udf(DoubleType())
-def gestalt_ratio(a: pd.Series, b: pd.Series) -> pd.Series:
-    return score_batch(a, b)
+def _batch_scorer(floor: float):
+    """The batch scoring function, built as a closure so that Spark ships it to
+    the Python workers by value (they need not import this package)."""
+    def score(a: pd.Series, b: pd.Series) -> pd.Series:
+        av, bv = a.to_numpy(dtype=object), b.to_numpy(dtype=object)
+        out = np.empty(len(av), dtype="float64")
+        order = sorted(range(len(bv)), key=lambda i: bv[i])
+        sm, current = SequenceMatcher(None), None
+        for i in order:
+            if bv[i] != current:
+                current = bv[i]
+                sm.set_seq2(current)
+            sm.set_seq1(av[i])
+            bound = sm.quick_ratio()
+            out[i] = bound if bound < floor else sm.ratio()
+        return pd.Series(out)
+    return score
+
+
+score_batch = _batch_scorer(FLOOR)
+gestalt_ratio = F.pandas_udf(_batch_scorer(FLOOR), DoubleType())
