@@ -83,7 +83,8 @@ def quota_attainment_summary(spark: SparkSession, root: str) -> DataFrame:
 def category_revenue(spark: SparkSession, root: str, from_month: str = "2024-01",
                      to_month: str = "2024-12") -> DataFrame:
     """Revenue, units, distinct products and revenue share per product category."""
-    m = views(spark, root).sales_by_product_month()
+    # The month range also filters the order dates, so it reaches the scan.
+    m = views(spark, root).sales_by_product_month(from_month, to_month)
     m = m.filter(F.col("order_month").between(from_month, to_month))
     agg = m.groupBy("product_category").agg(
         F.sum("total_revenue").alias("total_revenue"),

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainring.functions.columns import (
-    broadcast_if_bounded, full_name, group_text, month_key, month_start, ratio, status_label,
+    broadcast_if_bounded, full_name, group_text, month_key, month_start, next_month_start,
+    ratio, status_label,
 )
 from chainring.sources.tables import Tables
 
@@ -205,11 +206,16 @@ class Views:
                             "unique_customers"))
         return self._once("sales_by_salesperson_month", build)
 
-    def sales_by_product_month(self) -> DataFrame:
+    def sales_by_product_month(self, from_month: str | None = None,
+                               to_month: str | None = None) -> DataFrame:
         def build():
             d = self.t.sales_order_detail.select("sales_order_id", "product_id", "order_qty",
                                                  "line_total", "unit_price")
             h = self.t.sales_order_header.select("sales_order_id", "order_date")
+            if from_month:
+                h = h.filter(F.col("order_date") >= month_start(from_month))
+            if to_month:
+                h = h.filter(F.col("order_date") < next_month_start(to_month))
             agg = (d.join(h, "sales_order_id", "inner")
                    .groupBy(month_key("order_date").alias("order_month"), "product_id")
                    .agg(F.count_distinct("sales_order_id").alias("order_count"),
@@ -221,7 +227,7 @@ class Views:
                     .select("order_month", "product_id", "product_name", "product_subcategory",
                             "product_category", "order_count", "total_quantity",
                             "total_revenue", "avg_unit_price"))
-        return self._once("sales_by_product_month", build)
+        return self._once(("sales_by_product_month", from_month, to_month), build)
 
     def sales_reasons_analysis(self) -> DataFrame:
         def build():
