@@ -63,22 +63,29 @@ def typed_from_text(df: DataFrame, schema: StructType) -> DataFrame:
 _QUOTED_EMPTY = "\u0000empty\u0000"
 
 
-def read_export_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+def read_export_csv(spark: SparkSession, path: str, columns: list[str],
+                    null_tokens: tuple[str, ...] = ()) -> DataFrame:
     """Read a headed CSV with the given column names, every field as text.
 
     An empty field is null; a quoted empty field ("") is the empty string.
+    Texts listed in `null_tokens` (for example 'NA') are also read as null;
+    by default none are.
     """
     text = StructType([StructField(c, StringType()) for c in columns])
     raw = (spark.read.schema(text).option("header", True).option("multiLine", True)
            .option("escape", '"').option("mode", "FAILFAST").option("encoding", "UTF-8")
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .option("emptyValue", _QUOTED_EMPTY).csv(path))
-    return raw.select(*[F.when(F.col(c) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(c)).alias(c)
-                        for c in columns])
+    def clean(c):
+        v = F.when(F.col(c) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(c))
+        if null_tokens:
+            v = F.when(~F.col(c).isin(*null_tokens) | F.col(c).isNull(), v)
+        return v.alias(c)
+    return raw.select(*[clean(c) for c in columns])
 
 
-def ingest_table(spark: SparkSession, src: str, dst: str, name: str,
-                 overwrite: bool = False) -> tuple[str, str, int | None]:
+def ingest_table(spark: SparkSession, src: str, dst: str, name: str, overwrite: bool = False,
+                 null_tokens: tuple[str, ...] = ()) -> tuple[str, str, int | None]:
     """Load one table; returns (name, status, rows written)."""
     target = os.path.join(dst, name)
     if _written(target) and not overwrite:
@@ -92,13 +99,13 @@ def ingest_table(spark: SparkSession, src: str, dst: str, name: str,
             schema = table_schema(name)
             if header != schema.fieldNames():
                 return (name, "failed", None)
-            typed = typed_from_text(read_export_csv(spark, path, header), schema)
+            typed = typed_from_text(read_export_csv(spark, path, header, null_tokens), schema)
         else:
             # A table without a declared schema loads as text, if its header
             # names every column once.
             if not header or any(not h.strip() for h in header) or len(set(header)) != len(header):
                 return (name, "failed", None)
-            typed = read_export_csv(spark, path, header)
+            typed = read_export_csv(spark, path, header, null_tokens)
         typed.write.mode("overwrite").parquet(target)
         rows = spark.read.parquet(target).count()
     except Exception:
@@ -107,13 +114,15 @@ def ingest_table(spark: SparkSession, src: str, dst: str, name: str,
 
 
 def ingest_csv(spark: SparkSession, src: str, dst: str, tables: list[str],
-               overwrite: bool = False) -> DataFrame:
+               overwrite: bool = False, null_tokens: tuple[str, ...] = ()) -> DataFrame:
     """Load each requested table's CSV export and report a status per name.
 
     Statuses: loaded, missing (no file), failed (unreadable file or header),
-    kept (already written and `overwrite` is false).
+    kept (already written and `overwrite` is false). Only empty fields are
+    null unless `null_tokens` names texts to read as null too.
     """
-    status = [ingest_table(spark, src, dst, name, overwrite) for name in tables]
+    status = [ingest_table(spark, src, dst, name, overwrite, tuple(null_tokens))
+              for name in tables]
     return spark.createDataFrame(status, STATUS_SCHEMA)
 
 

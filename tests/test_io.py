@@ -40,6 +40,8 @@ def test_only_empty_fields_are_null(spark, tmp_path):
     df = ingest.read_export_csv(spark, str(path), ["work_order_id", "scrap_reason"])
     got = {r.work_order_id: r.scrap_reason for r in df.collect()}
     assert got == {"1": "NA", "2": None, "3": 'a, "b"\nc'}
+    tokens = ingest.read_export_csv(spark, str(path), ["work_order_id", "scrap_reason"], ("NA",))
+    assert {r.work_order_id: r.scrap_reason for r in tokens.collect()}["1"] is None
 
 
 def test_export_manifest_and_read_back(spark, tmp_path):
