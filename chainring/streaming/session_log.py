@@ -8,8 +8,9 @@ sinks are exactly-once. Neither job keeps unbounded in-memory streaming state:
 - the event log deduplicates against the keys already in its sink, reading
   only the event-month partitions a batch touches, so copies are caught however
   late they arrive (no watermark can drop them);
-- the state table keeps, per (session, key), the winning write with its order
-  key (event time, event id, position), so a late but newer write still wins.
+- the state table appends, per batch, the winning write of each key it touched
+  with its order key (event time, event id, position); the current state is
+  the greatest write per key, so a late but newer write still wins.
 """
 
 from __future__ import annotations
@@ -92,13 +93,6 @@ def parse_events_schema(spark: SparkSession):
     return parse_events(empty).schema
 
 
-def _state_versions(store: str) -> list[int]:
-    if not os.path.isdir(store):
-        return []
-    return sorted(int(n.split("=", 1)[1]) for n in os.listdir(store)
-                  if n.startswith("v=") and os.path.exists(os.path.join(store, n, "_SUCCESS")))
-
-
 def _winning_writes(events: DataFrame) -> DataFrame:
     d = events.filter(~F.coalesce(F.col("partial"), F.lit(False))).select(
         "session_id", "event_time", "event_id", F.posexplode("state_delta").alias("pos", "d"))
@@ -109,19 +103,21 @@ def _winning_writes(events: DataFrame) -> DataFrame:
 
 def _upsert_state(store: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = _winning_writes(events_with_parts(batch))
-        prior = [v for v in _state_versions(store) if v < batch_id]
-        if prior:
-            new = new.unionByName(spark.read.parquet(os.path.join(store, f"v={prior[-1]}")))
-        merged = new.groupBy("session_id", "state_key").agg(F.max("w").alias("w"))
-        merged.write.mode("overwrite").parquet(os.path.join(store, f"v={batch_id}"))
+        winners = _winning_writes(events_with_parts(batch)).groupBy(
+            "session_id", "state_key").agg(F.max("w").alias("w"))
+        winners.write.mode("overwrite").parquet(os.path.join(store, f"batch={batch_id}"))
     return write
 
 
 def stream_session_state(stream: DataFrame, store: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Keep the per-(session, key) state table up to date as events arrive."""
+    """Keep the per-(session, key) state table up to date as events arrive.
+
+    Each micro-batch appends only the keys it changed, each with the order key
+    of its winning write; the current state is the greatest write per key over
+    all appended rows, so late but newer writes win and a batch costs writes
+    in proportion to its own size.
+    """
     w = stream.writeStream.foreachBatch(_upsert_state(store)).option(
         "checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
@@ -130,13 +126,15 @@ def stream_session_state(stream: DataFrame, store: str, checkpoint: str,
 
 def read_state(spark: SparkSession, store: str) -> DataFrame:
     """The current state table written by `stream_session_state`."""
-    versions = _state_versions(store)
-    if not versions:
+    batches = _complete_batches(store)
+    if not batches:
         return spark.createDataFrame(
             [], "session_id string, state_key string, state_value string, set_at timestamp")
-    s = spark.read.parquet(os.path.join(store, f"v={versions[-1]}"))
-    return s.select("session_id", "state_key", F.col("w.v").alias("state_value"),
-                    F.col("w.t").alias("set_at"))
+    s = spark.read.option("basePath", store).parquet(
+        *[os.path.join(store, f"batch={b}") for b in batches])
+    current = s.groupBy("session_id", "state_key").agg(F.max("w").alias("w"))
+    return current.select("session_id", "state_key", F.col("w.v").alias("state_value"),
+                          F.col("w.t").alias("set_at"))
 
 
 def event_log_stream(spark: SparkSession, root: str) -> DataFrame:
