@@ -333,18 +333,39 @@ def step_classification(spark: SparkSession, root: str) -> DataFrame:
     return classify_steps(events_with_parts(_log(spark, root)))
 
 
+def number_turns(events: DataFrame) -> DataFrame:
+    """Add `turn_number`: per session, the number of user events up to and
+    including each event (in event-time, then event-id order).
+
+    Counted in two levels so a very long session is spread over many tasks:
+    user events are counted per (session, hour) with a partial aggregation, the
+    counts of earlier hours are summed over a session's hours (one row per
+    hour), and a running count within each (session, hour) adds the rest.
+    """
+    is_user = (F.col("author") == "user").cast("int")
+    e = events.withColumn("_hour", F.date_trunc("hour", "event_time"))
+    hours = e.groupBy("session_id", "_hour").agg(F.sum(is_user).alias("_n"))
+    earlier = Window.partitionBy("session_id").orderBy("_hour").rowsBetween(
+        Window.unboundedPreceding, -1)
+    hours = hours.select("session_id", "_hour",
+                         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("session_id", "_hour").orderBy("event_time", "event_id") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (e.join(hours, ["session_id", "_hour"], "inner")
+            .withColumn("turn_number", F.col("_before") + F.sum(is_user).over(within))
+            .drop("_hour", "_before"))
+
+
 def assemble_turns(events: DataFrame) -> DataFrame:
     """Question-and-answer turns rebuilt from ordered events.
 
-    A running count of user events per session numbers the turns; each turn's
-    final text is its content steps concatenated in event and part order.
+    A running count of user events per session numbers the turns (see
+    `number_turns`); each turn's final text is its content steps concatenated
+    in event and part order.
     """
-    w = Window.partitionBy("session_id").orderBy("event_time", "event_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
     is_user = F.col("author") == "user"
     texts = F.filter(F.transform("parts", lambda p: p["text"]), lambda x: x.isNotNull())
-    e = events.withColumn("turn_number", F.sum(is_user.cast("int")).over(w)).filter(
-        F.col("turn_number") > 0)
+    e = number_turns(events).filter(F.col("turn_number") > 0)
     e = e.withColumn("_content", F.when(~is_user & _final() & (F.size(texts) > 0),
                                         F.array_join(texts, "")))
     key = F.struct("event_time", "event_id")

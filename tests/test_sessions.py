@@ -174,3 +174,17 @@ def test_event_encoding_round_trip_and_tables(spark, sf0001, tmp_path):
         "doc_id").distinct().count()
     bad = spark.read.parquet(paths["quarantine"])
     assert bad.filter("reason IS NULL").count() == 0
+
+
+def test_two_level_turn_numbers_equal_a_running_count(spark, sf0001):
+    from pyspark.sql import Window
+
+    events = S.events_with_parts(spark.read.parquet(f"{sf0001}/session_log.parquet"))
+    w = Window.partitionBy("session_id").orderBy("event_time", "event_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    plain = events.withColumn("turn_number", F.sum((F.col("author") == "user").cast("int")).over(w))
+    got = S.number_turns(events).select("doc_id", "turn_number").collect()
+    want = plain.select("doc_id", "turn_number").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+    hours = events.select("session_id", F.date_trunc("hour", "event_time").alias("h")).distinct()
+    assert hours.count() > events.select("session_id").distinct().count()
