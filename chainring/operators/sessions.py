@@ -481,9 +481,21 @@ def shared_transcripts(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("is_shared", F.lit(False))
         & (F.col("status").isNull() | (F.col("status") != "deleted"))).select("session_id", "title")
     t = turns(spark, root).join(s, "session_id", "inner")
-    w = Window.partitionBy("session_id").orderBy(F.asc_nulls_first("created_at"), "turn_id")
-    return t.select("session_id", F.row_number().over(w).alias("position"), "title",
-                    "user_message", "agent_response", "created_at")
+    # Numbered in two levels (per session and hour, plus the counts of earlier
+    # hours), so a very long shared session is spread over many tasks. Turns
+    # without a time form the earliest hour, as they sort first.
+    t = t.withColumn("_hour", F.coalesce(F.date_trunc("hour", "created_at"),
+                                         utc("0001-01-01T00:00:00Z")))
+    hours = t.groupBy("session_id", "_hour").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("session_id").orderBy("_hour").rowsBetween(
+        Window.unboundedPreceding, -1)
+    hours = hours.select("session_id", "_hour",
+                         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("session_id", "_hour").orderBy(
+        F.asc_nulls_first("created_at"), "turn_id")
+    t = t.join(hours, ["session_id", "_hour"], "inner")
+    return t.select("session_id", (F.col("_before") + F.row_number().over(within)).cast("int")
+                    .alias("position"), "title", "user_message", "agent_response", "created_at")
 
 
 # Leading verbs that make a logged statement subject to the audit.
