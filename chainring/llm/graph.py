@@ -10,14 +10,18 @@ from chainring.session import checkpoint_dir
 
 
 def star_edges(linked: np.ndarray) -> np.ndarray:
-    """For each row of a square link matrix, the first row of its component."""
+    """For each row of a symmetric link matrix, the first row of its component."""
     label = np.arange(len(linked))
-    while True:
-        least = np.minimum(label, np.where(linked, label, len(label)).min(axis=1, initial=len(label)))
-        least = least[least]
-        if (least == label).all():
-            return label
-        label = least
+    seen = np.zeros(len(linked), bool)
+    for root in np.flatnonzero(linked.any(axis=1)):
+        reached = label[root:root + 1] if not seen[root] else label[:0]
+        seen[root] = True
+        while len(reached):
+            near = linked[reached].any(axis=0) & ~seen
+            seen |= near
+            reached = np.flatnonzero(near)
+            label[reached] = root
+    return label
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
