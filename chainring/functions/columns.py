@@ -122,17 +122,6 @@ def argmin(label: str | Column, value: str | Column, tiebreak: str | Column | No
     return F.min_by(col(label), F.when(v.isNotNull(), F.struct(v, tb)))
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast a join side only when it provably has at most `max_rows` rows.
-
-    The bound is checked with a cheap limited count; beyond it the side is
-    joined by shuffle (sort-merge, with adaptive skew splitting).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def shift_months(value: str | _dt.datetime, months: int) -> _dt.datetime:
     """Calendar-month arithmetic on a wall-clock time, clamping the day."""
     d = value if isinstance(value, _dt.datetime) else _dt.datetime.fromisoformat(str(value))

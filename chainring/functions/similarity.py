@@ -25,7 +25,7 @@ FLOOR = 0.40
 
 
 def gestalt_ratio_py(a: str, b: str) -> float:
-    return SequenceMatcher(None, a, b).ratio()
+    return SequenceMatcher(None, a, b, autojunk=False).ratio()
 
 
 def _batch_scorer(floor: float):
@@ -35,7 +35,7 @@ def _batch_scorer(floor: float):
         av, bv = a.to_numpy(dtype=object), b.to_numpy(dtype=object)
         out = np.empty(len(av), dtype="float64")
         order = sorted(range(len(bv)), key=lambda i: bv[i])
-        sm, current = SequenceMatcher(None), None
+        sm, current = SequenceMatcher(None, autojunk=False), None
         for i in order:
             if bv[i] != current:
                 current = bv[i]

@@ -147,12 +147,9 @@ def catalog_figures(responses: DataFrame, text: str = "response_json") -> DataFr
 
 def chart_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Every chart figure returned by analysis tools in the session log."""
-    log = once_per_document(Tables(spark, root).session_log)
+    log = once_per_document(Tables(spark, root).session_log, "doc_id", "content")
     resp = log.select("doc_id", F.explode("content.parts").alias("p")).select(
         "doc_id", F.col("p.function_response.response_json").alias("response_json")).filter(
         F.col("response_json").isNotNull())
-    figs = catalog_figures(resp)
-    first = figs.groupBy("doc_id").agg(F.min_by(F.struct(
-        "chart_type", "data_points", "traces_count", "has_title", "x_title", "y_title"),
-        "response_json").alias("f"))
-    return first.select("doc_id", "f.*")
+    return catalog_figures(resp).select("doc_id", "chart_type", "data_points", "traces_count", "has_title",
+                                        "x_title", "y_title")

@@ -80,21 +80,14 @@ def entity_dictionary(spark: SparkSession, root: str) -> DataFrame:
     return d.withColumn("value_lc", F.lower("value"))
 
 
-_STORED: dict[tuple[int, str], str] = {}
-
-
 def stored_dictionary(spark: SparkSession, root: str) -> DataFrame:
-    """The dictionary written once per session to the shared checkpoint folder.
+    """The dictionary, written to the shared checkpoint folder and read again.
 
-    Every resolution run in the session reads the stored copy instead of
-    recomputing the twelve distinct scans.
+    A resolution joins it several times, which would repeat its twelve scans.
     """
-    key = (id(spark), root)
-    if key not in _STORED:
-        path = scratch_path(spark, f"entity-dictionary-{uuid.uuid4().hex}")
-        entity_dictionary(spark, root).write.parquet(path)
-        _STORED[key] = path
-    return spark.read.parquet(_STORED[key])
+    path = scratch_path(spark, f"entity-dictionary-{uuid.uuid4().hex}")
+    entity_dictionary(spark, root).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def dictionary_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -125,8 +118,9 @@ def normalize_probes(probes: DataFrame) -> DataFrame:
     An integral number is written as an integer ('42.0' becomes '42').
     """
     alias_map = F.create_map(*[F.lit(x) for kv in TYPE_ALIASES.items() for x in kv])
-    num = F.col("entity_value").try_cast("double")
-    integral = num.isNotNull() & (num == F.floor(num)) & ~F.isnan(num) & (F.abs(num) < 1e38)
+    written = F.col("entity_value").rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
+    num = F.when(written, F.col("entity_value").try_cast("double"))
+    integral = num.isNotNull() & (num == F.rint(num)) & (F.abs(num) < 1e38)
     text = F.when(integral, num.try_cast("decimal(38,0)").cast("string")).otherwise(
         F.col("entity_value"))
     return probes.withColumn("entity_type", F.try_element_at(alias_map, F.lower("entity_name"))) \

@@ -34,11 +34,13 @@ def department_headcount(spark: SparkSession, root: str) -> DataFrame:
 
 def department_headcount_summary(spark: SparkSession, root: str) -> DataFrame:
     rows = department_headcount(spark, root)
+    # Employees without a department count as employees only.
+    size = F.when(F.col("department_name").isNotNull(), F.col("headcount"))
     return rows.agg(F.sum("headcount").alias("employees"),
                     F.count("department_name").alias("departments"),
-                    argmax("department_name", "headcount").alias("largest_department"),
-                    argmin("department_name", "headcount").alias("smallest_department"),
-                    F.avg("headcount").alias("mean_size"))
+                    argmax("department_name", size).alias("largest_department"),
+                    argmin("department_name", size).alias("smallest_department"),
+                    F.avg(size).alias("mean_size"))
 
 
 def compensation_by_department(spark: SparkSession, root: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainring.functions.columns import (
-    argmax, broadcast_if_bounded, days_between, growth_pct, ntz, pct, ratio, share_pct,
+    argmax, days_between, growth_pct, ntz, pct, ratio, share_pct,
 )
-from chainring.plans.views import BROADCAST_ROWS, views
+from chainring.plans.views import views
 from chainring.session import checkpoint_dir
 
 
@@ -233,10 +233,9 @@ def bom_explosion(spark: SparkSession, root: str, root_pattern: str = "%gravel%"
     checkpoint_dir(spark)
     bom = v.t.bill_of_materials.filter(
         F.col("end_date").isNull() & F.col("product_assembly_id").isNotNull())
-    edges = broadcast_if_bounded(bom.select(
+    edges = bom.select(
         "bom_id", F.col("product_assembly_id").alias("parent"),
-        F.col("component_id").alias("child"), F.col("per_assembly_qty").alias("q")),
-        BROADCAST_ROWS)
+        F.col("component_id").alias("child"), F.col("per_assembly_qty").alias("q"))
     roots = v.t.product_master.filter(F.col("name").ilike(root_pattern)).select(
         F.col("product_id").alias("parent"))
     level = (edges.join(roots, "parent", "left_semi")

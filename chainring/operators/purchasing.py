@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainring.functions.columns import (
-    argmax, argmin, broadcast_if_bounded, days_between, growth_pct, ntz, pct, ratio, rolling_mean, share_pct,
+    argmax, argmin, days_between, growth_pct, ntz, pct, ratio, rolling_mean, share_pct,
 )
-from chainring.plans.views import BROADCAST_ROWS, views
+from chainring.plans.views import views
 
 SPEND_COLUMNS = ("total_spend", "header_spend")
 
@@ -229,9 +229,8 @@ def late_vendors(spark: SparkSession, root: str) -> DataFrame:
     """
     v = views(spark, root)
     lines = v.t.purchase_order_line
-    ships = broadcast_if_bounded(
-        lines.groupBy("purchase_order_id").agg(F.max("ship_date").alias("order_ship"))
-        .filter(F.col("order_ship").isNotNull()), BROADCAST_ROWS)
+    ships = (lines.groupBy("purchase_order_id").agg(F.max("ship_date").alias("order_ship"))
+             .filter(F.col("order_ship").isNotNull()))
     prod = v.product_names().select("product_id")
     lines = lines.join(prod, "product_id", "left_semi").join(ships, "purchase_order_id", "inner")
     late = F.col("order_ship") > F.col("due_date")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainring.functions.columns import utc
+from chainring.sources.files import complete_versions
 from chainring.sources.tables import Tables
 
 ADK_EVENT = "adk_event"
@@ -28,13 +29,13 @@ def _changes(spark: SparkSession, root: str) -> DataFrame:
     return Tables(spark, root).session_changes
 
 
-def once_per_document(log: DataFrame) -> DataFrame:
+def once_per_document(log: DataFrame, *columns: str) -> DataFrame:
     """One row per doc_id: the first delivery (earliest ingested_at).
 
-    A partial aggregation, so even a very large group of copies is reduced
+    Only `columns` are read, if any are named. A partial aggregation, so even a very large group of copies is reduced
     map-side before the shuffle.
     """
-    cols = log.columns
+    cols = columns or log.columns
     first = log.groupBy("doc_id").agg(
         F.min_by(F.struct(*cols), F.col("ingested_at")).alias("_d"))
     return first.select("_d.*")
@@ -56,7 +57,8 @@ def events_with_parts(log: DataFrame) -> DataFrame:
 
     Documents lacking ts_epoch or session_id are left out (see `quarantine`).
     """
-    ev = once_per_document(log.filter(F.col("document_type") == ADK_EVENT))
+    ev = once_per_document(log.filter(F.col("document_type") == ADK_EVENT), "event_id", "doc_id", "session_id",
+                           "user_id", "app_name", "author", "ts_epoch", "partial", "content", "actions")
     ev = ev.filter(F.col("ts_epoch").isNotNull() & F.col("session_id").isNotNull())
     parts = _kept_parts(F.coalesce(F.col("content.parts"), F.array()))
     return ev.select(
@@ -94,12 +96,19 @@ def quarantine(log: DataFrame) -> DataFrame:
     return ev.withColumn("reason", reason).filter(F.col("reason").isNotNull())
 
 
+def _utc(written: Column) -> Column:
+    """A written time, marked as UTC where it names no zone."""
+    zoneless = written.contains(":") & ~written.rlike(r"(Z|[+-]\d\d:?\d\d)\s*$")
+    return F.when(zoneless, F.concat(F.trim(written), F.lit("Z"))).otherwise(written)
+
+
 def parse_turns(log: DataFrame) -> DataFrame:
     """Turn documents, once each, with created_at read as a UTC instant."""
-    t = once_per_document(log.filter(F.col("document_type") == TURN))
+    t = once_per_document(log.filter(F.col("document_type") == TURN),
+                          "doc_id", "session_id", "user_id", "app_name", "ingested_at", "turn")
     return t.select("doc_id", "session_id", "user_id", "app_name", "ingested_at",
                     F.col("turn.*")).withColumn(
-        "created_at", F.col("created_at").try_cast("timestamp"))
+        "created_at", _utc(F.col("created_at")).try_cast("timestamp"))
 
 
 # Instants are written with microseconds, so that documents parse back exactly.
@@ -232,20 +241,17 @@ def upsert_snapshot(spark: SparkSession, changes: DataFrame, store: str) -> str:
     a stop reads the newest complete version and applies only later changes.
     Returns the path of the version now current.
     """
-    import os
     previous, last_seq = None, None
-    versions = sorted((int(n.split("=", 1)[1]) for n in (os.listdir(store) if os.path.isdir(store)
-                                                        else []) if n.startswith("seq=")
-                       and os.path.exists(os.path.join(store, n, "_SUCCESS"))))
+    versions = complete_versions(spark, store, "seq")
     if versions:
         last_seq = versions[-1]
-        previous = spark.read.parquet(os.path.join(store, f"seq={last_seq}"))
+        previous = spark.read.parquet(f"{store}/seq={last_seq}")
         changes = changes.filter(F.col("change_seq") > last_seq)
     new_max = changes.agg(F.max("change_seq")).first()[0]
     if new_max is None:
-        return os.path.join(store, f"seq={last_seq}") if last_seq is not None else store
+        return f"{store}/seq={last_seq}" if last_seq is not None else store
     folded = fold_changes(changes, previous).drop("last_change_seq")
-    path = os.path.join(store, f"seq={new_max}")
+    path = f"{store}/seq={new_max}"
     folded.write.mode("overwrite").parquet(path)
     return path
 
@@ -397,7 +403,7 @@ def scrub_response(text: Column, host: str) -> Column:
     """Strip storage links to `host` and chart-link phrases, tidy blank lines, trim."""
     h = "\\Q" + host.replace("\\E", "") + "\\E"
     t = F.regexp_replace(text, r"\[[^\]]+\]\(https://[^)]*" + h + r"[^)]*\)", "")
-    t = F.regexp_replace(t, r"https://\S*" + h + r"\S*", "")
+    t = F.regexp_replace(t, r"(?U)https://\S*" + h + r"\S*", "")
     t = F.regexp_replace(t, r"(?iU)View the detailed chart here:\s*", "")
     t = F.regexp_replace(t, r"(?iU)View.*chart.*here:\s*", "")
     t = F.regexp_replace(t, r"(?U)\n\s*\n\s*\n", "\n\n")
@@ -506,14 +512,22 @@ FORBIDDEN_KEYWORDS = ("DROP", "DELETE", "TRUNCATE", "INSERT", "UPDATE", "ALTER",
                       "REPLACE", "GRANT", "REVOKE", "EXEC", "EXECUTE", "XP_CMDSHELL",
                       "SP_EXECUTESQL", "BACKUP", "RESTORE", "MERGE")
 
-_RUN_SQL = (r'run_sql\(\s*(?:"""([\s\S]*?)"""|' + r"'''([\s\S]*?)'''|" +
-            r'"((?:[^"\\]|\\.)*)"|' + r"'((?:[^'\\]|\\.)*)')")
+# Escapes are set aside as single private characters before a literal is matched,
+# which then needs no repeated alternatives and takes texts of any length.
+_ESCAPES = {"\\\\": ("\ue000", "\\"), "\\'": ("\ue001", "'"), '\\"': ("\ue002", '"'),
+            "\\n": ("\ue003", "\n"), "\\t": ("\ue004", "\t")}
+_RUN_SQL = (r"run_sql\(\s*[rRbBuUfF]{0,2}" + r'''(?:"""([\s\S]*?)"""|''' + r"'''([\s\S]*?)'''|" +
+            r'"([^"]*+)"|' + r"'([^']*+)')")
 
 
 def audit_statements(calls: DataFrame, code: str = "code") -> DataFrame:
     """Forbidden keywords of each audited statement (a report, not a guard)."""
-    groups = [F.regexp_extract(F.col(code), _RUN_SQL, i) for i in range(1, 5)]
-    stmt = F.coalesce(*[F.when(g != "", g) for g in groups])
+    text = F.col(code)
+    for escape, (held, _) in _ESCAPES.items():
+        text = F.replace(text, F.lit(escape), F.lit(held))
+    stmt = F.coalesce(*[F.when(g != "", g) for g in (F.regexp_extract(text, _RUN_SQL, i) for i in range(1, 5))])
+    for held, meant in _ESCAPES.values():
+        stmt = F.replace(stmt, F.lit(held), F.lit(meant))
     c = calls.withColumn("statement", stmt).filter(F.col("statement").isNotNull())
     head = F.upper(F.regexp_replace("statement", r"(?U)^\s+", ""))
     audited = F.lit(False)
@@ -526,7 +540,7 @@ def audit_statements(calls: DataFrame, code: str = "code") -> DataFrame:
 
 def sql_audit(spark: SparkSession, root: str) -> DataFrame:
     """Forbidden keywords in SQL that generated analysis code ran, per call."""
-    log = once_per_document(_log(spark, root))
+    log = once_per_document(_log(spark, root), "doc_id", "content")
     p = log.select("doc_id", F.explode("content.parts").alias("p")).filter(
         F.col("p.function_call.name") == "execute_code")
     calls = p.select("doc_id", F.col("p.function_call.id").alias("call_id"),

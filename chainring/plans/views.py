@@ -1,9 +1,8 @@
 """The 25 analytical views, built as DataFrame plans over the source tables.
 
 Each view is a lazy DataFrame; `Views` memoises them per source folder so that
-analyses sharing a view share one plan. Dimension sides are broadcast only
-behind a row-count check (`broadcast_if_bounded`); beyond the bound they join
-by shuffle. Aggregating views aggregate the fact table first and attach
+analyses sharing a view share one plan. Spark chooses by size which sides it
+broadcasts. Aggregating views aggregate the fact table first and attach
 dimension names afterwards, so the join touches one row per group.
 """
 
@@ -13,14 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainring.functions.columns import (
-    broadcast_if_bounded, full_name, group_text, month_key, month_start, next_month_start,
+    full_name, group_text, month_key, month_start, next_month_start,
     ratio, status_label,
 )
 from chainring.sources.tables import Tables
 
-# Largest dimension (in rows) that is broadcast to every executor.
-BROADCAST_ROWS = 2_000_000
-
 # Sales order status codes and their labels.
 SALES_STATUS = {1: "In Process", 2: "Approved", 3: "Backordered", 4: "Rejected",
                 5: "Shipped", 6: "Cancelled"}
@@ -56,8 +52,7 @@ class Views:
         return self._memo[key]
 
     def dim(self, key: str, build, on: str | None = None) -> DataFrame:
-        """A dimension side: one row per key `on` (the first column by default),
-        broadcast when its size is proven small.
+        """A dimension side: one row per key `on` (the first column by default).
 
         Declaring one row per key keeps a repeated key from multiplying fact
         rows, and lets the optimizer drop a left join whose columns a query
@@ -74,7 +69,7 @@ class Views:
             return (df.filter(F.col(k).isNotNull()).groupBy(k)
                     .agg(F.array_max(F.collect_set(F.struct(*rest))).alias("_r"))
                     .select(k, "_r.*"))
-        return self._once("dim:" + key, lambda: broadcast_if_bounded(unique(), BROADCAST_ROWS))
+        return self._once("dim:" + key, unique)
 
     # ---- dimensions -------------------------------------------------------
 
@@ -283,7 +278,7 @@ class Views:
         return self._once("transactions", lambda: self.t.transaction_history
                           .distinct()
                           .withColumn("transaction_type",
-                                      F.upper(F.trim(F.col("transaction_type")))))
+                                      F.upper(F.regexp_replace("transaction_type", r"(?U)^\s+|\s+$", ""))))
 
     def product_transactions_summary(self) -> DataFrame:
         def build():
@@ -518,12 +513,6 @@ class Views:
         return {name: build() for name, build in builders.items()}
 
 
-_CACHE: dict[tuple[int, str], Views] = {}
-
-
 def views(spark: SparkSession, root: str) -> Views:
-    """The memoised views of one source folder in one session."""
-    key = (id(spark), root)
-    if key not in _CACHE:
-        _CACHE[key] = Views(spark, root)
-    return _CACHE[key]
+    """The views of one source folder."""
+    return Views(spark, root)

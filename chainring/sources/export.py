@@ -101,26 +101,19 @@ def _export_folder(spark: SparkSession) -> str:
     return scratch_path(spark, f"exports-{uuid.uuid4().hex}")
 
 
-_EXPORTS: dict[tuple[int, str], tuple[str, str]] = {}
-
-
 def export_order_lines(spark: SparkSession, root: str,
                        as_of: str = "2026-01-01T00:00:00Z") -> tuple[str, str]:
     """Export each sales order's lines as one result; returns (folder, manifest path).
 
-    The manifest is written as a table beside the exported files. Done once per
-    session and source folder.
+    The manifest is written as a table beside the exported files.
     """
-    key = (id(spark), root)
-    if key not in _EXPORTS:
-        out = _export_folder(spark)
-        lines = Tables(spark, root).sales_order_detail
-        manifest = export_results(lines.withColumn("_order", F.col("sales_order_id")), "_order",
-                                  out, "export", "orders", as_of)
-        manifest_path = os.path.join(out, "_manifest")
-        manifest.write.parquet(manifest_path)
-        _EXPORTS[key] = (out, manifest_path)
-    return _EXPORTS[key]
+    out = _export_folder(spark)
+    lines = Tables(spark, root).sales_order_detail
+    manifest = export_results(lines.withColumn("_order", F.col("sales_order_id")), "_order",
+                              out, "export", "orders", as_of)
+    manifest_path = os.path.join(out, "_manifest")
+    manifest.write.parquet(manifest_path)
+    return out, manifest_path
 
 
 def result_export_csv(spark: SparkSession, root: str) -> DataFrame:

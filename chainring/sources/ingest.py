@@ -19,20 +19,22 @@ from pyspark.sql.types import (
     ArrayType, MapType, StringType, StructField, StructType,
 )
 
+from chainring.sources.files import exists
 from chainring.sources.schemas import TABLE_DDL, table_schema
 
 STATUS_SCHEMA = "table_name string, status string, rows_loaded bigint"
 
 
-def _csv_path(src: str, name: str) -> str | None:
-    for candidate in (os.path.join(src, f"{name}.csv"), os.path.join(src, name)):
-        if os.path.exists(candidate):
-            return candidate
-    return None
+# Conditions by which Spark reports text that is no table of the declared form.
+_UNREADABLE = ("MALFORMED_RECORD_IN_PARSING", "MALFORMED_CSV_RECORD", "CAST_INVALID_INPUT", "CAST_OVERFLOW",
+               "NUMERIC_VALUE_OUT_OF_RANGE", "TextParsingException")
 
 
-def _written(path: str) -> bool:
-    return os.path.exists(os.path.join(path, "_SUCCESS"))
+def _csv_path(spark: SparkSession, src: str, name: str) -> str | None:
+    for candidate in (f"{src}/{name}.csv", f"{src}/{name}"):
+        if exists(spark, candidate):
+            return candidate
+    return None
 
 
 def _header(spark: SparkSession, path: str) -> list[str]:
@@ -88,9 +90,9 @@ def ingest_table(spark: SparkSession, src: str, dst: str, name: str, overwrite:
                  null_tokens: tuple[str, ...] = ()) -> tuple[str, str, int | None]:
     """Load one table; returns (name, status, rows written)."""
     target = os.path.join(dst, name)
-    if _written(target) and not overwrite:
+    if exists(spark, f"{target}/_SUCCESS") and not overwrite:
         return (name, "kept", None)
-    path = _csv_path(src, name)
+    path = _csv_path(spark, src, name)
     if path is None:
         return (name, "missing", None)
     try:
@@ -108,8 +110,11 @@ def ingest_table(spark: SparkSession, src: str, dst: str, name: str, overwrite:
             typed = read_export_csv(spark, path, header, null_tokens)
         typed.write.mode("overwrite").parquet(target)
         rows = spark.read.parquet(target).count()
-    except Exception:
-        return (name, "failed", None)
+    except Exception as error:
+        # A full disk or a lost executor is no fault of the file.
+        if any(condition in str(error) for condition in _UNREADABLE):
+            return (name, "failed", None)
+        raise
     return (name, "loaded", rows)
 
 

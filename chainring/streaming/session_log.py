@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chainring.operators.sessions import events_with_parts, parse_events
 from chainring.session import scratch_path
+from chainring.sources.files import complete_versions, is_file
 from chainring.sources.schemas import table_schema
 from chainring.sources.tables import table_path
 
@@ -38,26 +39,19 @@ def log_stream(spark: SparkSession, path: str, max_files: int | None = None) ->
     reader = spark.readStream.schema(table_schema("session_log"))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isfile(path):
+    if is_file(spark, path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     return reader.parquet(path)
 
 
-def _complete_batches(sink: str) -> list[int]:
-    if not os.path.isdir(sink):
-        return []
-    return sorted(int(n.split("=", 1)[1]) for n in os.listdir(sink)
-                  if n.startswith("batch=") and os.path.exists(os.path.join(sink, n, "_SUCCESS")))
-
-
 def _append_events(sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         e = parse_events(batch).filter(~F.coalesce(F.col("partial"), F.lit(False)))
         e = e.select(*STREAM_COLUMNS).dropDuplicates(["session_id", "event_id"]).withColumn(
             "event_month", F.date_format("event_time", "yyyy-MM"))
-        earlier = [b for b in _complete_batches(sink) if b < batch_id]
+        earlier = [b for b in complete_versions(spark, sink, "batch") if b < batch_id]
         if earlier:
             months = [r[0] for r in e.select("event_month").distinct().collect()]
             seen = spark.read.option("basePath", sink).parquet(
@@ -80,7 +74,7 @@ def stream_event_log(stream: DataFrame, sink: str, checkpoint: str,
 
 def read_event_sink(spark: SparkSession, sink: str) -> DataFrame:
     """The appended events of a sink written by `stream_event_log`."""
-    batches = _complete_batches(sink)
+    batches = complete_versions(spark, sink, "batch")
     if not batches:
         return spark.createDataFrame([], parse_events_schema(spark)).select(*STREAM_COLUMNS)
     df = spark.read.option("basePath", sink).parquet(
@@ -126,7 +120,7 @@ def stream_session_state(stream: DataFrame, store: str, checkpoint: str,
 
 def read_state(spark: SparkSession, store: str) -> DataFrame:
     """The current state table written by `stream_session_state`."""
-    batches = _complete_batches(store)
+    batches = complete_versions(spark, store, "batch")
     if not batches:
         return spark.createDataFrame(
             [], "session_id string, state_key string, state_value string, set_at timestamp")
