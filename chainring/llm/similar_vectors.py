@@ -44,13 +44,20 @@ def _unit(vectors: pa.Array, width: int) -> np.ndarray:
     return out / np.linalg.norm(out, axis=1, keepdims=True)
 
 
-def _linked(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Pairs of rows with a cosine of at least MIN_COSINE, decided in double precision."""
+def _linked(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of both that may have links, and which pairs of them have a cosine of at least MIN_COSINE.
+
+    Single precision finds the rows; double precision decides close calls.
+    """
     cosine = a.astype(np.float32) @ b.astype(np.float32).T
+    rows = np.flatnonzero(cosine.max(axis=1, initial=-1) > MIN_COSINE - _FLOAT_ERROR)
+    cosine = cosine[rows]
+    columns = np.flatnonzero(cosine.max(axis=0, initial=-1) > MIN_COSINE - _FLOAT_ERROR)
+    cosine = cosine[:, columns]
     linked = cosine >= MIN_COSINE
     i, j = np.nonzero(np.abs(cosine - np.float32(MIN_COSINE)) < _FLOAT_ERROR)
-    linked[i, j] = np.einsum("ij,ij->i", a[i], b[j]) >= MIN_COSINE
-    return linked
+    linked[i, j] = np.einsum("ij,ij->i", a[rows[i]], b[columns[j]]) >= MIN_COSINE
+    return rows, columns, linked
 
 
 def similar_vectors(vectors: DataFrame) -> DataFrame:
@@ -91,29 +98,30 @@ def similar_vectors(vectors: DataFrame) -> DataFrame:
             group = group.combine_chunks()
             unit = _unit(group.column("embedding").chunk(0), width)
             node, block = group.column("node").to_numpy(), group.column("block").to_numpy()
-            home, copies = group.column("at_home").to_numpy(), group.column("copies").to_numpy()
+            copies = group.column("copies").to_numpy()
             low = np.flatnonzero(block == group.column("low")[0].as_py())
             high = np.flatnonzero(block == group.column("high")[0].as_py())
-            if not len(low) or not len(high):
-                continue
-            found = _linked(unit[low], unit[high]) & (home[low][:, None] | home[high])
-            linked = np.zeros((len(unit), len(unit)), bool)
-            linked[np.ix_(low, high)] = found
-            linked[np.ix_(high, low)] |= found.T
+            rows, columns, found = _linked(unit[low], unit[high])
+            some, place = np.unique(np.concatenate([low[rows], high[columns]]), return_inverse=True)
+            linked = np.zeros((len(some), len(some)), bool)
+            linked[np.ix_(place[:len(rows)], place[len(rows):])] = found
+            linked |= linked.T
             np.fill_diagonal(linked, False)
-            some = np.flatnonzero(linked.any(axis=1))
-            root = star_edges(linked[np.ix_(some, some)])
-            links = np.array([copies[linked[i]].sum() for i in some], np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(node[some]), pa.array(node[some[root]] if len(some) else node[:0]),
-                                              pa.array(links)], names=["a", "b", "links"])
+            root = star_edges(linked)
+            links = np.array([copies[some[x]].sum() for x in linked], np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(node[some]), pa.array(node[some[root]]), pa.array(links)],
+                                             names=["a", "b", "links"])
 
     placed = stored(classes.mapInArrow(
         cells, "cell long, at_home boolean, node long, copies long, embedding " + classes.schema["embedding"]
         .dataType.simpleString()), "cells")
-    blocks = placed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    pairs = placed.join(F.broadcast(blocks), "cell") \
-        .withColumn("block", F.expr("cast(pmod(xxhash64(node), blocks) as int)")) \
-        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))) \
+    # Blocks of a cell's own vectors come first; those of visitors meet only these.
+    blocks = placed.groupBy("cell").agg(F.ceil(F.count_if("at_home") / BLOCK).cast("int").alias("own"),
+                                        F.ceil(F.count_if(~F.col("at_home")) / BLOCK).cast("int").alias("others"))
+    pairs = placed.join(F.broadcast(blocks), "cell").where("own > 0") \
+        .withColumn("block", F.expr("cast(if(at_home, pmod(xxhash64(node), own), "
+                                    "own + pmod(xxhash64(node), others)) as int)")) \
+        .withColumn("other", F.explode(F.expr("sequence(0, if(at_home, own + others, own) - 1)"))) \
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     links = stored(pairs.repartition("cell", "low", "high").sortWithinPartitions("cell", "low", "high")
                    .mapInArrow(compare, "a long, b long, links long"), "links")
