@@ -30,7 +30,7 @@ PERIOD = 21
 # A perfect difference set: each non-zero difference modulo 21 occurs once.
 COVER = (3, 6, 7, 12, 14)
 ANCHOR = WINDOW - PERIOD + 1
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 #: Hashes that one comparison task holds.
 RANGE_HASHES = 1 << 20
 
