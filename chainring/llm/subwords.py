@@ -14,7 +14,6 @@ import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 from chainring.llm.words import slices
 
 MARK = "▁"
-_CACHED_WORDS, _CACHED_PAIRS = 1_000_000, 1_000_000
+_CACHED_WORDS, _CACHED_PAIRS = 600_000, 500_000
 _SPACED_WORD = re.compile(r" +[^ ]*|[^ ]+")
 
 
@@ -72,28 +71,32 @@ class Pieces:
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
 
     def _continues(self, before: str, piece: str) -> bool:
-        pair = before, piece
-        known = self.pairs.get(pair)
-        if known is None:
-            if len(self.pairs) >= _CACHED_PAIRS:
-                self.pairs.clear()
-            known = self.pairs[pair] = self.merged(before + piece) == [p for p in pair if p]
+        if len(self.pairs) >= _CACHED_PAIRS:
+            self.pairs.clear()
+        known = self.pairs[before, piece] = self.merged(before + piece) == [p for p in (before, piece) if p]
         return known
 
     def learn(self, words: Iterable[str]) -> None:
         """Encode words, sharing the forward pass of their common prefixes."""
+        ids, sizes, pairs = self.ids, self.sizes, self.pairs
         previous, last = "", [0]
         for word in sorted(words):
-            shared = len(commonprefix((previous, word)))
+            shared = 0
+            for a, b in zip(previous, word):
+                if a != b:
+                    break
+                shared += 1
             del last[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 best = 1
-                for size in self.sizes.get(word[max(0, end - 2):end], ()):
+                for size in sizes.get(word[end - 2:end], ()) if end > 1 else ():
                     start = end - size
-                    if start >= 0 and (piece := word[start:end]) in self.ids \
-                            and self._continues(word[start - last[start]:start], piece):
-                        best = size
-                        break
+                    if start >= 0 and (piece := word[start:end]) in ids:
+                        before = word[start - last[start]:start]
+                        known = pairs.get((before, piece))
+                        if self._continues(before, piece) if known is None else known:
+                            best = size
+                            break
                 last.append(best)
             out, end = [], len(word)
             while end:
@@ -158,7 +161,8 @@ def _encoded(pieces: Pieces, texts: pa.Array) -> pa.Array:
 
 
 def _decoded(pieces: Pieces, ids: pa.Array) -> pa.Array:
-    return pa.array([None if i is None else pieces.decode(i) for i in ids.to_pylist()], pa.string())
+    # One text at a time: as Python integers, the ids of a whole batch would take hundreds of MB.
+    return pa.array([pieces.decode(i.as_py()) if i.is_valid else None for i in ids], pa.string())
 
 
 def encode_texts(docs: DataFrame, model: str) -> DataFrame:
