@@ -145,7 +145,7 @@ def _with_column(frame: DataFrame, model: str, name: str, kind: str, make) -> Da
     column = "text" if name == "ids" else "ids"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, column) if column == "text" else batches:
+        for batch in slices(batches, column):
             yield pa.RecordBatch.from_pydict({n: batch.column(n) for n in batch.schema.names}
                                              | {name: make(_shared_pieces(shared.value), batch.column(column))})
 
@@ -161,8 +161,7 @@ def _encoded(pieces: Pieces, texts: pa.Array) -> pa.Array:
 
 
 def _decoded(pieces: Pieces, ids: pa.Array) -> pa.Array:
-    # One text at a time: as Python integers, the ids of a whole batch would take hundreds of MB.
-    return pa.array([pieces.decode(i.as_py()) if i.is_valid else None for i in ids], pa.string())
+    return pa.array([pieces.decode(i.values.to_numpy().tolist()) if i.is_valid else None for i in ids], pa.string())
 
 
 def encode_texts(docs: DataFrame, model: str) -> DataFrame:

@@ -83,9 +83,11 @@ def split_words(texts: pa.Array, fold_case: bool = False, separators: np.ndarray
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most `limit` bytes of text, or one row."""
+    """The same rows in batches of at most `limit` bytes of text (or list elements), or one row."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0)
+        values = batch.column(column)
+        length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+        sizes = pc.fill_null(length(values), 0)
         total, a = np.cumsum(sizes.to_numpy(zero_copy_only=False), dtype=np.int64), 0
         while a < len(total):
             before = total[a - 1] if a else 0
