@@ -254,6 +254,22 @@ def entity_resolution_blocked(spark: SparkSession, root: str) -> DataFrame:
     return out.drop("entity_type")
 
 
+def entity_resolution_recall(spark: SparkSession, root: str) -> DataFrame:
+    """Share of the exact resolver's high-confidence matches that the blocked one keeps, per type."""
+    probes, dictionary = probes_from_log(spark, root), stored_dictionary(spark, root)
+
+    def matches(value: str, **how) -> DataFrame:
+        return resolve_entities(probes, dictionary, **how).filter(F.col("phase") == "high_confidence").select(
+            "probe_id", "entity_type", F.col("matched_value").alias(value))
+
+    both = matches("expected").join(
+        matches("found", candidates=rare_gram_candidates).drop("entity_type"), "probe_id", "left")
+    return both.groupBy("entity_type").agg(
+        F.count(F.lit(1)).alias("high_confidence_count"),
+        F.count_if(F.col("found") == F.col("expected")).alias("kept_count")).withColumn(
+        "recall", F.col("kept_count") / F.col("high_confidence_count"))
+
+
 # Lists of the verified context and the entity types each one gathers.
 CONTEXT_LISTS = {
     "customers": ("customer_name",), "salespersons": ("salesperson_name",),

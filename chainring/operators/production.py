@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainring.functions.columns import (
-    argmax, days_between, growth_pct, ntz, pct, ratio, share_pct,
+    argmax, days_between, growth_pct, month_key, ntz, pct, ratio, share_pct,
 )
 from chainring.plans.views import views
 from chainring.session import checkpoint_dir
@@ -140,23 +140,71 @@ def transaction_trends_summary(spark: SparkSession, root: str, product_id: int =
                     argmax("transaction_month", "transaction_count").alias("busiest_month"))
 
 
-def inventory_turnover(spark: SparkSession, root: str) -> DataFrame:
-    """Units sold over all time against units on hand, per product."""
+def _stock_and_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold over all time and units on hand of products with either."""
     v = views(spark, root)
     sold = v.sales_order_detail().groupBy("product_id").agg(
-        F.sum("order_qty").cast("bigint").alias("units_sold"))
+        F.sum("order_qty").cast("bigint").alias("_sold"))
     p = v.t.product_master.select(
-        "product_id", F.col("name").alias("product_name"),
+        "product_id", F.col("name").alias("product_name"), "category_name",
         F.coalesce(F.size("inventory"), F.lit(0)).alias("_elements"),
         F.aggregate("inventory", F.lit(0).cast("bigint"),
                     lambda acc, x: acc + F.coalesce(x["quantity"], F.lit(0)).cast("bigint"))
-        .alias("units_on_hand"))
+        .alias("_on_hand"))
     j = p.join(sold, "product_id", "left").filter(
-        F.col("units_sold").isNotNull() | (F.col("_elements") > 0))
-    return j.select("product_id", "product_name",
-                    F.coalesce("units_sold", F.lit(0)).cast("bigint").alias("units_sold"),
-                    F.coalesce("units_on_hand", F.lit(0)).cast("bigint").alias("units_on_hand"),
-                    ratio(F.coalesce("units_sold", F.lit(0)), "units_on_hand").alias("turnover"))
+        F.col("_sold").isNotNull() | (F.col("_elements") > 0))
+    return j.select("product_id", "product_name", "category_name",
+                    F.coalesce("_sold", F.lit(0)).cast("bigint").alias("units_sold"),
+                    F.coalesce("_on_hand", F.lit(0)).cast("bigint").alias("units_on_hand"))
+
+
+def inventory_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold over all time against units on hand, per product."""
+    return _stock_and_sales(spark, root).select(
+        "product_id", "product_name", "units_sold", "units_on_hand",
+        ratio("units_sold", "units_on_hand").alias("turnover"))
+
+
+def stock_turnover_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Stock, sales and turnover per product, per category and in total, largest stock first.
+
+    One rollup gives all three levels. Turnover is the ratio of a row's own
+    sums. The ranking window sees one row per product, not the sales.
+    """
+    rows = _stock_and_sales(spark, root).withColumn("_p", F.struct("product_id", "product_name"))
+    rolled = rows.rollup("category_name", "_p").agg(
+        F.grouping_id().alias("_g"), F.sum("units_on_hand").alias("units_on_hand"),
+        F.sum("units_sold").alias("units_sold"))
+    level = F.when(F.col("_g") == 0, "product").when(F.col("_g") == 1, "category").otherwise("all")
+    first = Window.partitionBy("level").orderBy(
+        F.desc("units_on_hand"), F.asc_nulls_last("product_id"), F.asc_nulls_last("category_name"))
+    return rolled.select(
+        level.alias("level"), "category_name", "_p.product_id", "_p.product_name", "units_on_hand",
+        "units_sold", ratio("units_sold", "units_on_hand").alias("turnover")).withColumn(
+        "stock_rank", F.row_number().over(first))
+
+
+def realised_margin(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly margin per product, each sale at the standard cost in force on its order date.
+
+    The cost period is picked inside the joined product row, so a line counts
+    once however many periods its product has. Without a period in force, the
+    product's current standard cost applies.
+    """
+    v = views(spark, root)
+    costs = v.t.product_master.select("product_id", "standard_cost", "cost_history")
+    in_force = F.filter("cost_history", lambda h: h["standard_cost"].isNotNull()
+                        & (h["start_date"] <= F.col("order_date"))
+                        & (h["end_date"].isNull() | (F.col("order_date") <= h["end_date"])))
+    latest = F.array_max(F.transform(in_force, lambda h: F.struct(h["start_date"], h["standard_cost"].alias("cost"))))
+    lines = v.sales_order_detail().join(costs, "product_id").withColumn(
+        "_cost", F.col("order_qty") * F.coalesce(latest["cost"], F.col("standard_cost")))
+    sums = lines.groupBy(month_key("order_date").alias("order_month"), "product_id", "product_name").agg(
+        F.sum("order_qty").cast("bigint").alias("units"),
+        F.sum("line_total").cast("decimal(29,4)").alias("revenue"),
+        F.sum("_cost").cast("decimal(38,4)").alias("cost"))
+    margin = (F.col("revenue") - F.col("cost")).cast("decimal(38,4)")
+    return sums.withColumn("margin", margin).withColumn("margin_pct", pct("margin", "revenue"))
 
 
 def inventory_ranking(spark: SparkSession, root: str) -> DataFrame:

@@ -126,6 +126,78 @@ def decode_events(docs: DataFrame, schema) -> DataFrame:
     return docs.select(F.from_json("document", schema, JSON_OPTIONS).alias("e")).select("e.*")
 
 
+# A stored event document; arguments and responses may be any JSON value.
+EVENT_DOCUMENT = """
+    event_id string, session_id string, user_id string, app_name string, author string,
+    timestamp decimal(20,6), partial boolean,
+    content struct<role: string, parts: array<struct<text: string,
+        function_call: struct<id: string, name: string, args: variant>,
+        function_response: struct<id: string, name: string, response: variant>>>>,
+    actions struct<state_delta: map<string, string>, transfer_to_agent: string>"""
+
+
+def event_fields(events: DataFrame) -> Column:
+    """Typed events with parts in the shape of `EVENT_DOCUMENT`.
+
+    Argument and response texts that are no valid JSON stay plain texts. A
+    state key set twice keeps its last value; changes without a key are dropped.
+    """
+    def value(text: Column) -> Column:
+        return F.coalesce(F.try_parse_json(text), text.cast("variant"))
+
+    def part(p: Column) -> Column:
+        call, response = p["function_call"], p["function_response"]
+        return F.struct(
+            p["text"].alias("text"),
+            F.when(call.isNotNull(), F.struct(
+                call["id"].alias("id"), call["name"].alias("name"), value(call["args_json"]).alias("args")))
+            .alias("function_call"),
+            F.when(response.isNotNull(), F.struct(
+                response["id"].alias("id"), response["name"].alias("name"),
+                value(response["response_json"]).alias("response"))).alias("function_response"))
+
+    changes = F.filter("state_delta", lambda d: d["key"].isNotNull())
+    newest_first = F.reverse(F.transform(changes, lambda d: d["key"]))
+    last = F.filter(changes, lambda d, i: F.array_position(newest_first, d["key"]) == F.size(changes) - i)
+    return F.struct(
+        "event_id", "session_id", "user_id", "app_name", "author",
+        (F.unix_micros("event_time").cast("decimal(20,0)") / 1_000_000).cast("decimal(20,6)").alias("timestamp"),
+        "partial", F.struct("role", F.transform("parts", part).alias("parts")).alias("content"),
+        F.struct(F.map_from_entries(last).alias("state_delta"), "transfer_to_agent").alias("actions"))
+
+
+def _comparable(event: Column) -> Column:
+    """An event's fields with JSON values and state changes in one fixed order, to compare by value."""
+    def part(p: Column) -> Column:
+        call, response = p["function_call"], p["function_response"]
+        return F.struct(p["text"], call["id"], call["name"], F.to_json(call["args"]), response["id"],
+                        response["name"], F.to_json(response["response"]), call.isNull(), response.isNull())
+
+    plain = [event[c] for c in ("event_id", "session_id", "user_id", "app_name", "author", "timestamp", "partial")]
+    return F.struct(*plain, event["content"]["role"], F.transform(event["content"]["parts"], part),
+                    F.array_sort(F.map_entries(event["actions"]["state_delta"])),
+                    event["actions"]["transfer_to_agent"])
+
+
+def session_event_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """Events as JSON documents, and what is read back from each document.
+
+    `round_trip` tells whether every field came back equal.
+    """
+    events = events_with_parts(_log(spark, root))
+    docs = events.select("doc_id", event_fields(events).alias("event")).withColumn("document", F.to_json("event"))
+    docs = docs.withColumn("back", F.from_json("document", EVENT_DOCUMENT))
+    parts = F.col("back.content.parts")
+    return docs.select(
+        "doc_id", "document", "back.event_id", "back.session_id", "back.author", "back.content.role",
+        F.timestamp_micros((F.col("back.timestamp") * 1_000_000).cast("long")).alias("event_time"), "back.partial",
+        F.filter(F.transform(parts, lambda p: p["text"]), lambda t: t.isNotNull()).alias("texts"),
+        F.transform(F.filter(parts, lambda p: p["function_call"].isNotNull()),
+                    lambda p: p["function_call"]["name"]).alias("call_names"),
+        F.array_sort(F.map_keys("back.actions.state_delta")).alias("state_keys"), "back.actions.transfer_to_agent",
+        _comparable(F.col("event")).eqNullSafe(_comparable(F.col("back"))).alias("round_trip"))
+
+
 def write_event_tables(spark: SparkSession, log: DataFrame, out: str, mode: str = "overwrite") -> dict:
     """Write parsed events, quarantined documents and turns as three tables."""
     paths = {"events": f"{out}/events", "quarantine": f"{out}/quarantine", "turns": f"{out}/turns"}
@@ -399,17 +471,62 @@ def turn_assembly(spark: SparkSession, root: str) -> DataFrame:
 DEFAULT_HOST = "files.example.test"
 
 
-def scrub_response(text: Column, host: str) -> Column:
-    """Strip storage links to `host` and chart-link phrases, tidy blank lines, trim."""
+def without_chart_links(text: Column, host: str) -> Column:
+    """Text without storage links to `host` and chart-link phrases."""
     h = "\\Q" + host.replace("\\E", "") + "\\E"
     t = F.regexp_replace(text, r"\[[^\]]+\]\(https://[^)]*" + h + r"[^)]*\)", "")
     t = F.regexp_replace(t, r"(?U)https://\S*" + h + r"\S*", "")
     t = F.regexp_replace(t, r"(?iU)View the detailed chart here:\s*", "")
-    t = F.regexp_replace(t, r"(?iU)View.*chart.*here:\s*", "")
-    t = F.regexp_replace(t, r"(?U)\n\s*\n\s*\n", "\n\n")
+    return F.regexp_replace(t, r"(?iU)View.*chart.*here:\s*", "")
+
+
+def scrub_response(text: Column, host: str) -> Column:
+    """Strip storage links to `host` and chart-link phrases, tidy blank lines, trim."""
+    t = F.regexp_replace(without_chart_links(text, host), r"(?U)\n\s*\n\s*\n", "\n\n")
     return F.regexp_replace(t, r"(?U)^\s+|\s+$", "")
 
 
+def streamed_step_scrub(spark: SparkSession, root: str, host: str = DEFAULT_HOST) -> DataFrame:
+    """Answer texts as streamed to users, without storage links and chart phrases.
+
+    A streamed step is shown before its turn is known to carry a chart, so every
+    one is cleaned; its white space stays, since more text may follow.
+    """
+    steps = step_classification(spark, root).filter(F.col("step_type") == "content")
+    return steps.select("doc_id", "part_index", "session_id", "author",
+                        without_chart_links(F.col("detail"), host).alias("cleaned_text"))
+
+
+def tool_call_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Calls, answered calls and response times per agent and tool.
+
+    A call is answered by the earliest response with its id in its session
+    that is not older. One running minimum over each id's calls and responses
+    finds it, so repeated ids never multiply into pairs. Calls without an id
+    stay unanswered, and hand-overs to another agent are not tool calls.
+    """
+    def entry(side: Column, is_call: bool) -> Column:
+        return F.when(side.isNotNull(), F.struct(
+            F.lit(is_call).alias("is_call"), side["id"].alias("id"), side["name"].alias("tool_name")))
+
+    entries = F.flatten(F.transform("parts", lambda p: F.array(
+        entry(p["function_call"], True), entry(p["function_response"], False))))
+    e = events_with_parts(_log(spark, root)).filter(_not_partial()).select(
+        "doc_id", "session_id", "author", F.unix_micros("event_time").alias("at"), F.explode(entries).alias("x"))
+    e = e.filter(F.col("x").isNotNull()).select("doc_id", "session_id", "author", "at", "x.*").filter(
+        ~(F.col("is_call") & F.col("tool_name").eqNullSafe("transfer_to_agent")))
+    alone = F.when(F.col("id").isNull(), F.col("doc_id"))
+    not_older = Window.partitionBy("session_id", "id", alone).orderBy("at").rangeBetween(
+        Window.currentRow, Window.unboundedFollowing)
+    answer = F.min(F.when(~F.col("is_call") & F.col("id").isNotNull(), F.col("at"))).over(not_older)
+    calls = e.withColumn("seconds", (answer - F.col("at")) / F.lit(1_000_000.0)).filter("is_call")
+    return calls.groupBy("author", "tool_name").agg(
+        F.count(F.lit(1)).alias("call_count"), F.count("seconds").alias("answered_count"),
+        F.avg("seconds").alias("mean_seconds"),
+        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY seconds)").alias("p95_seconds"),
+        F.max("seconds").alias("max_seconds"))
+
+
 def response_scrub(spark: SparkSession, root: str, host: str = DEFAULT_HOST) -> DataFrame:
     """Answers of chart-carrying turns with storage links and chart phrases removed."""
     t = turns(spark, root)

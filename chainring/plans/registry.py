@@ -150,6 +150,11 @@ def view_registration(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def relation_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Every registered table and view by name, with its kind and number of rows."""
+    return view_registration(spark, root).select("name", "kind", "row_count")
+
+
 # A sample parameterised query over the views: revenue per territory group
 # since a date, for orders of a given status.
 SAMPLE_SQL = """

@@ -9,6 +9,7 @@ import pytest
 
 from chainring.operators import hr, production, purchasing, sales
 from chainring.plans import registry
+from chainring.sources import references
 from tests.helpers import make_root
 
 D = Decimal
@@ -216,3 +217,68 @@ def test_approximate_customer_counts_within_five_percent(spark, sf001):
         e = exact[(r.order_month, r.territory_id)]
         assert (r.order_count, r.total_revenue, r.territory_name) == (e.order_count, e.total_revenue, e.territory_name)
         assert abs(r.unique_customers - e.unique_customers) <= 0.05 * e.unique_customers
+
+
+def order_line(i, order, pid, qty, total):
+    return {"sales_order_id": order, "sales_order_detail_id": i, "order_qty": qty, "product_id": pid,
+            "special_offer_id": 1, "unit_price": D(1), "unit_price_discount": D(0), "line_total": D(total),
+            "modified_date": T(2024, 1, 1)}
+
+
+def stock(quantity):
+    return [{"location_id": 1, "location_name": "L", "quantity": quantity}]
+
+
+def period(start, end, cost):
+    return {"start_date": start, "end_date": end, "standard_cost": cost}
+
+
+@pytest.fixture(scope="module")
+def stock_root(spark):
+    history = [period(T(2024, 1, 1), T(2024, 1, 31), D(3)), period(T(2024, 1, 10), None, D(4)),
+               period(None, None, D(90)), period(T(2024, 1, 20), None, None)]
+    goods = [dict(product(1, "A", cost=5, history=history, inventory=stock(10)), category_name="Bikes"),
+             dict(product(2, "B", cost=7, inventory=stock(10)), category_name="Bikes"),
+             product(3, "C", inventory=stock(0)), product(4, "Neither stocked nor sold")]
+    return make_root(spark, {
+        "product_master": goods,
+        "sales_order_header": [header(1, T(2024, 1, 5), 1), header(2, T(2024, 1, 25), 1), header(3, T(2023, 1, 5), 1)],
+        "sales_order_detail": [order_line(1, 1, 1, 2, 20), order_line(2, 2, 1, 3, 30), order_line(3, 3, 1, 1, 0),
+                               order_line(4, 1, 3, 4, 2), order_line(5, 9, 2, 1, 1), order_line(6, 1, 8, 1, 1)]})
+
+
+def test_stock_turnover_rolls_up(spark, stock_root):
+    rows = {(r.level, r.category_name, r.product_id): (r.units_on_hand, r.units_sold, r.turnover, r.stock_rank)
+            for r in production.stock_turnover_rollup(spark, stock_root).collect()}
+    assert rows == {
+        ("product", "Bikes", 1): (10, 6, 0.6, 1), ("product", "Bikes", 2): (10, 0, 0.0, 2),
+        ("product", None, 3): (0, 4, None, 3), ("category", "Bikes", None): (20, 6, 0.3, 1),
+        ("category", None, None): (0, 4, None, 2), ("all", None, None): (20, 10, 0.5, 1)}
+
+
+def test_realised_margin_uses_the_cost_in_force(spark, stock_root):
+    rows = {(r.order_month, r.product_id): (r.units, r.revenue, r.cost, r.margin, r.margin_pct)
+            for r in production.realised_margin(spark, stock_root).collect()}
+    assert rows == {("2024-01", 1): (5, D(50), D(18), D(32), 64.0), ("2023-01", 1): (1, D(0), D(5), D(-5), None),
+                    ("2024-01", 3): (4, D(2), D(4), D(-2), -100.0)}
+
+
+def test_broken_references_are_counted_and_set_aside(spark, stock_root, tmp_path):
+    out = str(tmp_path / "broken")
+    rows = {(r.child_table, r.child_column): tuple(r)[2:]
+            for r in references.referential_audit(spark, stock_root, out).collect()}
+    assert len(rows) == 13
+    assert rows["sales_order_detail", "sales_order_id"] == ("sales_order_header", 6, 0, 1, 1)
+    assert rows["sales_order_detail", "product_id"] == ("product_master", 6, 0, 1, 1)
+    assert rows["sales_order_header", "customer_id"] == ("sales_customer", 3, 0, 3, 1)
+    assert rows["sales_order_header", "salesperson_id"] == ("employee_master", 3, 3, 0, 0)
+    assert rows["work_order", "product_id"] == ("product_master", 0, 0, 0, 0)
+    aside = spark.read.parquet(out).filter("child_column = 'sales_order_id'").collect()
+    assert [r.value for r in aside] == ["9"] and '"sales_order_detail_id":5' in aside[0].row
+
+
+def test_relation_catalog_lists_empty_relations(spark, stock_root):
+    rows = {r.name: (r.kind, r.row_count) for r in registry.relation_catalog(spark, stock_root).collect()}
+    assert len(rows) == 37
+    assert rows["product_master"] == ("table", 4) and rows["vw_products_master"] == ("view", 4)
+    assert rows["work_order"] == ("table", 0) and rows["vw_sales_order_detail"] == ("view", 4)

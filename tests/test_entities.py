@@ -7,7 +7,7 @@ from difflib import SequenceMatcher
 import pytest
 
 from chainring.operators.entities import (
-    TYPE_ALIASES, rare_gram_candidates, resolve_entities,
+    TYPE_ALIASES, entity_resolution_recall, rare_gram_candidates, resolve_entities,
 )
 
 # Made-up dictionary values and typed names.
@@ -155,3 +155,9 @@ def test_blocked_resolution_keeps_most_high_confidence_matches(spark, sf001):
     assert j.filter(F.col("b.confidence") > F.col("f.confidence") + 1e-12).count() == 0
     same = ["entity_name", "entity_value", "session_id"]
     assert j.filter(" OR ".join(f"NOT (f.{c} <=> b.{c})" for c in same)).count() == 0
+
+
+def test_blocked_resolution_keeps_most_matches(spark, sf001):
+    rows = entity_resolution_recall(spark, sf001).collect()
+    assert all(r.recall == r.kept_count / r.high_confidence_count for r in rows)
+    assert sum(r.kept_count for r in rows) >= 0.95 * sum(r.high_confidence_count for r in rows) > 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -188,3 +189,52 @@ def test_two_level_turn_numbers_equal_a_running_count(spark, sf0001):
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
     hours = events.select("session_id", F.date_trunc("hour", "event_time").alias("h")).distinct()
     assert hours.count() > events.select("session_id").distinct().count()
+
+
+def response(name, i, body="{}"):
+    return {"text": None, "function_call": None,
+            "function_response": {"id": i, "name": name, "response_json": body}}
+
+
+def test_tool_calls_are_answered_by_the_next_response(spark):
+    # Made-up calls: c1 answered twice, then asked again; c2 answered only before it was asked.
+    log = [ev("a", "s", "sales", 10.0, [call("run", "c1"), call("transfer_to_agent", "c9")]),
+           ev("b", "s", "sales", 12.0, [response("run", "c1"), response("run", "c2")]),
+           ev("c", "s", "sales", 15.0, [response("run", "c1"), call("run", "c2")]),
+           ev("d", "s", "sales", 15.0, [call("run", "c1")]),
+           ev("e", "s", "sales", 16.0, [call("run", None), response("run", None)]),
+           ev("f", "other", "sales", 17.0, [response("run", "c2"), call(None, "c3")]),
+           ev("g", "s", "sales", 18.0, [call("run", "c4")], partial=True)]
+    rows = {r.tool_name: tuple(r)[2:] for r in S.tool_call_latency(
+        spark, make_root(spark, {"session_log": log + log[:3]})).collect()}
+    assert rows == {"run": (4, 2, 1.0, 2.0, 2.0), None: (1, 0, None, None, None)}
+
+
+def test_streamed_steps_lose_links_but_keep_white_space(spark):
+    # Made-up answers with links to the file host.
+    texts = ["Done.\n\n\n\nView the detailed chart here: [c](https://files.example.test/x) ",
+             "https://files.example.test/a next", "view my chart\nhere: [k](https://elsewhere.test/)",
+             "View the Chart here: "]
+    root = make_root(spark, {"session_log": [
+        ev(str(i), "s", "sales", 1.0 + i, [text(t)]) for i, t in enumerate(texts)]})
+    cleaned = {r.doc_id: r.cleaned_text for r in S.streamed_step_scrub(spark, root).collect()}
+    assert cleaned == {"0": "Done.\n\n\n\n", "1": " next", "2": texts[2], "3": ""}
+
+
+def test_event_documents_read_back_equal(spark):
+    # Made-up events with JSON, broken JSON, repeated and missing state keys.
+    log = [ev("a", "s", "sales", 1700000000.123457, [
+               text("Zoë \"x\"\n"), call("run", "c", '{"b": [1, 2.50, null], "a": {"k": "v"}}'),
+               call("run", "d", "not json {"), response("run", "c", '"plain"'), response("run", "d", None)],
+              delta=[("k", "1"), (None, "lost"), ("j", None), ("k", "2")]),
+           ev("b", "s", "user", 5.0)]
+    rows = {r.doc_id: r for r in S.session_event_encoding(spark, make_root(spark, {"session_log": log})).collect()}
+    assert rows["a"].round_trip and rows["b"].round_trip
+    assert rows["a"].texts == ["Zoë \"x\"\n"] and rows["a"].call_names == ["run", "run"]
+    assert rows["a"].state_keys == ["j", "k"] and rows["b"].state_keys == []
+    document = json.loads(rows["a"].document)
+    assert document["timestamp"] == 1700000000.123457
+    assert document["actions"]["state_delta"] == {"k": "2", "j": None}
+    parts = document["content"]["parts"]
+    assert parts[1]["function_call"]["args"] == {"a": {"k": "v"}, "b": [1, 2.5, None]}
+    assert parts[2]["function_call"]["args"] == "not json {" and parts[3]["function_response"]["response"] == "plain"
