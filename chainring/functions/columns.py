@@ -109,17 +109,15 @@ def share_pct(c: str | Column) -> Column:
 
 
 def argmax(label: str | Column, value: str | Column, tiebreak: str | Column | None = None) -> Column:
-    """Label of the row with the largest value; ties go to the smallest tiebreak."""
-    tb = col(tiebreak) if tiebreak is not None else col(label)
-    v = col(value).cast("double")
-    return F.min_by(col(label), F.when(v.isNotNull(), F.struct(F.negative(v), tb)))
+    """Label of the labelled row with the largest value; ties go to the smallest tiebreak."""
+    return argmin(label, F.negative(col(value).cast("double")), tiebreak)
 
 
 def argmin(label: str | Column, value: str | Column, tiebreak: str | Column | None = None) -> Column:
-    """Label of the row with the smallest value; ties go to the smallest tiebreak."""
+    """Label of the labelled row with the smallest value; ties go to the smallest tiebreak."""
     tb = col(tiebreak) if tiebreak is not None else col(label)
     v = col(value).cast("double")
-    return F.min_by(col(label), F.when(v.isNotNull(), F.struct(v, tb)))
+    return F.min_by(col(label), F.when(v.isNotNull() & col(label).isNotNull(), F.struct(v, tb)))
 
 
 def shift_months(value: str | _dt.datetime, months: int) -> _dt.datetime:
@@ -138,13 +136,3 @@ def tenure_bucket(years: str | Column) -> Column:
     y = col(years)
     return (F.when(y < 1, "0-1 years").when(y < 3, "1-3 years").when(y < 5, "3-5 years")
             .when(y < 10, "5-10 years").otherwise("10+ years"))
-
-
-def group_text(c: str | Column) -> Column:
-    """The text a group's rows share (the largest if they differ).
-
-    Same result as `max`, but gathered as a set of distinct values so the
-    aggregation stays hash-based: Spark sorts every row of the group by key
-    when a text column is aggregated with `max`.
-    """
-    return F.array_max(F.collect_set(col(c)))

@@ -64,8 +64,7 @@ def _scrap_input(spark, root):
 
 def scrap_analysis(spark: SparkSession, root: str) -> DataFrame:
     """Scrap and completion rates of finished orders with scrap, per product and reason."""
-    agg = _scrap_input(spark, root).groupBy("product_id", "scrap_reason").agg(
-        F.max("product_name").alias("product_name"),
+    agg = _scrap_input(spark, root).groupBy("product_id", "product_name", "scrap_reason").agg(
         F.count(F.lit(1)).alias("work_orders"),
         F.sum("order_qty").cast("bigint").alias("total_ordered"),
         F.sum("scrapped_qty").cast("bigint").alias("total_scrapped"),
@@ -91,8 +90,8 @@ def bom_costs(spark: SparkSession, root: str, assembly_pattern: str = "%gravel%"
     """Direct components of assemblies whose name matches a LIKE pattern (any case)."""
     v = views(spark, root)
     edges = v.bill_of_materials().filter(F.col("assembly_product_name").ilike(assembly_pattern))
-    cost = v.dim("component_cost", lambda: v.t.product_master.select(
-        F.col("product_id").alias("component_product_id"), "standard_cost"))
+    cost = v.t.product_master.select(
+        F.col("product_id").alias("component_product_id"), "standard_cost")
     return edges.join(cost, "component_product_id", "inner").select(
         "bom_id", "assembly_product_name", "component_product_id", "component_product_name",
         "bom_level", "per_assembly_qty", "standard_cost",
@@ -113,8 +112,8 @@ def transaction_trends(spark: SparkSession, root: str, product_id: int = 3000000
                        since_month: str = "2022-01", purchase_code: str = "P",
                        sales_code: str = "S", work_code: str = "W") -> DataFrame:
     """Monthly purchase, sales and work-order quantities of one product and the net change."""
-    s = views(spark, root).product_transactions_summary().filter(
-        (F.col("product_id") == product_id) & (F.col("transaction_month") >= since_month))
+    s = views(spark, root).product_transactions_summary(since_month).filter(
+        F.col("product_id") == product_id)
 
     def qty(code):
         return F.coalesce(F.sum(F.when(F.col("transaction_type") == code,
@@ -220,8 +219,7 @@ def inventory_ranking(spark: SparkSession, root: str) -> DataFrame:
 def work_order_efficiency(spark: SparkSession, root: str) -> DataFrame:
     """Scrap rate, completion rate and mean production days per product."""
     w = views(spark, root).work_orders_summary()
-    agg = w.groupBy("product_id").agg(
-        F.max("product_name").alias("product_name"),
+    agg = w.groupBy("product_id", "product_name").agg(
         F.count(F.lit(1)).alias("work_orders"),
         F.sum("order_qty").cast("bigint").alias("total_ordered"),
         F.sum("scrapped_qty").alias("_scrapped"), F.sum("stocked_qty").alias("_stocked"),
@@ -252,8 +250,8 @@ def work_order_cost_overrun(spark: SparkSession, root: str) -> DataFrame:
     filter and max), so the range condition needs no exploded join.
     """
     v = views(spark, root)
-    prod = v.dim("product_costs", lambda: v.t.product_master.select(
-        "product_id", F.col("standard_cost").alias("current_cost"), "cost_history"))
+    prod = v.t.product_master.select(
+        "product_id", F.col("standard_cost").alias("current_cost"), "cost_history")
     w = v.t.work_order.select("work_order_id", "product_id", "start_date")
     j = w.join(prod, "product_id", "inner")
     in_force = F.filter("cost_history", lambda h: (h["start_date"] <= F.col("start_date")) & (
@@ -314,9 +312,9 @@ def bom_explosion(spark: SparkSession, root: str, root_pattern: str = "%gravel%"
         paths = paths.unionByName(extra)
     parents = edges.select(F.col("parent").alias("component_product_id")).distinct() \
         .withColumn("_has_edges", F.lit(True))
-    cost = v.dim("component_cost2", lambda: v.t.product_master.select(
+    cost = v.t.product_master.select(
         F.col("product_id").alias("component_product_id"),
-        F.col("standard_cost").alias("unit_cost")))
+        F.col("standard_cost").alias("unit_cost"))
     out = (paths.join(parents, "component_product_id", "left")
            .join(cost, "component_product_id", "left"))
     return out.select("root_product_id", "bom_path", "component_product_id",
@@ -328,8 +326,7 @@ def bom_explosion(spark: SparkSession, root: str, root_pattern: str = "%gravel%"
 
 def product_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Review count and mean, lowest and highest rating per reviewed product."""
-    return views(spark, root).product_reviews().groupBy("product_id").agg(
-        F.max("product_name").alias("product_name"),
+    return views(spark, root).product_reviews().groupBy("product_id", "product_name").agg(
         F.count(F.lit(1)).alias("review_count"),
         F.avg(F.col("rating").cast("double")).alias("avg_rating"),
         F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating"))

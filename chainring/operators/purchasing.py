@@ -28,8 +28,7 @@ def pending_purchase_orders(spark: SparkSession, root: str, since: str = "2022-0
                             as_of: str = "2026-01-01 00:00:00") -> DataFrame:
     """Pending orders per vendor: count, value, age of the oldest, rating and preference."""
     v = views(spark, root)
-    agg = _pending(spark, root, since).groupBy("vendor_id").agg(
-        F.max("vendor_name").alias("vendor_name"),
+    agg = _pending(spark, root, since).groupBy("vendor_id", "vendor_name").agg(
         F.count(F.lit(1)).alias("pending_count"),
         F.sum("total_due").alias("pending_amount"),
         F.min("order_date").alias("_oldest"))
@@ -53,9 +52,8 @@ def pending_purchase_orders_summary(spark: SparkSession, root: str,
 
 
 def _vendor_totals(spark, root, since_month, spend_col):
-    m = views(spark, root).procurement_by_vendor().filter(F.col("order_month") >= since_month)
-    agg = m.groupBy("vendor_id").agg(
-        F.max("vendor_name").alias("vendor_name"),
+    m = views(spark, root).procurement_by_vendor(since_month)
+    agg = m.groupBy("vendor_id", "vendor_name").agg(
         F.sum("total_quantity").alias("total_ordered"),
         F.sum("total_received").alias("total_received"),
         F.sum("total_rejected").alias("total_rejected"),
@@ -91,8 +89,7 @@ def vendor_quality_summary(spark: SparkSession, root: str, since_month: str = "2
 
 def _vendor_spend(spark, root, spend_col):
     m = views(spark, root).procurement_by_vendor()
-    agg = m.groupBy("vendor_id").agg(
-        F.max("vendor_name").alias("vendor_name"),
+    agg = m.groupBy("vendor_id", "vendor_name").agg(
         F.sum(_spend(spend_col)).alias("total_spend"),
         F.count(F.lit(1)).alias("active_months"),
         F.sum("po_count").alias("po_count"))
@@ -133,7 +130,7 @@ def spend_concentration_summary(spark: SparkSession, root: str,
 def procurement_trend(spark: SparkSession, root: str, since_month: str = "2022-01",
                       swing: float = 20, spend_col: str = "total_spend") -> DataFrame:
     """Monthly spend with growth, three-month mean, deviation and volatile flags."""
-    m = views(spark, root).purchase_trends_monthly().filter(F.col("order_month") >= since_month)
+    m = views(spark, root).purchase_trends_monthly(since_month)
     m = m.select("order_month", _spend(spend_col).alias("total_spend"), "po_count")
     w = Window.orderBy("order_month")
     out = m.select("order_month", "total_spend", "po_count",
@@ -172,8 +169,7 @@ def compare_vendors(spark: SparkSession, root: str, vendor_ids=DEFAULT_VENDORS,
                     spend_col: str = "total_spend") -> DataFrame:
     """Monthly-spend statistics of chosen vendors (months without orders are absent)."""
     m = _chosen_monthly(spark, root, vendor_ids, spend_col)
-    agg = m.groupBy("vendor_id").agg(
-        F.max("vendor_name").alias("vendor_name"),
+    agg = m.groupBy("vendor_id", "vendor_name").agg(
         F.count(F.lit(1)).alias("months"),
         F.avg(F.col("spend").cast("double")).alias("mean_monthly_spend"),
         F.stddev_samp(F.col("spend").cast("double")).alias("stddev_monthly_spend"),
@@ -195,8 +191,7 @@ def compare_vendors_summary(spark: SparkSession, root: str, vendor_ids=DEFAULT_V
                             spend_col: str = "total_spend") -> DataFrame:
     stats = compare_vendors(spark, root, vendor_ids, spend_col)
     m = _chosen_monthly(spark, root, vendor_ids, spend_col)
-    order_value = m.groupBy("vendor_id").agg(
-        F.max("vendor_name").alias("vendor_name"),
+    order_value = m.groupBy("vendor_id", "vendor_name").agg(
         ratio(F.sum("header_spend"), F.sum("po_count")).alias("mean_order_value"))
     months = m.agg(F.count_distinct("order_month")).scalar()
     preferred = order_value.agg(argmin("vendor_name", "mean_order_value", "vendor_id")).scalar()
@@ -211,8 +206,8 @@ def compare_vendors_summary(spark: SparkSession, root: str, vendor_ids=DEFAULT_V
 def vendor_lead_time(spark: SparkSession, root: str) -> DataFrame:
     """Mean order-to-shipment days per vendor and year, and the change from the prior year."""
     h = views(spark, root).purchase_order_header().filter(F.col("ship_date").isNotNull())
-    agg = h.groupBy("vendor_id", F.year("order_date").alias("order_year")).agg(
-        F.max("vendor_name").alias("vendor_name"),
+    agg = h.groupBy(
+        "vendor_id", F.year("order_date").alias("order_year"), "vendor_name").agg(
         F.count(F.lit(1)).alias("po_count"),
         F.avg(days_between("ship_date", "order_date")).alias("avg_lead_days"))
     w = Window.partitionBy("vendor_id").orderBy("order_year")
@@ -234,8 +229,7 @@ def late_vendors(spark: SparkSession, root: str) -> DataFrame:
     prod = v.product_names().select("product_id")
     lines = lines.join(prod, "product_id", "left_semi").join(ships, "purchase_order_id", "inner")
     late = F.col("order_ship") > F.col("due_date")
-    agg = lines.groupBy("vendor_id").agg(
-        F.max("vendor_name").alias("vendor_name"),
+    agg = lines.groupBy("vendor_id", "vendor_name").agg(
         F.count(F.lit(1)).alias("shipped_lines"),
         F.count_if(late).alias("late_lines"),
         F.avg(F.when(late, days_between("order_ship", "due_date"))).alias("avg_delay_days"))
@@ -256,8 +250,8 @@ def vendor_delivery_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Mean and spread of order-to-shipment days per vendor, steadiest first."""
     h = views(spark, root).purchase_order_header().filter(F.col("ship_date").isNotNull())
     d = days_between("ship_date", "order_date")
-    agg = h.groupBy("vendor_id").agg(
-        F.max("vendor_name").alias("vendor_name"), F.count(F.lit(1)).alias("po_count"),
+    agg = h.groupBy("vendor_id", "vendor_name").agg(
+        F.count(F.lit(1)).alias("po_count"),
         F.avg(d).alias("avg_lead_days"), F.stddev_samp(d).alias("stddev_lead_days"))
     # Equal spreads computed in floating point can differ in the last bits;
     # ranking on the spread rounded to 1e-9 days lets such ties fall to the id.

@@ -32,8 +32,8 @@ def customer_orders(spark: SparkSession, root: str, customer: str | None = None,
                 .agg(F.max("customer_name")).scalar())
     else:
         name = F.lit(customer)
-    rows = v.sales_order_header().filter(
-        (F.col("customer_name") == name) & (F.col("order_date") >= ntz(since)))
+    rows = v.t.sales_order_header.filter(F.col("order_date") >= ntz(since)).join(
+        v.customer_names().filter(F.col("customer_name") == name), "customer_id", "left_semi")
     return rows.agg(
         F.count(F.lit(1)).alias("order_count"), F.sum("total_due").alias("total_revenue"),
         F.min("order_date").alias("first_order_date"),
@@ -46,8 +46,7 @@ def customer_orders(spark: SparkSession, root: str, customer: str | None = None,
 def territory_performance(spark: SparkSession, root: str, since_month: str = "2024-01") -> DataFrame:
     """Revenue, orders, active months and mean monthly revenue per territory."""
     m = views(spark, root).sales_by_territory_month(since_month=since_month)
-    return m.groupBy("territory_id").agg(
-        F.max("territory_name").alias("territory_name"),
+    return m.groupBy("territory_id", "territory_name").agg(
         F.sum("total_revenue").alias("total_revenue"),
         F.sum("order_count").alias("order_count"),
         F.count(F.lit(1)).alias("active_months"),
@@ -165,9 +164,8 @@ def revenue_by_territory(spark: SparkSession, root: str, since: str | None = Non
                          n: int | None = None) -> DataFrame:
     """Revenue, orders, mean order value and revenue share per territory name.
 
-    The territory names (a small, size-checked dimension) join map-side, so a
-    single aggregation by name follows; ids without a territory row fall into
-    the null group.
+    Names join before the aggregation, so a single one by name follows; ids
+    without a territory row fall into the null group.
     """
     v = views(spark, root)
     h = v.t.sales_order_header.select("order_date", "territory_id", "total_due")
@@ -199,9 +197,7 @@ def product_sales(spark: SparkSession, root: str, category: str | None = None,
     d = views(spark, root).sales_order_detail()
     if category is not None:
         d = d.filter(F.col("product_category") == category)
-    out = d.groupBy("product_id").agg(
-        F.max("product_name").alias("product_name"),
-        F.max("product_category").alias("product_category"),
+    out = d.groupBy("product_id", "product_name", "product_category").agg(
         F.sum("order_qty").cast("bigint").alias("total_quantity"),
         F.sum("line_total").alias("total_revenue"))
     if n is not None:
@@ -237,9 +233,11 @@ def top_customers(spark: SparkSession, root: str, year: int = 2024, n: int = 10)
 
 def territory_yoy_growth(spark: SparkSession, root: str, year: int = 2025, n: int = 5) -> DataFrame:
     """Territories with the fastest revenue growth against the previous year."""
-    h = views(spark, root).sales_order_header().filter(
+    v = views(spark, root)
+    h = v.t.sales_order_header.filter(
         (F.col("order_date") >= ntz(f"{year - 1}-01-01 00:00:00"))
-        & (F.col("order_date") < ntz(f"{year + 1}-01-01 00:00:00")))
+        & (F.col("order_date") < ntz(f"{year + 1}-01-01 00:00:00"))).join(
+        v.territory_names(), "territory_id", "left")
     cur = F.year("order_date") == year
     agg = h.groupBy("territory_name").agg(
         F.coalesce(F.sum(F.when(cur, F.col("total_due"))), F.lit(0))
@@ -269,12 +267,13 @@ def declining_customers(spark: SparkSession, root: str, as_of: str = "2026-01-01
 
 def salesperson_effectiveness(spark: SparkSession, root: str) -> DataFrame:
     """Shipped orders and their revenue per salesperson."""
-    h = views(spark, root).sales_order_header().filter(
+    v = views(spark, root)
+    shipped = v.t.sales_order_header.filter(
         (F.col("status") == 5) & F.col("salesperson_id").isNotNull())
-    return h.groupBy("salesperson_id").agg(
-        F.max("salesperson_name").alias("salesperson_name"),
-        F.count(F.lit(1)).alias("shipped_orders"),
-        F.sum("total_due").alias("shipped_revenue"),
+    sums = shipped.groupBy("salesperson_id").agg(
+        F.count(F.lit(1)).alias("shipped_orders"), F.sum("total_due").alias("shipped_revenue"))
+    return sums.join(v.salesperson_names(), "salesperson_id", "left").select(
+        "salesperson_id", "salesperson_name", "shipped_orders", "shipped_revenue",
     ).withColumn("avg_shipped_value", ratio("shipped_revenue", "shipped_orders"))
 
 

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainring.functions.columns import (
-    full_name, group_text, month_key, month_start, next_month_start,
-    ratio, status_label,
+    full_name, month_key, month_start, next_month_start, ratio, status_label,
 )
 from chainring.sources.tables import Tables
 
@@ -51,54 +50,30 @@ class Views:
             self._memo[key] = build()
         return self._memo[key]
 
-    def dim(self, key: str, build, on: str | None = None) -> DataFrame:
-        """A dimension side: one row per key `on` (the first column by default).
-
-        Declaring one row per key keeps a repeated key from multiplying fact
-        rows, and lets the optimizer drop a left join whose columns a query
-        never uses.
-        """
-        def unique():
-            df = build()
-            k = on or df.columns[0]
-            rest = [c for c in df.columns if c != k]
-            if not rest:
-                return df.select(k).distinct()
-            # The largest of the key's distinct rows, gathered as a set so the
-            # aggregation stays hash-based.
-            return (df.filter(F.col(k).isNotNull()).groupBy(k)
-                    .agg(F.array_max(F.collect_set(F.struct(*rest))).alias("_r"))
-                    .select(k, "_r.*"))
-        return self._once("dim:" + key, unique)
-
-    # ---- dimensions -------------------------------------------------------
+    # ---- dimensions: one row per key, as stored -----------------------------
 
     def territory_names(self) -> DataFrame:
-        return self.dim("territory", lambda: self.t.sales_territory.select(
+        return self.t.sales_territory.select(
             "territory_id", F.col("name").alias("territory_name"),
             F.col("country_region_code").alias("territory_country"),
-            F.col("group_name").alias("territory_group")))
+            F.col("group_name").alias("territory_group"))
 
     def customer_names(self) -> DataFrame:
-        return self.dim("customer", lambda: self.t.sales_customer.select(
-            "customer_id",
-            F.coalesce(full_name(), F.col("store_name")).alias("customer_name")))
+        return self.t.sales_customer.select(
+            "customer_id", F.coalesce(full_name(), F.col("store_name")).alias("customer_name"))
 
     def salesperson_names(self) -> DataFrame:
-        return self.dim("salesperson", lambda: self.t.employee_master
-                        .filter(F.col("sales_ytd").isNotNull())
-                        .select(F.col("employee_id").alias("salesperson_id"),
-                                full_name().alias("salesperson_name")))
+        return self.t.employee_master.filter(F.col("sales_ytd").isNotNull()).select(
+            F.col("employee_id").alias("salesperson_id"), full_name().alias("salesperson_name"))
 
     def employee_names(self) -> DataFrame:
-        return self.dim("employee", lambda: self.t.employee_master.select(
-            "employee_id", full_name().alias("employee_name")))
+        return self.t.employee_master.select("employee_id", full_name().alias("employee_name"))
 
     def product_names(self) -> DataFrame:
-        return self.dim("product", lambda: self.t.product_master.select(
+        return self.t.product_master.select(
             "product_id", F.col("name").alias("product_name"), "product_number",
             F.col("subcategory_name").alias("product_subcategory"),
-            F.col("category_name").alias("product_category")))
+            F.col("category_name").alias("product_category"))
 
     # ---- sales ------------------------------------------------------------
 
@@ -173,7 +148,7 @@ class Views:
             customers = (F.approx_count_distinct("customer_id", 0.01) if approx_customers
                          else F.count_distinct("customer_id"))
             agg = (h.groupBy(month_key("order_date").alias("order_month"), "territory_id")
-                   .agg(F.count_distinct("sales_order_id").alias("order_count"),
+                   .agg(F.count(F.lit(1)).alias("order_count"),
                         F.sum("total_due").alias("total_revenue"),
                         customers.alias("unique_customers")))
             terr = self.territory_names().select(
@@ -189,7 +164,7 @@ class Views:
         def build():
             h = self.t.sales_order_header.filter(F.col("salesperson_id").isNotNull())
             agg = (h.groupBy(month_key("order_date").alias("order_month"), "salesperson_id")
-                   .agg(F.count_distinct("sales_order_id").alias("order_count"),
+                   .agg(F.count(F.lit(1)).alias("order_count"),
                         F.sum("total_due").alias("total_revenue"),
                         F.count_distinct("customer_id").alias("unique_customers")))
             names = self.employee_names().select(F.col("employee_id").alias("salesperson_id"),
@@ -231,7 +206,7 @@ class Views:
                 F.explode(F.array_distinct("sales_reasons")).alias("reason_name"))
             return (h.filter(F.col("reason_name").isNotNull())
                     .groupBy("reason_name")
-                    .agg(F.count_distinct("sales_order_id").alias("order_count"),
+                    .agg(F.count(F.lit(1)).alias("order_count"),
                          F.sum("total_due").alias("total_revenue")))
         return self._once("sales_reasons_analysis", build)
 
@@ -269,20 +244,21 @@ class Views:
                             .otherwise("Completed").alias("work_order_status")))
         return self._once("work_orders_summary", build)
 
-    def transactions_deduplicated(self) -> DataFrame:
+    def transactions_deduplicated(self, since_month: str | None = None) -> DataFrame:
         """Stock movements with reloaded copies removed and type codes cleaned.
 
         Rows equal in transaction_id are exact copies, so removing repeated
         rows (a hash aggregation on all columns) removes exactly the reloads.
         """
-        return self._once("transactions", lambda: self.t.transaction_history
-                          .distinct()
-                          .withColumn("transaction_type",
-                                      F.upper(F.regexp_replace("transaction_type", r"(?U)^\s+|\s+$", ""))))
+        tx = self.t.transaction_history
+        if since_month:
+            tx = tx.filter(F.col("transaction_date") >= month_start(since_month))
+        return tx.distinct().withColumn(
+            "transaction_type", F.upper(F.regexp_replace("transaction_type", r"(?U)^\s+|\s+$", "")))
 
-    def product_transactions_summary(self) -> DataFrame:
+    def product_transactions_summary(self, since_month: str | None = None) -> DataFrame:
         def build():
-            tx = self.transactions_deduplicated()
+            tx = self.transactions_deduplicated(since_month)
             agg = (tx.groupBy(month_key("transaction_date").alias("transaction_month"),
                               "product_id", "transaction_type")
                    .agg(F.count(F.lit(1)).alias("transaction_count"),
@@ -293,7 +269,7 @@ class Views:
                     .select("transaction_month", "product_id", "product_name",
                             "transaction_type", "transaction_count", "total_quantity",
                             F.col("total_cost").cast("decimal(38,4)").alias("total_cost")))
-        return self._once("product_transactions_summary", build)
+        return self._once(("product_transactions_summary", since_month), build)
 
     def manufacturing_costs(self) -> DataFrame:
         def build():
@@ -342,14 +318,12 @@ class Views:
     def purchase_order_header(self) -> DataFrame:
         def build():
             lines = self.t.purchase_order_line
-            # Header columns repeat identically on every line of an order; any
-            # line's value is the header's. One aggregation per order.
+            # Header columns repeat identically on every line of an order. The
+            # texts are grouping keys, since Spark sorts its input for a `max` of text.
             same = ["revision_number", "status", "order_date", "vendor_id", "subtotal", "tax_amt",
                     "freight", "total_due"]
-            agg = lines.groupBy("purchase_order_id").agg(
-                *[F.max(c).alias(c) for c in same],
-                *[group_text(c).alias(c) for c in ("vendor_name", "ship_method")],
-                F.max("ship_date").alias("ship_date"))
+            agg = lines.groupBy("purchase_order_id", "vendor_name", "ship_method").agg(
+                *[F.max(c).alias(c) for c in same], F.max("ship_date").alias("ship_date"))
             return agg.select(
                 "purchase_order_id", "revision_number", "status",
                 status_label("status", PURCHASE_STATUS).alias("status_name"), "order_date",
@@ -370,9 +344,8 @@ class Views:
 
     def vendors_master(self) -> DataFrame:
         def build():
-            agg = self.t.purchase_order_line.groupBy("vendor_id").agg(
-                group_text("vendor_account_number").alias("account_number"),
-                group_text("vendor_name").alias("vendor_name"),
+            agg = self.t.purchase_order_line.groupBy(
+                "vendor_id", "vendor_name", F.col("vendor_account_number").alias("account_number")).agg(
                 F.max("credit_rating").alias("credit_rating"),
                 F.max("preferred_vendor_status").alias("preferred_vendor"),
                 F.max("active_flag").alias("active_flag"))
@@ -382,26 +355,28 @@ class Views:
                               .otherwise("Inactive").alias("vendor_status"))
         return self._once("vendors_master", build)
 
-    def _orders_by_month(self) -> DataFrame:
+    def _orders_by_month(self, since_month: str | None) -> DataFrame:
         """One row per purchase order with its line totals, the shared first
         stage of the monthly procurement views."""
         def build():
-            return (self.t.purchase_order_line
-                    .groupBy("purchase_order_id",
-                             month_key("order_date").alias("order_month"), "vendor_id")
-                    .agg(group_text("vendor_name").alias("vendor_name"),
-                         F.count(F.lit(1)).alias("lines"),
+            lines = self.t.purchase_order_line
+            if since_month:
+                lines = lines.filter(F.col("order_date") >= month_start(since_month))
+            return (lines
+                    .groupBy("purchase_order_id", month_key("order_date").alias("order_month"),
+                             "vendor_id", "vendor_name")
+                    .agg(F.count(F.lit(1)).alias("lines"),
                          F.sum("total_due").alias("line_spend"),
                          F.max("total_due").alias("order_total"),
                          F.sum("order_qty").alias("qty"),
                          F.sum("received_qty").alias("received"),
                          F.sum("rejected_qty").alias("rejected")))
-        return self._once("orders_by_month", build)
+        return self._once(("orders_by_month", since_month), build)
 
-    def procurement_by_vendor(self) -> DataFrame:
+    def procurement_by_vendor(self, since_month: str | None = None) -> DataFrame:
         def build():
-            agg = self._orders_by_month().groupBy("order_month", "vendor_id").agg(
-                group_text("vendor_name").alias("vendor_name"),
+            agg = self._orders_by_month(since_month).groupBy(
+                "order_month", "vendor_id", "vendor_name").agg(
                 F.count(F.lit(1)).alias("po_count"),
                 F.sum("line_spend").alias("total_spend"),
                 F.sum("lines").alias("lines"),
@@ -416,11 +391,11 @@ class Views:
                 "total_quantity", "total_received", "total_rejected",
                 F.col("header_spend").cast("decimal(29,4)").alias("header_spend"),
                 ratio("header_spend", "po_count").alias("header_avg_po_value"))
-        return self._once("procurement_by_vendor", build)
+        return self._once(("procurement_by_vendor", since_month), build)
 
-    def purchase_trends_monthly(self) -> DataFrame:
+    def purchase_trends_monthly(self, since_month: str | None = None) -> DataFrame:
         def build():
-            agg = self._orders_by_month().groupBy("order_month").agg(
+            agg = self._orders_by_month(since_month).groupBy("order_month").agg(
                 F.count(F.lit(1)).alias("po_count"),
                 F.count_distinct("vendor_id").alias("vendor_count"),
                 F.sum("line_spend").alias("total_spend"),
@@ -433,7 +408,7 @@ class Views:
                 ratio("total_spend", "lines").alias("avg_po_value"), "total_quantity",
                 F.col("header_spend").cast("decimal(29,4)").alias("header_spend"),
                 ratio("header_spend", "po_count").alias("header_avg_po_value"))
-        return self._once("purchase_trends_monthly", build)
+        return self._once(("purchase_trends_monthly", since_month), build)
 
     # ---- human resources ----------------------------------------------------
 

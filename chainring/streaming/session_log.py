@@ -10,7 +10,9 @@ sinks are exactly-once. Neither job keeps unbounded in-memory streaming state:
   late they arrive (no watermark can drop them);
 - the state table appends, per batch, the winning write of each key it touched
   with its order key (event time, event id, position); the current state is
-  the greatest write per key, so a late but newer write still wins.
+  the greatest write per key, so a late but newer write still wins. Runs of
+  `MERGED_BATCHES` batches are merged, and runs of merged tables again, so a
+  read opens few tables however many batches there were.
 """
 
 from __future__ import annotations
@@ -27,18 +29,22 @@ from chainring.sources.files import complete_versions, is_file
 from chainring.sources.schemas import table_schema
 from chainring.sources.tables import table_path
 
+#: State tables that are merged into one of the next size.
+MERGED_BATCHES = 16
+#: New files that one micro-batch takes at most, so that a long log is read in steps.
+FILES_PER_BATCH = 1000
+
 STREAM_COLUMNS = ("event_id", "doc_id", "session_id", "user_id", "author", "event_time",
                   "part_count", "call_names")
 
 
-def log_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+def log_stream(spark: SparkSession, path: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """The session log as a stream of new Parquet files under `path`.
 
     A single-file path streams its folder restricted to that file name.
     """
-    reader = spark.readStream.schema(table_schema("session_log"))
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(table_schema("session_log")).option(
+        "maxFilesPerTrigger", max_files)
     if is_file(spark, path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
@@ -95,11 +101,52 @@ def _winning_writes(events: DataFrame) -> DataFrame:
     return d.select("session_id", F.col("d.key").alias("state_key"), w.alias("w"))
 
 
+def _newest(writes: DataFrame) -> DataFrame:
+    return writes.groupBy("session_id", "state_key").agg(F.max("w").alias("w"))
+
+
+def state_tables(spark: SparkSession, store: str, start: int = 0, end: int | None = None,
+                 largest: int | None = None) -> list[str]:
+    """The fewest finished tables that hold the state writes of batches start..end-1.
+
+    `batch=<n>` holds one batch, `merged-<size>=<n>` those from n to n+size-1.
+    """
+    finished = {1: set(complete_versions(spark, store, "batch"))}
+    end = max(finished[1], default=-1) + 1 if end is None else end
+    size = MERGED_BATCHES
+    while size <= min(end - start, largest or end):
+        finished[size] = set(complete_versions(spark, store, f"merged-{size}"))
+        size *= MERGED_BATCHES
+    tables, at = [], start
+    while at < end:
+        size = max((s for s, firsts in finished.items() if at in firsts and at + s <= end), default=0)
+        if size:
+            tables.append(os.path.join(store, f"batch={at}" if size == 1 else f"merged-{size}={at}"))
+        at += size or 1
+    return tables
+
+
+def _merge_state(spark: SparkSession, store: str, batch_id: int) -> None:
+    """Merge the runs that end with this batch.
+
+    The merged tables stay, so a reader or a replayed batch still finds them; a
+    merge that was cut short has no success marker and is ignored until redone.
+    """
+    end, size = batch_id + 1, MERGED_BATCHES
+    while end % size == 0:
+        first = end - size
+        if first not in complete_versions(spark, store, f"merged-{size}"):
+            parts = state_tables(spark, store, first, end, largest=size // MERGED_BATCHES)
+            _newest(spark.read.parquet(*parts)).write.mode("overwrite").parquet(
+                os.path.join(store, f"merged-{size}={first}"))
+        size *= MERGED_BATCHES
+
+
 def _upsert_state(store: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        winners = _winning_writes(events_with_parts(batch)).groupBy(
-            "session_id", "state_key").agg(F.max("w").alias("w"))
-        winners.write.mode("overwrite").parquet(os.path.join(store, f"batch={batch_id}"))
+        _newest(_winning_writes(events_with_parts(batch))).write.mode("overwrite").parquet(
+            os.path.join(store, f"batch={batch_id}"))
+        _merge_state(batch.sparkSession, store, batch_id)
     return write
 
 
@@ -120,15 +167,12 @@ def stream_session_state(stream: DataFrame, store: str, checkpoint: str,
 
 def read_state(spark: SparkSession, store: str) -> DataFrame:
     """The current state table written by `stream_session_state`."""
-    batches = complete_versions(spark, store, "batch")
-    if not batches:
+    tables = state_tables(spark, store)
+    if not tables:
         return spark.createDataFrame(
             [], "session_id string, state_key string, state_value string, set_at timestamp")
-    s = spark.read.option("basePath", store).parquet(
-        *[os.path.join(store, f"batch={b}") for b in batches])
-    current = s.groupBy("session_id", "state_key").agg(F.max("w").alias("w"))
-    return current.select("session_id", "state_key", F.col("w.v").alias("state_value"),
-                          F.col("w.t").alias("set_at"))
+    return _newest(spark.read.parquet(*tables)).select(
+        "session_id", "state_key", F.col("w.v").alias("state_value"), F.col("w.t").alias("set_at"))
 
 
 def event_log_stream(spark: SparkSession, root: str) -> DataFrame:

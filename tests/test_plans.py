@@ -53,3 +53,31 @@ def test_plan_shape(spark, sf0001, name):
     assert "BroadcastNestedLoopJoin" not in plan
     if name not in PYTHON_ALLOWED:
         assert not any(node in plan for node in PYTHON_NODES), name
+
+
+@pytest.mark.parametrize("name", [
+    "late_vendors", "procurement_by_vendor", "product_sales", "purchase_order_header_view",
+    "purchase_trends_monthly", "salesperson_effectiveness", "scrap_analysis", "vendor_lead_time",
+    "vendors_master_view", "work_order_efficiency"])
+def test_fact_rows_are_aggregated_by_hash(spark, sf0001, name):
+    plan = _plan(JOBS[name](spark, sf0001))
+    assert "HashAggregate" in plan
+    assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
+
+
+def _pushed(df, column: str) -> bool:
+    return any(column in line.split("PushedFilters:")[1].split("]")[0]
+               for line in _plan(df).splitlines() if "PushedFilters:" in line)
+
+
+def test_filters_reach_the_scans(spark, sf0001):
+    # Long scan descriptions are cut by default.
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    try:
+        assert _pushed(sales.product_sales(spark, sf0001, category="Bikes"), "category_name,Bikes")
+        assert _pushed(purchasing.vendor_quality(spark, sf0001), "GreaterThanOrEqual(order_date")
+        assert _pushed(purchasing.procurement_trend(spark, sf0001), "GreaterThanOrEqual(order_date")
+        assert _pushed(production.transaction_trends(spark, sf0001),
+                       "GreaterThanOrEqual(transaction_date")
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")

@@ -7,10 +7,11 @@ import os
 from pyspark.sql import functions as F
 
 from chainring.operators import sessions as S
+from chainring.streaming import session_log
 from tests.helpers import assert_same_rows
 from chainring.streaming.session_log import (
     STREAM_COLUMNS, log_stream, read_event_sink, read_state, stream_event_log,
-    stream_session_state,
+    state_tables, stream_session_state,
 )
 
 
@@ -65,3 +66,21 @@ def test_state_stream_equals_batch_fold(spark, sf0001, tmp_path):
     got = read_state(spark, store)
     want = S.fold_state(S.events_with_parts(log))
     assert_same_rows(got.collect(), want.collect())
+
+
+def test_merged_state_equals_batch_fold_after_a_cut_merge(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(session_log, "MERGED_BATCHES", 2)
+    log = spark.read.parquet(os.path.join(sf0001, "session_log.parquet"))
+    src, store, ckpt = str(tmp_path / "src"), str(tmp_path / "state"), str(tmp_path / "ckpt")
+    os.makedirs(src)
+    for n, part in enumerate(log.randomSplit([1.0] * 5, seed=7)):
+        _drop(part, os.path.join(src, f"f{n}"))
+    stream_session_state(log_stream(spark, src, max_files=1), store, ckpt).awaitTermination()
+    want = S.fold_state(S.events_with_parts(log)).collect()
+    assert [os.path.basename(t) for t in state_tables(spark, store)] == ["merged-4=0", "batch=4"]
+    assert_same_rows(read_state(spark, store).collect(), want)
+    # A merge without its success marker was cut short: the smaller tables stand in for it.
+    os.rename(os.path.join(store, "merged-4=0", "_SUCCESS"), str(tmp_path / "marker"))
+    assert [os.path.basename(t) for t in state_tables(spark, store)] == [
+        "merged-2=0", "merged-2=2", "batch=4"]
+    assert_same_rows(read_state(spark, store).collect(), want)
