@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from chainring.functions.columns import (
     argmax, days_between, growth_pct, month_key, ntz, pct, ratio, share_pct,
 )
 from chainring.plans.views import views
-from chainring.session import checkpoint_dir
+from chainring.session import checkpoint_dir, scratch_path
 
 
 def low_inventory(spark: SparkSession, root: str, threshold: int = 100) -> DataFrame:
@@ -359,3 +361,69 @@ def product_sales_trend(spark: SparkSession, root: str, name_pattern: str = "%e-
     agg = m.groupBy("order_month").agg(F.sum("total_quantity").alias("units"),
                                        F.sum("total_revenue").alias("revenue"))
     return agg.withColumn("growth_pct", growth_pct("revenue", Window.orderBy("order_month")))
+
+
+def material_requirements(spark: SparkSession, root: str) -> DataFrame:
+    """Direct components that the work orders in progress need, against stock and open purchases.
+
+    Orders are summed per product before they meet the bill of materials, and
+    repeated edges of one assembly are added up first, so an order counts once.
+    """
+    t = views(spark, root).t
+    orders = t.work_order.filter(F.col("end_date").isNull()).groupBy("product_id").agg(
+        F.sum("order_qty").alias("_ordered"), F.count(F.lit(1)).alias("_orders"))
+    edges = t.bill_of_materials.filter(F.col("end_date").isNull()).groupBy(
+        F.col("product_assembly_id").alias("product_id"), "component_id").agg(
+        F.sum("per_assembly_qty").alias("_per_assembly"))
+    needs = orders.join(edges, "product_id").groupBy("component_id").agg(
+        F.sum(F.col("_ordered") * F.col("_per_assembly")).alias("required_qty"),
+        F.sum("_orders").alias("work_order_count"))
+    stock = t.product_master.select(
+        F.col("product_id").alias("component_id"), F.col("name").alias("component_name"),
+        F.aggregate("inventory", F.lit(0).cast("bigint"),
+                    lambda total, x: total + F.coalesce(x["quantity"], F.lit(0))).alias("_on_hand"))
+    bought = t.purchase_order_line.filter(F.col("status").isin(1, 2)).groupBy(
+        F.col("product_id").alias("component_id")).agg(F.sum("order_qty").alias("_on_order"))
+    on_hand, on_order = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("_on_hand", "_on_order"))
+    return needs.join(stock, "component_id", "left").join(bought, "component_id", "left").select(
+        "component_id", "component_name", "required_qty", "work_order_count",
+        on_hand.alias("on_hand_qty"), on_order.alias("on_order_qty"),
+        F.greatest(F.col("required_qty") - on_hand - on_order, F.lit(0.0)).alias("shortage_qty"))
+
+
+# Movement types with the table, key and quantity of the documents they are booked for.
+MOVEMENT_DOCUMENTS = {
+    "S": ("sales_order_detail", "sales_order_detail_id", "order_qty"),
+    "W": ("work_order", "work_order_id", "stocked_qty"),
+    "P": ("purchase_order_line", "purchase_order_detail_id", "received_qty"),
+}
+
+
+def stock_movement_reconciliation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Documents whose quantity differs from their booked movements, and movements without a document.
+
+    Documents and movements are stacked and summed per document in a single
+    aggregation instead of an outer join. Movements of unknown type are written
+    to `out`, a new folder (by default one under the shared checkpoint folder).
+    """
+    v = views(spark, root)
+    moves = v.transactions_deduplicated()
+    known = F.coalesce(F.col("transaction_type").isin(*MOVEMENT_DOCUMENTS), F.lit(False))
+    moves.filter(~known).write.parquet(out or scratch_path(spark, f"unknown-movements-{uuid.uuid4().hex}"))
+    line = F.when(F.col("transaction_type") == "W", F.col("reference_order_id")).otherwise(
+        F.col("reference_order_line_id"))
+    none = F.lit(None).cast("bigint")
+    rows = moves.filter(known).select(
+        F.col("transaction_type").alias("movement_type"), line.alias("document_id"),
+        none.alias("document"), F.col("quantity").cast("bigint").alias("posted"))
+    for kind, (table, key, quantity) in MOVEMENT_DOCUMENTS.items():
+        rows = rows.unionAll(v.t.read(table).select(
+            F.lit(kind), key, F.coalesce(quantity, F.lit(0)).cast("bigint"), none))
+    sums = rows.groupBy("movement_type", "document_id").agg(
+        F.sum("document").alias("document_qty"),
+        F.coalesce(F.sum("posted"), F.lit(0)).cast("bigint").alias("posted_qty"),
+        F.count("posted").alias("movement_count"))
+    finding = (F.when(F.col("document_qty").isNull(), "no document")
+               .when(F.col("movement_count") == 0, "not posted")
+               .when(F.col("posted_qty") < F.col("document_qty"), "under").otherwise("over"))
+    return sums.filter(~F.col("document_qty").eqNullSafe(F.col("posted_qty"))).withColumn("finding", finding)

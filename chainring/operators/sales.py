@@ -7,6 +7,8 @@ that accompanies the rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -306,3 +308,56 @@ def sales_by_territory_month_approx(spark: SparkSession, root: str) -> DataFrame
     and its per-group state fixed in size on the full order history.
     """
     return views(spark, root).sales_by_territory_month(approx_customers=True)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that share orders, with their lift over chance.
+
+    Lines are reduced to distinct products per order first. An order then gives
+    as many rows as it has product pairs, which are counted map-side.
+    """
+    v = views(spark, root)
+    bought = v.sales_order_detail().select("sales_order_id", "product_id").distinct()
+    other = bought.withColumnRenamed("product_id", "other_product_id")
+    pairs = bought.join(other, "sales_order_id").filter("product_id < other_product_id").groupBy(
+        "product_id", "other_product_id").agg(F.count(F.lit(1)).alias("order_count"))
+    products = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders")).join(
+        v.product_names().select("product_id", "product_name"), "product_id")
+    others = products.select(*[F.col(c).alias(f"other_{c}") for c in products.columns])
+    orders = bought.agg(F.count_distinct("sales_order_id")).scalar()
+    chance = F.col("_orders").cast("double") * F.col("other__orders")
+    return pairs.join(products, "product_id").join(others, "other_product_id").select(
+        "product_id", "other_product_id", "product_name", "other_product_name", "order_count",
+        (F.col("order_count") * orders / chance).alias("lift"))
+
+
+def revenue_forecast(spark: SparkSession, root: str, from_month: str = "2025-07", horizon: int = 6) -> DataFrame:
+    """Forecast revenue per territory and month, beside the actual and the year-ago revenue.
+
+    The forecast is the territory's mean month of the year before `from_month`
+    (or since its first order), moved half the way to the company's seasonal
+    pattern of that year. All sums come from one aggregation per territory.
+    """
+    start = dt.datetime.strptime(from_month, "%Y-%m")
+    months = [shift_months(start, k) for k in range(horizon)]
+    date, before = F.col("order_date"), F.col("order_date") < ntz(start)
+
+    def revenue(first: dt.datetime, count: int = 1, only=F.lit(True)):
+        inside = (date >= ntz(first)) & (date < ntz(shift_months(first, count))) & only
+        return F.coalesce(F.sum(F.when(inside, F.col("total_due"))), F.lit(0)).cast("decimal(29,4)")
+
+    rows = views(spark, root).t.sales_order_header.groupBy("territory_id").agg(
+        F.min("order_date").alias("_first"), revenue(shift_months(start, -12), 12).alias("_year"),
+        F.array(*[F.struct(F.lit(f"{m:%Y-%m}").alias("forecast_month"), revenue(m).alias("actual_revenue"),
+                           revenue(shift_months(m, -12)).alias("year_ago_revenue"),
+                           # The latest year before the forecast that holds this calendar month.
+                           revenue(shift_months(start, k % 12 - 12), only=before).alias("_season"))
+                  for k, m in enumerate(months)]).alias("_months"))
+    rows = rows.filter(F.col("_first") < ntz(start)).withColumn("_active", F.least(F.lit(12), (
+        start.year * 12 + start.month - F.year("_first") * 12 - F.month("_first"))))
+    company = Window.partitionBy("forecast_month")
+    season = F.coalesce(ratio(F.sum("_season").over(company), F.sum("_year").over(company)) * 12, F.lit(1.0))
+    level = F.col("_year").cast("double") / F.col("_active")
+    return rows.select("territory_id", "_year", "_active", F.inline("_months")).select(
+        "territory_id", "forecast_month", F.greatest(level * (1 + season) / 2, F.lit(0.0)).alias("forecast_revenue"),
+        "actual_revenue", "year_ago_revenue")

@@ -17,7 +17,7 @@ MODULES = (registry, sales, production, purchasing, hr, entities, charts, sessio
            profile, export)
 # Jobs that write files or run streams while they are built, and helpers that
 # return something other than one DataFrame.
-WRITING = {"result_export_csv", "export_read_back", "event_log_stream", "session_state_stream",
+WRITING = {"stock_movement_reconciliation", "result_export_csv", "export_read_back", "event_log_stream", "session_state_stream",
            "export_order_lines", "register_views"}
 PYTHON_ALLOWED = {"entity_resolution", "entity_resolution_blocked", "verified_context"}
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
