@@ -138,19 +138,22 @@ def _shared_pieces(model: bytes) -> Pieces:
     return _pieces[1]
 
 
-def _with_column(frame: DataFrame, model: str, name: str, kind: str, make) -> DataFrame:
+def _with_columns(frame: DataFrame, model: str, source: str, **steps) -> DataFrame:
+    """`frame` with new columns, each named step made from the column before it, `source` first."""
     with open(model, "rb") as file:
         shared = frame.sparkSession.sparkContext.broadcast(file.read())
-    frame = frame.drop(name)
-    column = "text" if name == "ids" else "ids"
+    frame = frame.drop(*steps)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, column):
-            yield pa.RecordBatch.from_pydict({n: batch.column(n) for n in batch.schema.names}
-                                             | {name: make(_shared_pieces(shared.value), batch.column(column))})
+        for batch in slices(batches, source):
+            columns = {n: batch.column(n) for n in batch.schema.names}
+            made = columns[source]
+            for name, (_, make) in steps.items():
+                columns[name] = made = make(_shared_pieces(shared.value), made)
+            yield pa.RecordBatch.from_pydict(columns)
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in frame.schema)
-    return frame.mapInArrow(run, f"{schema}, {name} {kind}")
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in frame.schema]
+    return frame.mapInArrow(run, ", ".join(fields + [f"{name} {kind}" for name, (kind, _) in steps.items()]))
 
 
 def _encoded(pieces: Pieces, texts: pa.Array) -> pa.Array:
@@ -164,23 +167,27 @@ def _decoded(pieces: Pieces, ids: pa.Array) -> pa.Array:
     return pa.array([pieces.decode(i.values.to_numpy().tolist()) if i.is_valid else None for i in ids], pa.string())
 
 
-def encode_texts(docs: DataFrame, model: str) -> DataFrame:
+_IDS, _TEXTS = ("array<int>", _encoded), ("string", _decoded)
+
+
+def encode_texts(docs: DataFrame, model: str, read_back: bool = False) -> DataFrame:
     """`docs` with `ids`, the piece ids of `text` under the SentencePiece BPE model at path `model`.
 
     Equals the ids of the sentencepiece library. Null texts have null ids,
-    empty ones none. A column of that name is replaced.
+    empty ones none. With `read_back`, `decoded` holds the texts that the ids
+    stand for, made in the same pass. Columns of these names are replaced.
     """
-    return _with_column(docs, model, "ids", "array<int>", _encoded)
+    return _with_columns(docs, model, "text", ids=_IDS, **({"decoded": _TEXTS} if read_back else {}))
 
 
 def decode_texts(encoded: DataFrame, model: str) -> DataFrame:
     """`encoded` with `decoded`, the texts that `ids` stand for; null ids give null."""
-    return _with_column(encoded, model, "decoded", "string", _decoded)
+    return _with_columns(encoded, model, "ids", decoded=_TEXTS)
 
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Piece ids of each text of `documents`, and whether they decode to the same text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    return decode_texts(encode_texts(docs, model), model).select(
+    return encode_texts(docs, model, read_back=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", F.expr("decoded <=> text").alias("round_trip"))
