@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from chainring.llm.words import slices
 
 MARK = "▁"
-_CACHED_WORDS, _CACHED_PAIRS = 600_000, 500_000
+_CACHED_WORDS, _CACHED_PAIRS = 1_200_000, 500_000
 _SPACED_WORD = re.compile(r" +[^ ]*|[^ ]+")
 
 

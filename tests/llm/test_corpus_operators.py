@@ -121,7 +121,8 @@ def test_subword_ids_equal_the_library(docs):
     path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     extra = docs.limit(1).withColumn("text", F.explode(F.array(*map(F.lit, ["a  b\n\tc é ﬁ", " x ", "   ", "漢字 🙂"]))))
-    for r in decode_texts(encode_texts(docs.union(extra), path), path).collect():
+    texts = docs.union(extra)
+    for r in decode_texts(encode_texts(texts, path), path).union(encode_texts(texts, path, read_back=True)).collect():
         assert r.ids == (None if r.text is None else library.encode(r.text))
         assert r.decoded == r.text
 
