@@ -20,7 +20,7 @@ from chainring.llm.words import mix, slices
 SLOT_BITS = 20
 SLOTS = 1 << SLOT_BITS
 MAX_LANGUAGES = 63
-#: Texts to learn from: about this many at most, drawn by a hash of doc_id.
+#: Texts to learn from in each language: all, or about this many of a larger one, drawn by a hash.
 SAMPLE = 20_000
 #: A trigram belongs to a language if this share of its texts has it, and at
 #: least a quarter of the largest share that any language has.
@@ -67,8 +67,9 @@ def _learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_filters(labelled: DataFrame, sample: int = SAMPLE) -> tuple[list[str], np.ndarray]:
     """Languages and the table of their filters from `labelled` (doc_id, text, lang).
 
-    Learns from about `sample` rows at most. What reaches the driver is the
-    table of at most `SLOTS` masks. No labelled text gives no language.
+    Learns from all rows of a language, or about `sample` of them if it has
+    more. What reaches the driver is the table of at most `SLOTS` masks. No
+    labelled text gives no language.
     """
     labelled = labelled.where("lang is not null and text is not null")
     counts = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
@@ -78,12 +79,13 @@ def learn_filters(labelled: DataFrame, sample: int = SAMPLE) -> tuple[list[str],
     langs = sorted(counts)
     if not langs:
         return [], np.zeros(SLOTS, np.uint64)
-    share = min(1.0, sample / sum(counts.values()))
-    drawn = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
+    share = {lang: min(1.0, sample / n) for lang, n in counts.items()}
+    limit = F.create_map(*(F.lit(x) for lang in langs for x in (lang, int(share[lang] * (1 << 50)))))
+    drawn = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 50)) < limit[F.col("lang")])
     times = drawn.select("text", "lang").mapInArrow(_learned, "lang string, gram long, times long") \
         .groupBy("gram", "lang").agg(F.sum("times").alias("times"))
     bit = F.create_map(*(F.lit(x) for i, lang in enumerate(langs) for x in (lang, 1 << i)))
-    texts = F.create_map(*(F.lit(x) for lang in langs for x in (lang, counts[lang] * share)))
+    texts = F.create_map(*(F.lit(x) for lang in langs for x in (lang, counts[lang] * share[lang])))
     masks = times.withColumn("share", F.col("times") / texts[F.col("lang")]).groupBy("gram") \
         .agg(F.collect_list(F.struct("share", bit[F.col("lang")].alias("bit"))).alias("of")) \
         .withColumn("least", F.greatest(F.lit(MIN_SHARE), CONTRAST * F.array_max("of.share"))) \

@@ -158,6 +158,15 @@ def test_learned_operators_on_rows_kept_from_training(spark, sf001):
         spark.read.parquet(f"{sf001}/documents.parquet").count()
 
 
+def test_small_languages_are_learned_beside_large_ones(spark):
+    made = [(i, f"the weather was good on day {i}", "en") for i in range(3000)] \
+        + [(i, f"käännös numero {i} on hyvä", "fi") for i in range(3000, 3005)]
+    labelled = spark.createDataFrame(made, "doc_id long, text string, lang string")
+    langs, table = learn_filters(labelled, sample=100)
+    found = identify_languages(labelled.where("doc_id >= 2990"), langs, table).collect()
+    assert [r.lang_pred for r in found] == [r.lang for r in found]
+
+
 def test_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vectors, "CELL", 60)
     monkeypatch.setattr(vectors, "BLOCK", 40)
