@@ -23,8 +23,11 @@ MAX_LANGUAGES = 63
 #: Texts to learn from in each language: all, or about this many of a larger one, drawn by a hash.
 SAMPLE = 20_000
 #: A trigram belongs to a language if this share of its texts has it, and at
-#: least a quarter of the largest share that any language has.
+#: least a quarter of the largest share that any language has in several texts.
 MIN_SHARE, CONTRAST = 0.002, 0.25
+#: Shares count this many texts more than a language has, so that a few texts
+#: prove little, and only trigrams in so many of its texts displace others.
+SMOOTHING, SUPPORT = 20, 3
 UNDETERMINED = "und"
 
 _LETTER = None
@@ -85,10 +88,12 @@ def learn_filters(labelled: DataFrame, sample: int = SAMPLE) -> tuple[list[str],
     times = drawn.select("text", "lang").mapInArrow(_learned, "lang string, gram long, times long") \
         .groupBy("gram", "lang").agg(F.sum("times").alias("times"))
     bit = F.create_map(*(F.lit(x) for i, lang in enumerate(langs) for x in (lang, 1 << i)))
-    texts = F.create_map(*(F.lit(x) for lang in langs for x in (lang, counts[lang] * share[lang])))
+    texts = {r.lang: r.n for r in drawn.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    texts = F.create_map(*(F.lit(x) for lang in langs for x in (lang, texts.get(lang, 0) + SMOOTHING)))
     masks = times.withColumn("share", F.col("times") / texts[F.col("lang")]).groupBy("gram") \
-        .agg(F.collect_list(F.struct("share", bit[F.col("lang")].alias("bit"))).alias("of")) \
-        .withColumn("least", F.greatest(F.lit(MIN_SHARE), CONTRAST * F.array_max("of.share"))) \
+        .agg(F.collect_list(F.struct("share", bit[F.col("lang")].alias("bit"))).alias("of"),
+             F.max(F.when(F.col("times") >= SUPPORT, F.col("share"))).alias("most")) \
+        .withColumn("least", F.greatest(F.lit(MIN_SHARE), CONTRAST * F.col("most"))) \
         .withColumn("mask", F.expr("aggregate(of, 0L, (m, x) -> if(x.share >= least, m | x.bit, m))")) \
         .where("mask <> 0")
     slot = f"array(gram & {SLOTS - 1}, shiftrightunsigned(gram, {SLOT_BITS}) & {SLOTS - 1}, " \

@@ -167,6 +167,16 @@ def test_small_languages_are_learned_beside_large_ones(spark):
     assert [r.lang_pred for r in found] == [r.lang for r in found]
 
 
+def test_one_wrong_label_takes_no_trigrams_from_a_language(spark):
+    rng = random.Random(3)
+    vocabulary = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 7))) for _ in range(400)]
+    made = [(i, " ".join(rng.choices(vocabulary, k=30)), "en") for i in range(600)]
+    made.append((600, " ".join(rng.choices(vocabulary, k=600)), "aa"))  # made up: a long text with a wrong label
+    labelled = spark.createDataFrame(made, "doc_id long, text string, lang string")
+    found = identify_languages(labelled.where("doc_id < 600"), *learn_filters(labelled)).collect()
+    assert np.mean([r.lang_pred == "en" for r in found]) > 0.99
+
+
 def test_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vectors, "CELL", 60)
     monkeypatch.setattr(vectors, "BLOCK", 40)
