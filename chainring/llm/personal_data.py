@@ -145,14 +145,14 @@ def _source(starts: list[int], bounds: list[tuple[int, int]], at: int) -> tuple[
 
 
 def all_spans(text: str) -> list[tuple[str, int, int, bool]]:
-    """Plain spans (True) and those found only behind a disguise (False), in order."""
+    """Plain spans (True) and those that only a rewritten disguise shows whole (False), in order."""
     plain = plain_spans(text)
     spans = [(*s, True) for s in plain]
     if rewritten := undisguised(text):
         text, starts, bounds = rewritten
         for kind, a, b in plain_spans(text):
             a, b = _source(starts, bounds, a)[0], _source(starts, bounds, b - 1)[1]
-            if not any(k == kind and a < end and start < b for k, start, end in plain):
+            if not any(k == kind and start <= a and b <= end for k, start, end in plain):
                 spans.append((kind, a, b, False))
     return sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))
 

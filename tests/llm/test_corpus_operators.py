@@ -134,6 +134,7 @@ def test_subword_ids_equal_the_library(docs):
     ("bob at mail dot example dot org", "email", "bob at mail dot example dot org"),
     ("ｊ@ｅｘａｍｐｌｅ.ｃｏｍ", "email", "ｊ@ｅｘａｍｐｌｅ.ｃｏｍ"), ("x@exa​mple.com", "email", "x@exa​mple.com"),
     ("plus four four two zero seven nine four six zero nine", "phone", "plus four four two zero seven nine four six zero nine"),
+    ("to anna.schmіdt@example.com", "email", "anna.schmіdt@example.com"),  # made up, with a Cyrillic letter
 ])
 def test_personal_data_is_found_in_place(text, kind, found):
     assert (kind, found) in {(k, text[a:b]) for k, a, b, _ in all_spans(text)}
