@@ -71,15 +71,18 @@ def plain_spans(text: str) -> list[Span]:
 
 _DIGIT_WORDS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5",
                 "six": "6", "seven": "7", "eight": "8", "nine": "9"}
-_WORD = "|".join(_DIGIT_WORDS)
-_SPELLED = re.compile(rf"(?:(?<![^\W_])plus[ -]+)?(?<![^\W_])(?:{_WORD})(?:[ ,-]+(?:{_WORD})){{6,}}(?![^\W_])", re.I)
-_SPELLED_PART = re.compile(rf"plus[ -]+|(?:{_WORD})[ ,-]*", re.I)
+_WORD = f"(?ai:{'|'.join(_DIGIT_WORDS)})"
+_SPELLED = re.compile(rf"(?<![^\W\d_]){_WORD}(?:[ ,-]+{_WORD})*(?![^\W\d_])")
+_SPELLED_PART = re.compile(rf"({_WORD})[ ,-]*")
+_PLUS = re.compile(rf"(?<![^\W_])(?ai:plus)[ -]+(?=[0-9 ().-]*+{_WORD}(?![^\W\d_]))")
+# What makes a single digit word part of a number.
+_BEFORE_DIGIT = re.compile(rf"(?:[0-9+][ -]?\(?|(?:[0-9]|{_WORD})\.|\bdot\s?[)\]}}>]?\s?|\bplus[ -]+)\Z", re.I)
+_AFTER_DIGIT = re.compile(rf"\)?[ -]?[0-9]|\.(?:[0-9]|{_WORD})|\s?[(\[{{<]?\s?(?ai:dot)\b")
 _SIGN = re.compile(
     r"\s?[(\[{<]\s?(?P<at>at)\s?[)\]}>]\s?|\s?[(\[{<]\s?(?P<dot>dot)\s?[)\]}>]\s?"
     r"|(?<=[A-Za-z0-9]) (?P<bare_at>at) (?=[A-Za-z0-9-]{1,63} dot [A-Za-z0-9])"
     r"|(?<=[A-Za-z0-9]) (?P<bare_dot>dot) (?=[A-Za-z0-9])|(?P<unseen>[\u00ad\u200b-\u200d\u2060\ufeff])", re.I)
 _BRACKETED = re.compile(r"[(\[{<]\s?(?:at|dot)\s?[)\]}>]")
-_TWO_SPELLED = re.compile(rf"(?:{_WORD})[ ,-]+(?:{_WORD})")
 _UNSEEN = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 # Cyrillic and Greek letters that look like Latin ones, and those letters.
 _LOOK_ALIKES = ("АВЕКМНОРСТХаеорсухіјѕΑΒΕΖΗΙΚΜΝΟΡΤΥΧο", "ABEKMHOPCTXaeopcyxijsABEZHIKMNOPTYXo")
@@ -99,11 +102,23 @@ def _replaceable() -> frozenset[str]:
     return frozenset(map(chr, _single_characters()))
 
 
-def undisguised(text: str) -> tuple[str, list[int], list[tuple[int, int]]] | None:
-    """The rewritten text, where its segments start, and the source bounds of each.
+def _spelled_digits(text: str) -> list[tuple[int, int, str]]:
+    """(start, end, digit or plus sign) of the digit words beside digits, "+", "dot" or each other."""
+    found = []
+    for run in _SPELLED.finditer(text):
+        a, b = run.span()
+        parts = list(_SPELLED_PART.finditer(text, a, b))
+        if len(parts) > 1 or _AFTER_DIGIT.match(text, b) or _BEFORE_DIGIT.search(text[max(0, a - 8):a]):
+            found += ((m.start(), m.end(), _DIGIT_WORDS[m[1].lower()]) for m in parts)
+    return found + [(*m.span(), "+") for m in _PLUS.finditer(text)] if found else found
+
+
+def undisguised(text: str) -> Iterator[tuple[str, list[int], list[tuple[int, int]]]]:
+    """Rewritten texts, where the segments of each start, and the source bounds of these.
 
     A segment is either copied, with equal length, or one character for a
-    whole disguise. None if there is nothing to rewrite.
+    whole disguise. A text with digit words comes with and without these
+    rewritten, as a number may stand beside a word that is no part of it.
     """
     plain = text
     if not text.isascii() and not _replaceable().isdisjoint(text):
@@ -114,14 +129,13 @@ def undisguised(text: str) -> tuple[str, list[int], list[tuple[int, int]]] | Non
             or not plain.isascii() and any(c in plain for c in _UNSEEN):
         for m in _SIGN.finditer(plain):
             found.append((m.start(), m.end(), {"a": "@", "d": ".", "u": ""}[m.lastgroup.removeprefix("bare_")[0]]))
-    if sum(map(lowered.count, _DIGIT_WORDS)) >= 7 and _TWO_SPELLED.search(lowered):
-        for run in _SPELLED.finditer(plain):
-            for m in _SPELLED_PART.finditer(plain, *run.span()):
-                word = m[0].rstrip(" ,-")
-                found.append((m.start(), m.start() + len(word) if m.end() == run.end() else m.end(),
-                              _DIGIT_WORDS.get(word.lower(), "+")))
-    if not found and plain is text:
-        return None
+    if spelled := _spelled_digits(plain):
+        yield _rewritten(plain, found + spelled)
+    if found or plain is not text:
+        yield _rewritten(plain, found)
+
+
+def _rewritten(plain: str, found: list[tuple[int, int, str]]) -> tuple[str, list[int], list[tuple[int, int]]]:
     out, starts, bounds, length, at = [], [], [], 0, 0
     for a, b, sign in [*sorted(found), (len(plain), len(plain), "")]:
         if a < at:
@@ -146,13 +160,11 @@ def _source(starts: list[int], bounds: list[tuple[int, int]], at: int) -> tuple[
 
 def all_spans(text: str) -> list[tuple[str, int, int, bool]]:
     """Plain spans (True) and those that only a rewritten disguise shows whole (False), in order."""
-    plain = plain_spans(text)
-    spans = [(*s, True) for s in plain]
-    if rewritten := undisguised(text):
-        text, starts, bounds = rewritten
-        for kind, a, b in plain_spans(text):
+    spans = [(*s, True) for s in plain_spans(text)]
+    for rewritten, starts, bounds in undisguised(text):
+        for kind, a, b in plain_spans(rewritten):
             a, b = _source(starts, bounds, a)[0], _source(starts, bounds, b - 1)[1]
-            if not any(k == kind and start <= a and b <= end for k, start, end in plain):
+            if not any(k == kind and start <= a and b <= end for k, start, end, _ in spans):
                 spans.append((kind, a, b, False))
     return sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))
 

@@ -135,6 +135,10 @@ def test_subword_ids_equal_the_library(docs):
     ("ｊ@ｅｘａｍｐｌｅ.ｃｏｍ", "email", "ｊ@ｅｘａｍｐｌｅ.ｃｏｍ"), ("x@exa​mple.com", "email", "x@exa​mple.com"),
     ("plus four four two zero seven nine four six zero nine", "phone", "plus four four two zero seven nine four six zero nine"),
     ("to anna.schmіdt@example.com", "email", "anna.schmіdt@example.com"),  # made up, with a Cyrillic letter
+    ("ring +44 20 seven nine four six 0958", "phone", "+44 20 seven nine four six 0958"),
+    ("pay 4111 1111 1111 one one one one", "card", "4111 1111 1111 one one one one"),
+    ("at one nine two dot one six eight dot one dot one", "ip", "one nine two dot one six eight dot one dot one"),
+    ("pay ４111 1111 1111 1111 one day", "card", "４111 1111 1111 1111"),
 ])
 def test_personal_data_is_found_in_place(text, kind, found):
     assert (kind, found) in {(k, text[a:b]) for k, a, b, _ in all_spans(text)}
