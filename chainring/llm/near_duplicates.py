@@ -137,11 +137,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = stored(connected_components(candidates), "candidates")
 
     sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    members = prints.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("d")) \
+    # One text stands for each set, if possible one with a doc_id; structs with equal nulls are equal.
+    row = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
+    members = prints.groupBy("node").agg(F.min(row).alias("row")) \
         .join(groups, "node").join(sizes, "component") \
-        .select("d.doc_id", "d.text_hash", "node", "component", "blocks",
+        .select("row", "node", "component", "blocks",
                 F.expr("cast(pmod(xxhash64(node), blocks) as int)").alias("block"))
-    sets = texts.join(members, ["doc_id", "text_hash"]).mapInArrow(
+    unnamed = texts.where("doc_id is null").dropDuplicates(["text_hash"])
+    sets = texts.where("doc_id is not null").union(unnamed).withColumn("row", row).join(members, "row").mapInArrow(
         _sets, "node long, component long, block int, blocks int, shingles binary")
     cells = sets.withColumn("other", F.explode(F.expr(
         "if(blocks = 1, array(0), filter(sequence(0, blocks - 1), x -> x <> block))"))) \

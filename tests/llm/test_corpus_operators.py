@@ -82,6 +82,14 @@ def test_near_duplicates_equal_brute_force(docs):
         == {i: (len(sets[i]), c, c == i) for i, c in expected.items()}
 
 
+def test_near_duplicates_of_texts_without_an_id_are_linked(spark):
+    text = [f"word{i}" for i in range(80)]
+    first, second, third = (" ".join(text[a:a + 40]) for a in (0, 3, 6))  # the first and third meet by the second only
+    rows = [(None, first), (1, first), (None, second), (None, second), (2, third), (3, "another text")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in found) == [(0, 1), (0, 1), (0, 1), (1, 1), (2, 1), (3, 3)]
+
+
 def test_repeated_passages_equal_brute_force(docs):
     starts: dict[tuple, int] = {}
     for _, text in odd_texts():
