@@ -1,7 +1,7 @@
 """Chat transcripts from messages that quote each other.
 
 Quoted lines start with one or more ">". Each is normalised, hashed and joined
-to the first earlier message of the conversation that has the line as its own.
+to the latest earlier message of the conversation that has the line as its own.
 A message that quotes another one than the message before it starts a new
 branch: that branch becomes a dialogue that opens with the quoted original.
 Quotes themselves are left out.
@@ -33,11 +33,18 @@ def chats(messages: DataFrame) -> DataFrame:
     lines = messages.select("conv_id", "turn", F.explode(F.split("text", "\n")).alias("line")) \
         .withColumn("level", F.length(F.regexp_replace(F.regexp_extract("line", _QUOTE, 0), r"\s", ""))) \
         .withColumn("plain", F.trim(F.regexp_replace(F.lower(F.regexp_replace("line", _QUOTE, "")), r"[^\p{L}\p{N}]+", " "))) \
-        .where("plain <> ''").select("conv_id", "turn", "level", F.xxhash64("plain").alias("passage"))
-    originals = lines.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("origin"))
+        .where("plain <> ''").select("conv_id", "turn", "level", F.xxhash64("plain").alias("passage"),
+                                     F.expr(f"turn div {PART_TURNS}").alias("part"))
+    # The latest original before each quote, first within a range of turns, then from the ranges before.
+    own = F.max(F.when(F.col("level") == 0, F.col("turn")))
+    near = Window.partitionBy("conv_id", "passage", "part").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    far = Window.partitionBy("conv_id", "passage").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = lines.groupBy("conv_id", "passage", "part").agg(own.alias("own")) \
+        .select("conv_id", "passage", "part", F.max("own").over(far).alias("carried"))
+    quotes = lines.withColumn("origin", own.over(near)).where("level > 0").join(ranges, ["conv_id", "passage", "part"]) \
+        .withColumn("origin", F.coalesce("origin", "carried")).where("origin is not null")
     # The least nested quotes show what a message answers; of several originals, the latest.
-    replies = lines.where("level > 0").join(originals, ["conv_id", "passage"]).where("origin < turn") \
-        .groupBy("conv_id", "turn").agg(F.max_by("origin", F.struct(-F.col("level"), "origin")).alias("reply_to"),
+    replies = quotes.groupBy("conv_id", "turn").agg(F.max_by("origin", F.struct(-F.col("level"), "origin")).alias("reply_to"),
                                         F.count(F.lit(1)).alias("quoted"))
 
     own = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~x.rlike(_QUOTE)), "\n")

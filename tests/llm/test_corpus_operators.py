@@ -229,6 +229,13 @@ def test_chats_open_a_branch_with_the_quoted_message(spark):
     assert made[2, 0].chat == "<|user|>\nHello\n<|end|>\n" and len(made) == 3
 
 
+def test_quotes_are_linked_to_the_latest_original(spark):
+    made = {2: "ok", 10: "OK", 11: "> ok\nGood.", 12: "ok", 300: "> ok\nFine.", 600: "ok", 601: "> ok\nok"}  # made up
+    rows = [(1, turn, "user", made.get(turn, f"turn {turn}")) for turn in range(700)]
+    found = chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert {(r.first_turn, r.reply_to) for r in found} == {(0, None), (300, 12)}
+
+
 def test_empty_tables_give_empty_results(spark, nothing):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     vector = spark.createDataFrame([], "vec_id long, embedding array<float>")
