@@ -216,7 +216,7 @@ def test_vectors_equal_brute_force(spark, monkeypatch):
         assert [(r.vec_id, r.score) for r in best if r.query_id == q] == [(ids[i], whole[i] @ whole[q]) for i in order]
 
 
-def test_chats_open_a_branch_with_the_quoted_message(spark):
+def test_chats_open_a_branch_with_the_quoted_message_and_its_history(spark):
     rows = [(1, 0, "user", "Which tea?"), (1, 1, "assistant", "Green tea.\nOr black."), (1, 2, "user", "Thanks"),
             (1, 3, "assistant", "> > which TEA\n> Green  tea!\nIt has less caffeine."), (1, 4, "user", None),
             (1, 4, "user", None), (2, 0, "user", "> unknown\nHello"), (None, 0, "user", "lost")]
@@ -224,7 +224,7 @@ def test_chats_open_a_branch_with_the_quoted_message(spark):
     made = {(r.conv_id, r.first_turn): r for r in found.collect()}
     assert made[1, 0].n_messages == 3 and made[1, 0].reply_to is None
     assert made[1, 3].reply_to == 1 and made[1, 3].n_messages == 2
-    assert made[1, 3].chat == ("<|assistant|>\nGreen tea.\nOr black.\n<|end|>\n<|assistant|>\nIt has less caffeine.\n"
+    assert made[1, 3].chat == ("<|user|>\nWhich tea?\n<|end|>\n<|assistant|>\nGreen tea.\nOr black.\n<|end|>\n<|assistant|>\nIt has less caffeine.\n"
                                "<|end|>\n<|user|>\n\n<|end|>\n")
     assert made[2, 0].chat == "<|user|>\nHello\n<|end|>\n" and len(made) == 3
 
@@ -236,6 +236,22 @@ def test_quotes_are_linked_to_the_latest_original(spark):
     assert {(r.first_turn, r.reply_to) for r in found} == {(0, None), (300, 12)}
 
 
+def test_dialogues_go_back_to_the_first_message(spark):
+    rng = random.Random(11)
+    answered = {t: rng.randrange(max(0, t - 9), t) if t % 3 == 0 else t - 1 for t in range(1, 600)}
+    rows = [(1, t, "user", (f"> line {answered[t]}\n" if t and t % 3 == 0 else "") + f"line {t}") for t in range(600)]
+    found = chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    made: dict[int, list[int]] = {}
+    for r in sorted(found, key=lambda r: (r.first_turn, r.part)):
+        made.setdefault(r.first_turn, []).extend(map(int, re.findall(r"line (\d+)", r.chat)))
+    assert len(made) > 100
+    for turns in made.values():
+        path = [turns[-1]]
+        while path[-1]:
+            path.append(answered[path[-1]])
+        assert turns == path[::-1]
+
+
 def test_empty_tables_give_empty_results(spark, nothing):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     vector = spark.createDataFrame([], "vec_id long, embedding array<float>")
