@@ -27,12 +27,11 @@ from chainring.llm.similar_vectors import usable
 from chainring.llm.words import sorted_groups
 
 BEST = 20
-PROJECTIONS, COLLISIONS = 32, 22
+PROJECTIONS, COLLISIONS = 16, 12
 MISSED = 0.04
-#: A table is cut into eight shards, unless they would be smaller or larger than this.
-SMALLEST_SHARD, LARGEST_SHARD = 4096, 131_072
-#: Queries that meet a shard's index at a time.
-QUERIES = 65_536
+SHARD = 131_072
+#: Queries are dealt to eight tasks a shard, unless these would get fewer or more than this.
+FEWEST_QUERIES, MOST_QUERIES = 64, 65_536
 
 
 @lru_cache
@@ -135,9 +134,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame) -> DataFrame:
     """
     members = vectors.where(usable()).select("vec_id", "embedding")
     asks = queries.where(usable() & F.col("vec_id").isNotNull()).select("vec_id", "embedding").distinct()
-    count = members.count()
-    shards = max(1, -(-count // min(LARGEST_SHARD, max(SMALLEST_SHARD, count // 8))))
-    parts = max(1, -(-asks.count() // QUERIES))
+    shards, count = max(1, -(-members.count() // SHARD)), asks.count()
+    parts = max(1, -(-count // min(MOST_QUERIES, max(FEWEST_QUERIES, count // 8))))
 
     def dealt(rows: DataFrame, own: str, count: int, other: str, others: int, query: bool) -> DataFrame:
         """Each row in its own shard or part, for all of the others."""

@@ -8,8 +8,8 @@ from chainring.llm import nearest_vectors as nearest
 
 
 def test_most_neighbours_are_found_with_exact_scores(spark, monkeypatch):
-    monkeypatch.setattr(nearest, "SMALLEST_SHARD", 300)
-    monkeypatch.setattr(nearest, "QUERIES", 30)
+    monkeypatch.setattr(nearest, "SHARD", 700)
+    monkeypatch.setattr(nearest, "MOST_QUERIES", 30)
     rng = np.random.default_rng(2)
     x = rng.normal(size=(2000, 12)) * rng.uniform(0.2, 3, size=(2000, 1))  # lengths differ
     x[500:560] = x[0]
