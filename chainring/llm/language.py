@@ -1,7 +1,7 @@
 """Language identification with bit-sliced Bloom filters of character trigrams.
 
-One table of `SLOTS` masks holds the filters of all languages: bit l of a slot
-belongs to language l. A trigram's three slots combined by AND give, in one
+One table of `SLOTS` masks holds the filters of up to 63 languages (more take
+further tables): bit l of a slot belongs to language l. A trigram's three slots combined by AND give, in one
 look-up, every language that has it. A text's hits per language are counted
 and corrected for the false positives that the fill of each filter predicts.
 """
@@ -19,7 +19,8 @@ from chainring.llm.words import mix, slices
 
 SLOT_BITS = 20
 SLOTS = 1 << SLOT_BITS
-MAX_LANGUAGES = 63
+#: Languages whose filters share a table of masks.
+PER_TABLE = 63
 #: Texts to learn from in each language: all, or about this many of a larger one, drawn by a hash.
 SAMPLE = 20_000
 #: A trigram belongs to a language if this share of its texts has it, and at
@@ -68,65 +69,70 @@ def _learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_filters(labelled: DataFrame, sample: int = SAMPLE) -> tuple[list[str], np.ndarray]:
-    """Languages and the table of their filters from `labelled` (doc_id, text, lang).
+    """Languages and the tables of their filters from `labelled` (doc_id, text, lang).
 
     Learns from all rows of a language, or about `sample` of them if it has
-    more. What reaches the driver is the table of at most `SLOTS` masks. No
-    labelled text gives no language.
+    more. What reaches the driver is a table of at most `SLOTS` masks for each
+    63 languages. Repeated rows count as often as they come; no labelled text
+    gives no language.
     """
     labelled = labelled.where("lang is not null and text is not null")
     counts = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-              .orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES + 1).collect()}
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
+              .collect()}
     langs = sorted(counts)
     if not langs:
-        return [], np.zeros(SLOTS, np.uint64)
+        return [], np.zeros((1, SLOTS), np.uint64)
     share = {lang: min(1.0, sample / n) for lang, n in counts.items()}
     limit = F.create_map(*(F.lit(x) for lang in langs for x in (lang, int(share[lang] * (1 << 50)))))
     drawn = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 50)) < limit[F.col("lang")])
     times = drawn.select("text", "lang").mapInArrow(_learned, "lang string, gram long, times long") \
         .groupBy("gram", "lang").agg(F.sum("times").alias("times"))
-    bit = F.create_map(*(F.lit(x) for i, lang in enumerate(langs) for x in (lang, 1 << i)))
+    place = F.create_map(*(F.lit(x) for i, lang in enumerate(langs) for x in (lang, i)))
     texts = {r.lang: r.n for r in drawn.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     texts = F.create_map(*(F.lit(x) for lang in langs for x in (lang, texts.get(lang, 0) + SMOOTHING)))
     masks = times.withColumn("share", F.col("times") / texts[F.col("lang")]).groupBy("gram") \
-        .agg(F.collect_list(F.struct("share", bit[F.col("lang")].alias("bit"))).alias("of"),
+        .agg(F.collect_list(F.struct("share", place[F.col("lang")].alias("place"))).alias("of"),
              F.max(F.when(F.col("times") >= SUPPORT, F.col("share"))).alias("most")) \
         .withColumn("least", F.greatest(F.lit(MIN_SHARE), CONTRAST * F.col("most"))) \
-        .withColumn("mask", F.expr("aggregate(of, 0L, (m, x) -> if(x.share >= least, m | x.bit, m))")) \
-        .where("mask <> 0")
+        .select("gram", F.posexplode(F.expr(
+            f"transform(sequence(0, {(len(langs) - 1) // PER_TABLE}), t -> aggregate(of, 0L, (m, x) -> "
+            f"if(x.share >= least and x.place div {PER_TABLE} = t, m | shiftleft(1L, x.place % {PER_TABLE}), m)))"))
+                .alias("part", "mask")).where("mask <> 0")
     slot = f"array(gram & {SLOTS - 1}, shiftrightunsigned(gram, {SLOT_BITS}) & {SLOTS - 1}, " \
            f"shiftrightunsigned(gram, {2 * SLOT_BITS}) & {SLOTS - 1})"
-    rows = masks.select(F.explode(F.expr(slot)).alias("slot"), "mask").groupBy("slot") \
+    rows = masks.select(F.explode(F.expr(slot)).alias("slot"), "part", "mask").groupBy("slot", "part") \
         .agg(F.bit_or("mask").alias("mask")).toPandas()
-    table = np.zeros(SLOTS, np.uint64)
-    table[rows["slot"].to_numpy(np.int64)] = rows["mask"].to_numpy(np.int64).astype(np.uint64)
-    return langs, table
+    tables = np.zeros((-(-len(langs) // PER_TABLE), SLOTS), np.uint64)
+    tables[rows["part"].to_numpy(np.int64), rows["slot"].to_numpy(np.int64)] = \
+        rows["mask"].to_numpy(np.int64).astype(np.uint64)
+    return langs, tables
 
 
-def identify_languages(docs: DataFrame, langs: list[str], table: np.ndarray) -> DataFrame:
+def identify_languages(docs: DataFrame, langs: list[str], tables: np.ndarray) -> DataFrame:
     """`docs` with lang_pred and score; both names are replaced if present.
 
     lang_pred is the language with most of the text's trigrams, ties to the
     first by name; score is their share, 0 to 1. Null texts and texts without
     a letter get `und` and 0, as does everything if no language was learned.
+    Repeated rows stay repeated; an empty table gives no rows.
     """
     docs = docs.drop("lang_pred", "score")
     kind = np.uint8 if len(langs) <= 8 else np.uint64
-    shared = docs.sparkSession.sparkContext.broadcast(table.astype(kind))
-    fill = np.array([np.mean(table >> np.uint64(i) & np.uint64(1)) for i in range(len(langs))]) ** 3
+    shared = docs.sparkSession.sparkContext.broadcast(tables.astype(kind))
+    fill = np.array([np.mean(tables[i // PER_TABLE] >> np.uint64(i % PER_TABLE) & np.uint64(1))
+                     for i in range(len(langs))]) ** 3
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, last = shared.value, np.uint64(SLOTS - 1)
+        tables, last = shared.value, np.uint64(SLOTS - 1)
         for batch in slices(batches):
             grams, bounds = trigrams(batch.column("text").to_pylist())
-            masks = table[grams & last] & table[grams >> np.uint64(SLOT_BITS) & last] \
-                & table[grams >> np.uint64(2 * SLOT_BITS) & last]
+            slots = [grams >> np.uint64(i * SLOT_BITS) & last for i in range(3)]
             size = np.diff(bounds)
             share = np.zeros((len(size), max(1, len(langs))))
             for i, chance in enumerate(fill):
-                hits = np.concatenate([[0], np.cumsum(masks >> kind(i) & kind(1), dtype=np.int64)])
+                if i % PER_TABLE == 0:
+                    masks = np.bitwise_and.reduce([tables[i // PER_TABLE][slot] for slot in slots])
+                hits = np.concatenate([[0], np.cumsum(masks >> kind(i % PER_TABLE) & kind(1), dtype=np.int64)])
                 found = hits[bounds[1:]] - hits[bounds[:-1]]
                 share[:, i] = np.clip((found / np.maximum(size, 1) - chance) / max(1e-9, 1 - chance), 0, 1)
             best = share.argmax(axis=1)

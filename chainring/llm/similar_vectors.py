@@ -26,6 +26,8 @@ BLOCK = 4096
 #: Vectors that one pivot is chosen for, and the most pivots.
 CELL, MAX_PIVOTS = 16_384, 512
 _FLOAT_ERROR = 1e-5
+#: Pivots closer than this to an earlier one are left out; borders are tested with room for rounding errors.
+TWINS, _ROUNDING = 1e-3, 1e-9
 
 
 def usable(vector: str = "embedding") -> Column:
@@ -67,7 +69,8 @@ def similar_vectors(vectors: DataFrame) -> DataFrame:
     component_id (the smallest vec_id reachable) and kept (vec_id is
     component_id). Vectors that are null, zero or have null or non-finite
     components link with nothing. Equal vectors are compared once and counted
-    as often as they come.
+    as often as they come. Different vectors of one vec_id count as one node,
+    with the links of all of them; an empty table gives no rows.
     """
     rows = vectors.select("vec_id", F.when(usable(), F.col("embedding")).alias("embedding"))
     classes = stored(rows.where("embedding is not null").groupBy("embedding")
@@ -75,6 +78,7 @@ def similar_vectors(vectors: DataFrame) -> DataFrame:
     count, width = classes.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
     drawn = classes.orderBy(F.xxhash64("node")).limit(min(MAX_PIVOTS, max(1, count // CELL))).toPandas()
     pivots = _unit(pa.array(list(drawn["embedding"]), pa.list_(pa.float64())), width)
+    pivots = pivots[~np.tril(np.linalg.norm(pivots[:, None] - pivots, axis=2) < TWINS, -1).any(axis=1)]
     apart = np.linalg.norm(pivots[:, None] - pivots, axis=2)
     reach, angle = np.sqrt(2 - 2 * MIN_COSINE) + 1e-9, 2 * np.arccos(MIN_COSINE) + 1e-9
 
@@ -84,7 +88,7 @@ def similar_vectors(vectors: DataFrame) -> DataFrame:
             home = near.argmax(axis=1)
             best = near[np.arange(len(home)), home]
             # Distance to the border between two cells, and the difference of the angles to both pivots.
-            visits = (best[:, None] - near <= reach * apart[home]) \
+            visits = (best[:, None] - near <= reach * apart[home] + _ROUNDING) \
                 & (np.arccos(np.clip(near, -1, 1)) - np.arccos(np.clip(best, -1, 1))[:, None] <= angle)
             visits &= np.arange(len(pivots)) > home[:, None]
             visits[np.arange(len(home)), home] = True

@@ -44,7 +44,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def hash_runs(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of values[start:end] for each pair of bounds."""
-    up, down = _powers(1 << max(16, (len(values) - 1).bit_length()))
+    up, down = _powers(1 << max(16, len(values).bit_length()))
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[:len(values)], out=sums[1:])
     return mix((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64))

@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ import corpus_pipeline
 from chainring.llm import similar_vectors as vectors
 from chainring.llm import top_products
 from chainring.llm.language import document_languages, identify_languages, learn_filters
-from chainring.llm.near_duplicates import near_duplicates
+from chainring.llm.near_duplicates import near_duplicates, shingle_sets
 from chainring.llm.packing import pack_documents
 from chainring.llm.personal_data import all_spans, find_personal_data, redacted
 from chainring.llm.quoted_chats import chats
@@ -82,6 +83,12 @@ def test_near_duplicates_equal_brute_force(docs):
         == {i: (len(sets[i]), c, c == i) for i, c in expected.items()}
 
 
+@pytest.mark.parametrize("count", [1 << 16, 1 << 17])
+def test_shingles_of_a_batch_that_ends_with_an_empty_text(count):
+    texts = pa.array([" ".join(["a"] * (count - 1)), "b", ""])
+    assert [len(s) for s in shingle_sets(texts)] == [1, 1, 0]
+
+
 def test_near_duplicates_of_texts_without_an_id_are_linked(spark):
     text = [f"word{i}" for i in range(80)]
     first, second, third = (" ".join(text[a:a + 40]) for a in (0, 3, 6))  # the first and third meet by the second only
@@ -180,6 +187,17 @@ def test_small_languages_are_learned_beside_large_ones(spark):
     assert [r.lang_pred for r in found] == [r.lang for r in found]
 
 
+def test_a_hundred_languages_are_learned(spark):
+    rng = random.Random(5)
+    alphabets = [rng.sample("abcdefghijklmnopqrstuvwxyz", 5) for _ in range(100)]
+    made = [(i, " ".join("".join(rng.choices(alphabets[i % 100], k=6)) for _ in range(25)), f"l{i % 100:02}")
+            for i in range(2000)]
+    labelled = spark.createDataFrame(made, "doc_id long, text string, lang string")
+    langs, tables = learn_filters(labelled)
+    found = identify_languages(labelled, langs, tables).collect()
+    assert len(langs) == 100 and np.mean([r.lang_pred == r.lang for r in found]) > 0.97
+
+
 def test_one_wrong_label_takes_no_trigrams_from_a_language(spark):
     rng = random.Random(3)
     vocabulary = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 7))) for _ in range(400)]
@@ -216,6 +234,17 @@ def test_vectors_equal_brute_force(spark, monkeypatch):
         assert [(r.vec_id, r.score) for r in best if r.query_id == q] == [(ids[i], whole[i] @ whole[q]) for i in order]
 
 
+def test_vectors_of_pivots_that_are_multiples_of_each_other(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "CELL", 10)
+    rng = np.random.default_rng(8)
+    x = np.repeat(rng.normal(size=(8, 6)), 50, axis=0)
+    x = x * rng.uniform(0.1, 9, size=(400, 1)) * (1 + 0.05 * rng.normal(size=(400, 6)) * (np.arange(400) % 5 == 0)[:, None])
+    made = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert {r.vec_id: r.n_links for r in vectors.similar_vectors(made).collect()} == dict(enumerate(links))
+
+
 def test_chats_open_a_branch_with_the_quoted_message_and_its_history(spark):
     rows = [(1, 0, "user", "Which tea?"), (1, 1, "assistant", "Green tea.\nOr black."), (1, 2, "user", "Thanks"),
             (1, 3, "assistant", "> > which TEA\n> Green  tea!\nIt has less caffeine."), (1, 4, "user", None),
