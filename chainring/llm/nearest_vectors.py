@@ -14,24 +14,17 @@ largest inner product then belongs to the smallest distance.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import lru_cache
 from math import comb, erf, sqrt
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from chainring.llm.shards import BEST, best_members
 from chainring.llm.similar_vectors import usable
-from chainring.llm.words import sorted_groups
 
-BEST = 20
 PROJECTIONS, COLLISIONS = 16, 12
 MISSED = 0.04
-SHARD = 131_072
-#: Queries are dealt to eight tasks a shard, unless these would get fewer or more than this.
-FEWEST_QUERIES, MOST_QUERIES = 64, 65_536
 
 
 @lru_cache
@@ -49,8 +42,8 @@ def _reach() -> float:
 class Index:
     """Sorted projections of one shard."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
+    def __init__(self, vectors: np.ndarray):
+        self.vectors = vectors
         square = (vectors ** 2).sum(axis=1)
         self.radius = np.sqrt(square.max())
         directions = np.random.default_rng(1).standard_normal((vectors.shape[1] + 1, PROJECTIONS))
@@ -60,12 +53,12 @@ class Index:
         self.members = np.argsort(lines, axis=1)
         self.lines = np.take_along_axis(lines, self.members, axis=1)
 
-    def best(self, query_id: int, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and inner products of the nearest vectors found, leaving out the query's own row."""
-        count, scale = len(self.ids), self.radius / np.sqrt((query ** 2).sum())
+    def best(self, query: np.ndarray, own: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and inner products of the nearest vectors found, nearest first, but not row `own`."""
+        count, scale = len(self.vectors), self.radius / np.sqrt((query ** 2).sum())
         unmet = np.ones(count, bool)
-        same_id = np.arange(*(np.searchsorted(self.ids, query_id, side) for side in ("left", "right")))
-        unmet[same_id[(self.vectors[same_id] == query).all(axis=1)][:1]] = False
+        if own is not None:
+            unmet[own] = False
         wanted = min(BEST, np.count_nonzero(unmet))
         rows, scores = np.zeros(0, np.int64), np.zeros(0)
         centre = (query * scale) @ self.directions
@@ -85,7 +78,7 @@ class Index:
             if len(rows) > BEST:
                 rows = rows[scores >= np.partition(scores, -BEST)[-BEST] - 1e-9 * self.radius ** 2 / scale]
             scores = (self.vectors[rows] * query).sum(axis=1)
-            first = np.lexsort((rows, -scores))[:BEST]  # rows are in the order of their ids
+            first = np.lexsort((rows, -scores))[:BEST]
             rows, scores = rows[first], scores[first]
             if len(rows) < wanted:
                 reach *= 2
@@ -98,29 +91,6 @@ class Index:
         return rows, scores
 
 
-def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for group in sorted_groups(batches, ["shard", "part"]):
-        group = group.combine_chunks()
-        asks, tag = group.column("query").to_numpy(), group.column("tag").to_numpy()
-        nameless = group.column("vec_id").is_null().to_numpy()
-        ids = group.column("vec_id").fill_null(-2**63).to_numpy()
-        embedding = group.column("embedding").chunk(0)
-        sizes = embedding.value_lengths().to_numpy()
-        vectors = np.zeros((len(ids), int(sizes.max())))
-        vectors[np.arange(vectors.shape[1]) < sizes[:, None]] = embedding.flatten().to_numpy()
-        members = np.flatnonzero(~asks)
-        if not asks.any() or not len(members):
-            continue
-        members = members[np.argsort(ids[members], kind="stable")]
-        index = Index(ids[members], vectors[members])
-        for at in np.flatnonzero(asks):
-            rows, scores = index.best(ids[at], vectors[at])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(rows), ids[at])), pa.array(np.full(len(rows), tag[at])),
-                 pa.array(index.ids[rows], mask=nameless[members[rows]]), pa.array(scores)],
-                names=["query_id", "tag", "vec_id", "score"])
-
-
 def nearest_vectors(vectors: DataFrame, queries: DataFrame) -> DataFrame:
     """The 20 vectors with the largest inner products found for each of `queries` (both vec_id, embedding).
 
@@ -132,26 +102,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame) -> DataFrame:
     (from 1, ties to the smaller vec_id), vec_id and score, the inner product in
     double precision; no rows for an empty table.
     """
-    members = vectors.where(usable()).select("vec_id", "embedding")
-    asks = queries.where(usable() & F.col("vec_id").isNotNull()).select("vec_id", "embedding").distinct()
-    shards, count = max(1, -(-members.count() // SHARD)), asks.count()
-    parts = max(1, -(-count // min(MOST_QUERIES, max(FEWEST_QUERIES, count // 8))))
-
-    def dealt(rows: DataFrame, own: str, count: int, other: str, others: int, query: bool) -> DataFrame:
-        """Each row in its own shard or part, for all of the others."""
-        return rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(count))) \
-            .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long")))) \
-            .select("shard", "part", F.lit(query).alias("query"), F.xxhash64("embedding").alias("tag"),
-                    "vec_id", "embedding")
-
-    found = dealt(members, "shard", shards, "part", parts, False) \
-        .unionByName(dealt(asks, "part", parts, "shard", shards, True)) \
-        .repartitionById(shards * parts, (F.col("shard") * parts + F.col("part")).cast("int")) \
-        .sortWithinPartitions("shard", "part") \
-        .mapInArrow(_search, "query_id long, tag long, vec_id long, score double")
-    ranked = Window.partitionBy("query_id", "tag").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= BEST) \
-        .select("query_id", "rank", "vec_id", "score")
+    return best_members(vectors.where(usable()), queries.where(usable()), Index, "double")
 
 
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:

@@ -3,128 +3,83 @@
 Components are quantised to integers. Each shard of the index keeps, for each
 dimension and value, the posting segment of vectors that have it. A query
 visits segments by descending impact (its weight times the value) and adds
-them up for all their members at once. Members that even the largest possible
-rest cannot lift into the result are ruled out; visiting stops when it rules
-out few more, and all remaining members are scored exactly.
+them up for all their members at once. Nothing still unseen has more impact
+than the next segment, which bounds every member's score from above; members
+whose bound stays below the best scores so far are ruled out. Visiting ends
+when few members are possible, and these are scored exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainring.llm.words import sorted_groups
+from chainring.llm.shards import BEST, best_members
 
 SCALE = 64
-BEST = 20
-SHARD, QUERIES = 16_384, 1024
+#: Members that may be left for exact scores: this share of a shard, or a few times the result.
+POSSIBLE = 0.2
+#: Postings visited between two looks at the bounds, per member.
+STEP = 6
 
 
 class Index:
     """Posting segments of one shard."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        order = np.argsort(ids, kind="stable")
-        self.ids, self.vectors = ids[order], vectors[order].astype(np.float64)
-        self.members = np.argsort(self.vectors, axis=0, kind="stable").T.ravel()
-        dimension = np.repeat(np.arange(vectors.shape[1]), len(ids))
-        value = self.vectors[self.members, dimension]
-        self.start = np.flatnonzero(np.r_[True, (np.diff(value) != 0) | (np.diff(dimension) != 0)])
-        self.size = np.diff(np.r_[self.start, len(value)])
-        self.dimension, self.value = dimension[self.start], value[self.start]
-        self.norm = (self.vectors ** 2).sum(axis=1)
-
-    def best(self, query_id: int, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and scores of the shard's best members but the query itself, best first."""
-        weight = query[self.dimension]
-        impact = weight * self.value
+    def __init__(self, vectors: np.ndarray):
+        self.vectors = vectors
+        self.members = np.argsort(vectors, axis=0, kind="stable").T.copy()
+        self.values = np.take_along_axis(vectors.T, self.members, axis=1)
+        starts = np.diff(self.values, axis=1, prepend=np.inf) != 0
+        self.dimension, start = np.nonzero(starts)
+        self.value = self.values[starts]
+        self.size = np.diff(np.r_[self.dimension * len(vectors) + start, vectors.size])
+
+    def best(self, query: np.ndarray, own: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and scores of the shard's best members, best first, but not row `own`."""
+        impact = query[self.dimension] * self.value
         order = np.argsort(-impact, kind="stable")
-        total, count = np.cumsum(self.size[order]), len(self.ids)
-        score, seen_value, seen_weight = np.zeros(count), np.zeros(count), np.zeros(count)
-        possible = self.ids != query_id
-        norm, done, step = (query ** 2).sum(), 0, 2 * count
-        while done < len(order):
-            upto = max(done + 1, int(np.searchsorted(total, (total[done - 1] if done else 0) + step, "right")))
+        order = order[query[self.dimension[order]] != 0]
+        total, count = np.cumsum(self.size[order]), len(self.vectors)
+        score, unseen = np.zeros(count), np.full(count, np.count_nonzero(query))
+        possible = np.arange(count) if own is None else np.delete(np.arange(count), own)
+        done, taken = 0, np.zeros(len(query), np.int64)
+        while done < len(order) and len(possible) > max(4 * BEST, POSSIBLE * count):
+            upto = max(done + 1, int(np.searchsorted(total, (total[done - 1] if done else 0) + STEP * count, "right")))
             part = order[done:upto]
-            size = self.size[part]
-            places = np.arange(size.sum()) + np.repeat(self.start[part] - (np.cumsum(size) - size), size)
-            at = self.members[places]
-            score += np.bincount(at, np.repeat(impact[part], size), count)
-            seen_value += np.bincount(at, np.repeat(self.value[part] ** 2, size), count)
-            seen_weight += np.bincount(at, np.repeat(weight[part] ** 2, size), count)
-            done = upto
-            left = np.flatnonzero(possible)
-            if len(left) <= BEST:
-                break
-            # The best so far, scored exactly, bound the result from below; the rest of
-            # any member is at most the product of the lengths of what is unseen.
-            tops = left[np.argpartition(-score[left], BEST - 1)[:BEST]]
-            least = (self.vectors[tops] @ query).min()
-            most = score[left] + np.sqrt(np.maximum(0, norm - seen_weight[left])
-                                         * np.maximum(0, self.norm[left] - seen_value[left])) + 1e-6 * (1 + norm)
-            possible[left[most < least]] = False
-            if np.count_nonzero(possible) > 0.75 * len(left) or np.count_nonzero(possible) < 4 * BEST:
-                break
-        rows = np.flatnonzero(possible)
-        exact = self.vectors[rows] @ query if len(rows) < count // 2 else (self.vectors @ query)[rows]
-        if len(rows) > BEST:
-            enough = exact >= np.partition(exact, -BEST)[-BEST]
-            rows, exact = rows[enough], exact[enough]
-        first = np.argsort(-exact, kind="stable")[:BEST]  # rows are in the order of their ids
-        return rows[first], exact[first]
-
-
-def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for group in sorted_groups(batches, ["shard", "part"]):
-        asks = group.column("query").to_numpy()
-        ids = group.column("vec_id").to_numpy()
-        sizes = group.column("quantised").combine_chunks().value_lengths().to_numpy(zero_copy_only=False)
-        vectors = np.zeros((len(ids), max(1, int(sizes.max()))))
-        vectors[np.arange(vectors.shape[1]) < sizes[:, None]] = \
-            group.column("quantised").combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        if asks.all() or not asks.any():
-            continue
-        index = Index(ids[~asks], vectors[~asks])
-        for query_id, query in zip(ids[asks], vectors[asks]):
-            rows, scores = index.best(query_id, query)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(rows), query_id)), pa.array(index.ids[rows]), pa.array(scores.astype(np.int64))],
-                names=["query_id", "vec_id", "score"])
+            upon = taken + np.bincount(self.dimension[part], self.size[part], len(query)).astype(np.int64)
+            # Segments of a dimension are visited from its largest values down, or from its smallest up.
+            visited = [(j, slice(count - upon[j], count - taken[j]) if query[j] > 0 else slice(taken[j], upon[j]))
+                       for j in np.flatnonzero(upon > taken)]
+            at = np.concatenate([self.members[j, some] for j, some in visited])
+            score += np.bincount(at, np.concatenate([self.values[j, some] * query[j] for j, some in visited]), count)
+            unseen -= np.bincount(at, minlength=count)
+            done, taken = upto, upon
+            leaders = possible[np.argpartition(-score[possible], BEST)[:BEST]]
+            most = score[possible] + unseen[possible] * (impact[order[done]] if done < len(order) else 0)
+            possible = possible[most >= (self.vectors[leaders] @ query).min()]
+        exact = self.vectors[possible] @ query
+        first = np.lexsort((possible, -exact))[:BEST]
+        return possible[first], exact[first]
 
 
 def top_products(vectors: DataFrame, queries: DataFrame) -> DataFrame:
     """The 20 largest inner products of each of `queries` with `vectors` (both vec_id, embedding).
 
     Components x count as floor(64 * x); sums must stay below 2**53. A query
-    does not meet vectors of its own vec_id. Vectors that are null or hold null
-    or non-finite components take no part. Returns query_id, rank (from 1, ties
-    to the smaller vec_id), vec_id, score.
+    does not meet its own row, but copies of it. Vectors that are null or hold
+    null or non-finite components take no part. Repeated query rows are
+    answered once, different queries of one vec_id each. Returns query_id, rank
+    (from 1, ties to the smaller vec_id), vec_id, score; no rows for an empty
+    table.
     """
     def quantised(rows: DataFrame) -> DataFrame:
         known = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
         return rows.where(known).select(
-            "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE)).alias("quantised"))
-
-    vectors, queries = quantised(vectors), quantised(queries)
-    shards, parts = max(1, -(-vectors.count() // SHARD)), max(1, -(-queries.count() // QUERIES))
-
-    def dealt(rows: DataFrame, own: str, count: int, other: str, others: int, query: bool) -> DataFrame:
-        """Each row in its own shard or part, for all of the others."""
-        return rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(count))) \
-            .withColumn(other, F.explode(F.expr(f"sequence(0L, {others - 1}L)"))) \
-            .select("shard", "part", F.lit(query).alias("query"), "vec_id", "quantised")
+            "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE)).alias("embedding"))
 
-    found = dealt(vectors, "shard", shards, "part", parts, False) \
-        .unionByName(dealt(queries, "part", parts, "shard", shards, True)) \
-        .repartition("shard", "part").sortWithinPartitions("shard", "part") \
-        .mapInArrow(_search, "query_id long, vec_id long, score long")
-    ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= BEST) \
-        .select("query_id", "rank", "vec_id", "score")
+    return best_members(quantised(vectors), quantised(queries), Index, "long")
 
 
 def top_embeddings(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from chainring.llm import similar_vectors as vectors
-from chainring.llm import top_products
+from chainring.llm import shards, top_products
 from chainring.llm.language import document_languages, identify_languages, learn_filters
 from chainring.llm.near_duplicates import near_duplicates, shingle_sets
 from chainring.llm.packing import pack_documents
@@ -225,7 +225,7 @@ def test_vectors_equal_brute_force(spark, monkeypatch):
     assert {i: r.component_id for i, r in rows.items()} == expected
     assert [rows[i].n_links for i in range(305)] == [*(near.sum(axis=1) - 1), 0, 0, 0, 0, 0]
 
-    monkeypatch.setattr(top_products, "SHARD", 100)
+    monkeypatch.setattr(shards, "SHARD", 100)
     whole = np.floor(64 * np.vstack([x, np.zeros(8)])).astype(int)
     best = top_products.top_products(made, made.where("vec_id % 20 = 0")).orderBy("query_id", "rank").collect()
     ids = [*range(300), 301]  # the zero vector takes part, the null one does not

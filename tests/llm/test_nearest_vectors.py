@@ -5,11 +5,12 @@ from __future__ import annotations
 import numpy as np
 
 from chainring.llm import nearest_vectors as nearest
+from chainring.llm import shards
 
 
 def test_most_neighbours_are_found_with_exact_scores(spark, monkeypatch):
-    monkeypatch.setattr(nearest, "SHARD", 700)
-    monkeypatch.setattr(nearest, "MOST_QUERIES", 30)
+    monkeypatch.setattr(shards, "SHARD", 700)
+    monkeypatch.setattr(shards, "MOST_QUERIES", 30)
     rng = np.random.default_rng(2)
     x = rng.normal(size=(2000, 12)) * rng.uniform(0.2, 3, size=(2000, 1))  # lengths differ
     x[500:560] = x[0]
