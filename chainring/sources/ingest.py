@@ -15,10 +15,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType, MapType, StringType, StructField, StructType,
-)
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
+from chainring.sources.csv_splits import read_csv
 from chainring.sources.files import exists
 from chainring.sources.schemas import TABLE_DDL, table_schema
 
@@ -73,11 +72,8 @@ def read_export_csv(spark: SparkSession, path: str, columns: list[str],
     Texts listed in `null_tokens` (for example 'NA') are also read as null;
     by default none are.
     """
-    text = StructType([StructField(c, StringType()) for c in columns])
-    raw = (spark.read.schema(text).option("header", True).option("multiLine", True)
-           .option("escape", '"').option("mode", "FAILFAST").option("encoding", "UTF-8")
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("emptyValue", _QUOTED_EMPTY).csv(path))
+    raw = read_csv(spark, path, columns, emptyValue=_QUOTED_EMPTY)
+
     def clean(c):
         v = F.when(F.col(c) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(c))
         if null_tokens:

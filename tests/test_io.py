@@ -6,6 +6,7 @@ import csv
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from chainring.sources import changes, export, ingest, profile
@@ -44,6 +45,26 @@ def test_only_empty_fields_are_null(spark, tmp_path):
     assert {r.work_order_id: r.scrap_reason for r in tokens.collect()}["1"] is None
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_one_file_is_read_by_many_tasks(spark, tmp_path, end):
+    # Made-up fields with quotes, commas and line breaks, some longer than a task's part of the file.
+    fields = [None, "", "NA", "x,y", 'say "hi"', "two\nlines", '\n\n"\n', "é\r\nb", " pad ", "z\n" * 900]
+    rows = [(str(i), fields[i * i % 10], f'm,"{i}"\n' if i % 7 == 0 else "plain") for i in range(1500)]
+    with open(tmp_path / "t.csv", "w", encoding="utf-8", newline="") as file:
+        for row in [("id", "note", "ot\nher"), *rows]:
+            quoted = ("" if v is None else '"' + v.replace('"', '""') + '"' for v in row)
+            file.write(",".join(quoted) + end)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for part in (700, 9000):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", part)
+            read = ingest.read_export_csv(spark, str(tmp_path), ["id", "note", "other"])
+            assert read.rdd.getNumPartitions() > 10
+            assert sorted((int(r.id), *r[1:]) for r in read.collect()) == [(int(i), *r) for i, *r in rows]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_export_manifest_and_read_back(spark, tmp_path):
     rows = [(i // 10, i, "x,\"y\"" if i % 3 else None) for i in range(35)] + [(9, 100, "z")]
     df = spark.createDataFrame(rows, "result long, line long, note string")
