@@ -12,8 +12,13 @@ values of twelve entity types, tier by tier:
 Candidate generation is lossless: a ratio of 0.4 needs the longer string to be
 at most four times the shorter, so each probe joins only dictionary values in
 that length band. The band is an equi-join on geometric length buckets plus a
-salt that spreads a type's values (customers dominate) over many tasks. The
-best candidate is picked with a partial aggregation and the options with a
+salt that spreads a type's values (customers dominate) over many tasks.
+
+Scoring is best-first, since the ratio needs Python. The characters that two
+strings share bound their score from above, and Spark counts these for every
+pair. Each probe's few most promising candidates are scored first; what they
+reach is the least that another candidate's bound must reach to be scored too.
+The best candidate is picked with a partial aggregation and the options with a
 row-number limit that Spark applies before the shuffle, so no probe's
 candidates are ever gathered in one place.
 """
@@ -50,6 +55,7 @@ MAX_OPTIONS = 5
 LENGTH_RATIO = 4          # 2M/(a+b) >= 0.4 implies max(a, b) <= 4 min(a, b)
 BUCKET_BASE = 1.25        # geometric width of a length bucket
 DEFAULT_SALTS = 32
+FIRST_SCORED = 8          # candidates of a probe that are scored before the rest is ruled out
 
 
 def entity_dictionary(spark: SparkSession, root: str) -> DataFrame:
@@ -131,6 +137,26 @@ def _bucket(length: Column) -> Column:
     return F.floor(F.log(BUCKET_BASE, length.cast("double"))).cast("int")
 
 
+def with_characters(frame: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the characters of a text column as numbers; a character's repeats count as others."""
+    return frame.withColumn("_sorted", F.sort_array(F.split(text, ""))).withColumn(name, F.transform(
+        "_sorted", lambda c, i: F.ascii(c).cast("long") * (1 << 32) + i - F.array_position("_sorted", c))) \
+        .drop("_sorted")
+
+
+def with_bound(pairs: DataFrame) -> DataFrame:
+    """Add `bound`, the highest score that (probe, value) pairs can have by the characters they share."""
+    shared = F.size(F.array_intersect("p_characters", "v_characters"))
+    ratio = 2.0 * shared / (F.length("p") + F.length("value_lc"))
+    raised = _contained() & (ratio >= SUBSTRING_FLOOR)
+    return pairs.withColumn("bound", F.when(raised, F.greatest(ratio, F.lit(SUBSTRING_BOOST))).otherwise(ratio)) \
+        .drop("p_characters", "v_characters")
+
+
+def _contained() -> Column:
+    return F.col("value_lc").contains(F.col("p")) | F.col("p").contains(F.col("value_lc"))
+
+
 def band_candidates(probes: DataFrame, dictionary: DataFrame,
                     salts: int = DEFAULT_SALTS) -> DataFrame:
     """Every (probe, value) pair of one type whose lengths are within the band.
@@ -140,10 +166,12 @@ def band_candidates(probes: DataFrame, dictionary: DataFrame,
     """
     lo = F.greatest(F.lit(1), F.ceil(F.length("p") / LENGTH_RATIO)).cast("int")
     hi = (F.length("p") * LENGTH_RATIO).cast("int")
-    pr = probes.select("entity_type", "p", F.length("p").alias("plen"),
+    probes, dictionary = with_characters(probes, "p", "p_characters"), with_characters(
+        dictionary, "value_lc", "v_characters")
+    pr = probes.select("entity_type", "p", "p_characters", F.length("p").alias("plen"),
                        F.explode(F.sequence(_bucket(lo), _bucket(hi))).alias("bucket"))
     pr = pr.select("*", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
-    d = dictionary.select("entity_type", "value", "value_lc",
+    d = dictionary.select("entity_type", "value", "value_lc", "v_characters",
                           F.length("value_lc").alias("vlen"),
                           _bucket(F.length("value_lc")).alias("bucket"),
                           F.pmod(F.hash("value"), F.lit(salts)).alias("salt"))
@@ -155,22 +183,41 @@ def band_candidates(probes: DataFrame, dictionary: DataFrame,
     j = pr.repartition(n, *keys).join(d.repartition(n, *keys), keys, "inner")
     band = (F.col("vlen") <= F.col("plen") * LENGTH_RATIO) & (
         F.col("plen") <= F.col("vlen") * LENGTH_RATIO)
-    return j.filter(band).select("entity_type", "p", "value", "value_lc")
+    return j.filter(band).select("entity_type", "p", "value", "value_lc", "p_characters", "v_characters")
 
 
 def score_candidates(pairs: DataFrame) -> DataFrame:
     """Raw and boosted gestalt scores of (probe, value) pairs (exact from 0.4 up)."""
     s = pairs.sortWithinPartitions("value_lc").withColumn(
         "raw", gestalt_ratio(F.col("p"), F.col("value_lc")))
-    sub = F.col("value_lc").contains(F.col("p")) | F.col("p").contains(F.col("value_lc"))
+    sub = _contained()
     boosted = F.when(sub & (F.col("raw") >= SUBSTRING_FLOOR),
                      F.greatest(F.col("raw"), F.lit(SUBSTRING_BOOST))).otherwise(F.col("raw"))
     return s.withColumn("score", boosted).withColumn(
         "high", sub & (F.col("raw") >= SUBSTRING_FLOOR) | (F.col("raw") >= HIGH))
 
 
+def promising_candidates(probes: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The (probe, value) pairs that can change the result of their probe.
+
+    A probe with a match of `HIGH` or more needs only values that may score as
+    high; any other needs those that may be among its `MAX_OPTIONS` options.
+    """
+    pairs = with_bound(band_candidates(probes, dictionary)).filter(F.col("bound") >= MEDIUM)
+    order = Window.partitionBy("entity_type", "p").orderBy(F.desc("bound"), "value")
+    first = score_candidates(pairs.withColumn("rank", F.row_number().over(order))
+                             .filter(F.col("rank") <= FIRST_SCORED))
+    option = F.element_at(F.reverse(F.array_sort(F.collect_list("raw"))), MAX_OPTIONS)
+    least = first.groupBy("entity_type", "p").agg(
+        F.max(F.when(F.col("high"), F.col("score"))).alias("match"),
+        F.when(F.count(F.lit(1)) >= MAX_OPTIONS, option).alias("option")) \
+        .select("entity_type", "p", F.coalesce("match", F.greatest(F.lit(MEDIUM), "option")).alias("least")) \
+        .checkpoint()
+    return pairs.join(least, ["entity_type", "p"]).filter(F.col("bound") >= F.col("least"))
+
+
 def resolve_entities(probes: DataFrame, dictionary: DataFrame,
-                     candidates=band_candidates) -> DataFrame:
+                     candidates=promising_candidates) -> DataFrame:
     """Resolve probes (probe_id, session_id, entity_name, entity_value) to values."""
     checkpoint_dir(probes.sparkSession)
     norm = normalize_probes(probes)
@@ -178,7 +225,7 @@ def resolve_entities(probes: DataFrame, dictionary: DataFrame,
     exact = keys.join(dictionary.select("entity_type", F.col("value_lc").alias("p"), "value"),
                       ["entity_type", "p"], "inner").groupBy("entity_type", "p").agg(
         F.min("value").alias("exact_value"))
-    rest = keys.join(exact, ["entity_type", "p"], "left_anti")
+    rest = keys.join(exact, ["entity_type", "p"], "left_anti").checkpoint()
     # Only pairs scoring 0.4 or more can be reported. They are written once to
     # the shared checkpoint folder, so the scorer runs once although both the
     # best-match and the options step read its output.

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
 from difflib import SequenceMatcher
 
 import pytest
 
 from chainring.operators.entities import (
-    TYPE_ALIASES, entity_resolution_recall, rare_gram_candidates, resolve_entities,
+    TYPE_ALIASES, band_candidates, entity_resolution_recall, normalize_probes, promising_candidates,
+    rare_gram_candidates, resolve_entities,
 )
 
 # Made-up dictionary values and typed names.
@@ -94,6 +96,23 @@ def test_resolution_matches_brute_force(inputs):
             assert [v for v, _ in have[4]] == [v for v, _ in want[4]]
 
 
+def test_few_candidates_are_scored_and_none_is_missed(spark):
+    # Made-up names of few letters, so that many pairs are alike.
+    rng = random.Random(4)
+    names = sorted({"".join(rng.choices("abcde ", k=rng.randint(2, 14))) for _ in range(400)})
+    typed = ["".join(c for c in rng.choice(names) if rng.random() > 0.1) + rng.choice(["", "x", "\U0001f642"])
+             for _ in range(60)] + ["zzz", "aaaa", "a" * 40, ""]
+    probes = spark.createDataFrame([(str(i), "s", "customer_name", t) for i, t in enumerate(typed)],
+                                   "probe_id string, session_id string, entity_name string, entity_value string")
+    known = spark.createDataFrame([("customer_name", n, n) for n in names],
+                                  "entity_type string, value string, value_lc string")
+    best_first, every = (sorted(map(str, resolve_entities(probes, known, candidates=how).collect()))
+                         for how in (promising_candidates, band_candidates))
+    assert best_first == every
+    keys = normalize_probes(probes).select("entity_type", "p").distinct()
+    assert promising_candidates(keys, known).count() < band_candidates(keys, known).count() / 10
+
+
 def test_blocked_resolution_is_a_sound_subset(inputs):
     probes, d = inputs
     full = {r.probe_id: r for r in resolve_entities(probes, d).collect()}
