@@ -5,19 +5,22 @@ with `foreachBatch`, writing one folder per batch id. A replayed batch (after
 a failure or a restart from the checkpoint) overwrites its own folder, so the
 sinks are exactly-once. Neither job keeps unbounded in-memory streaming state:
 
-- the event log deduplicates against the keys already in its sink, reading
-  only the event-month partitions a batch touches, so copies are caught however
-  late they arrive (no watermark can drop them);
+- the event log deduplicates against the keys of all events in its sink, so
+  copies are caught however late they arrive and whatever time they carry (no
+  watermark can drop them). The keys lie in sorted tables with Bloom filters,
+  so a batch of few events skips nearly all of what it reads;
 - the state table appends, per batch, the winning write of each key it touched
   with its order key (event time, event id, position); the current state is
   the greatest write per key, so a late but newer write still wins. Runs of
   `MERGED_BATCHES` batches are merged, and runs of merged tables again, so a
-  read opens few tables however many batches there were.
+  read opens few tables however many batches there were. Key tables are merged
+  in the same way.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +34,8 @@ from chainring.sources.tables import table_path
 
 #: State tables that are merged into one of the next size.
 MERGED_BATCHES = 16
+#: Batches of at most so many events look their keys up one by one, with the help of the Bloom filters.
+SINGLE_LOOKUPS = 5000
 #: New files that one micro-batch takes at most, so that a long log is read in steps.
 FILES_PER_BATCH = 1000
 
@@ -51,21 +56,45 @@ def log_stream(spark: SparkSession, path: str, max_files: int = FILES_PER_BATCH)
     return reader.parquet(path)
 
 
+def key_store(sink: str) -> str:
+    """The folder of an event sink that holds the keys of its events."""
+    return os.path.join(sink, "_keys")
+
+
+def _write_keys(keys: DataFrame, path: str) -> None:
+    keys.select("key", "session_id", "event_id").repartitionByRange("key").sortWithinPartitions("key") \
+        .write.mode("overwrite").option("parquet.bloom.filter.enabled#key", "true").parquet(path)
+
+
+def _unseen(events: DataFrame, tables: list[str]) -> DataFrame:
+    """The events whose keys are in none of the key tables."""
+    if not tables:
+        return events
+    spark = events.sparkSession
+    written = spark.read.parquet(*tables)
+    few = events.select("key").limit(SINGLE_LOOKUPS + 1).collect()
+    if len(few) <= SINGLE_LOOKUPS:
+        # A micro-batch has a session of its own, so this setting stays with the stream.
+        spark.conf.set("spark.sql.parquet.pushdown.inFilterThreshold", SINGLE_LOOKUPS)
+        written = written.filter(F.col("key").isin([r.key for r in few]))
+    return events.join(written, ["key", "session_id", "event_id"], "left_anti")
+
+
 def _append_events(sink: str):
+    keys = key_store(sink)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         e = parse_events(batch).filter(~F.coalesce(F.col("partial"), F.lit(False)))
-        e = e.select(*STREAM_COLUMNS).dropDuplicates(["session_id", "event_id"]).withColumn(
-            "event_month", F.date_format("event_time", "yyyy-MM"))
-        earlier = [b for b in complete_versions(spark, sink, "batch") if b < batch_id]
-        if earlier:
-            months = [r[0] for r in e.select("event_month").distinct().collect()]
-            seen = spark.read.option("basePath", sink).parquet(
-                *[os.path.join(sink, f"batch={b}") for b in earlier])
-            seen = seen.filter(F.col("event_month").isin(months)).select("session_id", "event_id")
-            e = e.join(seen, ["session_id", "event_id"], "left_anti")
-        (e.write.mode("overwrite").partitionBy("event_month")
-         .parquet(os.path.join(sink, f"batch={batch_id}")))
+        e = e.select(*STREAM_COLUMNS).dropDuplicates(["session_id", "event_id"]) \
+            .withColumn("key", F.xxhash64("session_id", "event_id"))
+        path = os.path.join(sink, f"batch={batch_id}")
+        _unseen(e, state_tables(spark, keys, end=batch_id)) \
+            .withColumn("event_month", F.date_format("event_time", "yyyy-MM")) \
+            .write.mode("overwrite").partitionBy("event_month").parquet(path)
+        added = spark.read.schema("key long, session_id string, event_id string").parquet(path)
+        _write_keys(added, os.path.join(keys, f"batch={batch_id}"))
+        _merge(spark, keys, batch_id, _write_keys)
     return write
 
 
@@ -107,7 +136,7 @@ def _newest(writes: DataFrame) -> DataFrame:
 
 def state_tables(spark: SparkSession, store: str, start: int = 0, end: int | None = None,
                  largest: int | None = None) -> list[str]:
-    """The fewest finished tables that hold the state writes of batches start..end-1.
+    """The fewest finished tables that hold the rows of batches start..end-1.
 
     `batch=<n>` holds one batch, `merged-<size>=<n>` those from n to n+size-1.
     """
@@ -126,8 +155,8 @@ def state_tables(spark: SparkSession, store: str, start: int = 0, end: int | Non
     return tables
 
 
-def _merge_state(spark: SparkSession, store: str, batch_id: int) -> None:
-    """Merge the runs that end with this batch.
+def _merge(spark: SparkSession, store: str, batch_id: int, write: Callable[[DataFrame, str], None]) -> None:
+    """Merge the runs of tables that end with this batch; `write` stores the rows of a run as one table.
 
     The merged tables stay, so a reader or a replayed batch still finds them; a
     merge that was cut short has no success marker and is ignored until redone.
@@ -137,16 +166,18 @@ def _merge_state(spark: SparkSession, store: str, batch_id: int) -> None:
         first = end - size
         if first not in complete_versions(spark, store, f"merged-{size}"):
             parts = state_tables(spark, store, first, end, largest=size // MERGED_BATCHES)
-            _newest(spark.read.parquet(*parts)).write.mode("overwrite").parquet(
-                os.path.join(store, f"merged-{size}={first}"))
+            write(spark.read.parquet(*parts), os.path.join(store, f"merged-{size}={first}"))
         size *= MERGED_BATCHES
 
 
+def _write_newest(writes: DataFrame, path: str) -> None:
+    _newest(writes).write.mode("overwrite").parquet(path)
+
+
 def _upsert_state(store: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        _newest(_winning_writes(events_with_parts(batch))).write.mode("overwrite").parquet(
-            os.path.join(store, f"batch={batch_id}"))
-        _merge_state(batch.sparkSession, store, batch_id)
+        _write_newest(_winning_writes(events_with_parts(batch)), os.path.join(store, f"batch={batch_id}"))
+        _merge(batch.sparkSession, store, batch_id, _write_newest)
     return write
 
 

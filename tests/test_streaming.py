@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from chainring.operators import sessions as S
 from chainring.streaming import session_log
 from tests.helpers import assert_same_rows
 from chainring.streaming.session_log import (
-    STREAM_COLUMNS, log_stream, read_event_sink, read_state, stream_event_log,
+    STREAM_COLUMNS, key_store, log_stream, read_event_sink, read_state, stream_event_log,
     state_tables, stream_session_state,
 )
 
@@ -53,6 +54,26 @@ def test_event_stream_equals_batch_after_restart(spark, sf0001, tmp_path):
     assert_same_rows(got.collect(), want.collect())
 
 
+@pytest.mark.parametrize("lookups", [0, 5000])
+def test_an_event_that_returns_in_another_month_is_written_once(spark, sf0001, tmp_path, monkeypatch, lookups):
+    monkeypatch.setattr(session_log, "MERGED_BATCHES", 2)
+    monkeypatch.setattr(session_log, "SINGLE_LOOKUPS", lookups)
+    log = spark.read.parquet(os.path.join(sf0001, "session_log.parquet")).filter("event_id is not null")
+    src, sink, ckpt = str(tmp_path / "src"), str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    os.makedirs(src)
+    for n, part in enumerate(log.randomSplit([1.0] * 6, seed=7)):
+        _drop(part, os.path.join(src, f"f{n}"))
+    stream_event_log(log_stream(spark, src, max_files=1), sink, ckpt).awaitTermination()
+    before = read_event_sink(spark, sink).count()
+    assert before == read_event_sink(spark, sink).select("session_id", "event_id").distinct().count() > 0
+    # Made up for the test: the same events, three months later.
+    _drop(log.withColumn("ts_epoch", F.col("ts_epoch") + 90 * 86400), os.path.join(src, "g"))
+    stream_event_log(log_stream(spark, src), sink, ckpt).awaitTermination()
+    assert read_event_sink(spark, sink).count() == before
+    # Seven batches are found in three tables of keys.
+    assert [os.path.basename(t) for t in state_tables(spark, key_store(sink))] == ["merged-4=0", "merged-2=4", "batch=6"]
+
+
 def test_state_stream_equals_batch_fold(spark, sf0001, tmp_path):
     parts, log = _split_log(spark, sf0001, tmp_path)
     src, store, ckpt = str(tmp_path / "src"), str(tmp_path / "state"), str(tmp_path / "ckpt")
