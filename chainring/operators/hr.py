@@ -13,6 +13,7 @@ from chainring.functions.columns import (
     argmax, argmin, days_between, full_name, ntz, pct, ratio, share_pct, shift_months,
     tenure_bucket,
 )
+from chainring.functions.medians import exact_median
 from chainring.plans.views import views
 
 # Job-title words that mark a management role (matched ignoring case).
@@ -161,7 +162,8 @@ def tenure_distribution_summary(spark: SparkSession, root: str,
     by_dept = e.groupBy("department_name").agg(F.avg("years").alias("mean_years"))
     hi = by_dept.agg(argmax("department_name", "mean_years")).scalar()
     lo = by_dept.agg(argmin("department_name", "mean_years")).scalar()
-    return e.agg(F.avg("years").alias("mean_years"), F.median("years").alias("median_years"),
+    return e.agg(F.avg("years").alias("mean_years"),
+                 F.lit(exact_median(e, "years")).cast("double").alias("median_years"),
                  F.min("years").alias("min_years"), F.max("years").alias("max_years"),
                  pct(F.count_if(_trunc(F.col("years")) < 1), F.count(F.lit(1)))
                  .alias("under_one_year_pct")).select(

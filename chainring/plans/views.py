@@ -186,12 +186,17 @@ class Views:
                 h = h.filter(F.col("order_date") >= month_start(from_month))
             if to_month:
                 h = h.filter(F.col("order_date") < next_month_start(to_month))
+            # Lines are still dealt by order after the join, so their sums per order need
+            # no shuffle, and orders are then counted as rows.
             agg = (d.join(h, "sales_order_id", "inner")
+                   .groupBy("sales_order_id", "order_date", "product_id")
+                   .agg(F.sum("order_qty").alias("quantity"), F.sum("line_total").alias("revenue"),
+                        F.sum(F.col("unit_price").cast("double")).alias("prices"), F.count("unit_price").alias("priced"))
                    .groupBy(month_key("order_date").alias("order_month"), "product_id")
-                   .agg(F.count_distinct("sales_order_id").alias("order_count"),
-                        F.sum("order_qty").cast("bigint").alias("total_quantity"),
-                        F.sum("line_total").alias("total_revenue"),
-                        F.avg(F.col("unit_price").cast("double")).alias("avg_unit_price")))
+                   .agg(F.count(F.lit(1)).alias("order_count"),
+                        F.sum("quantity").cast("bigint").alias("total_quantity"),
+                        F.sum("revenue").cast("decimal(29,4)").alias("total_revenue"),
+                        (F.sum("prices") / F.sum("priced")).alias("avg_unit_price")))
             prod = self.product_names().drop("product_number")
             return (agg.join(prod, "product_id", "inner")
                     .select("order_month", "product_id", "product_name", "product_subcategory",

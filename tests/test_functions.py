@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from chainring.functions import medians
 from chainring.functions.columns import (
     days_between, full_name, growth_pct, rolling_mean, shift_months, tenure_bucket,
 )
@@ -48,3 +50,14 @@ def test_tenure_bands_truncate_years(spark):
 def test_full_name_is_null_when_a_part_is_null(spark):
     df = spark.createDataFrame([(" Ana", "Ruiz "), (None, "X"), ("Y", None)], "first_name string, last_name string")
     assert [r[0] for r in df.select(full_name()).collect()] == [" Ana Ruiz ", None, None]
+
+
+@pytest.mark.parametrize("values", [
+    "rand(3)", "exp(40 * randn(3))", "id % 2", "cast(id < 2500 as int)", "if(id < 2500, 1, 2 + rand(3))", "7", "id",
+    "if(id % 3 = 0, null, -id)", "if(id < 2499, rand(3), if(id < 2502, 5, 6 + rand(4)))"])
+def test_exact_median_in_passes(spark, monkeypatch, values):
+    monkeypatch.setattr(medians, "FEW", 3)
+    for rows in (5000, 4999):
+        frame = spark.range(rows).selectExpr(f"{values} as v").cache()
+        assert medians.exact_median(frame, "v") == frame.agg(F.median("v")).first()[0]
+    assert medians.exact_median(frame.filter("false"), "v") is None
