@@ -106,6 +106,27 @@ def test_apply_changes_law(spark):
     assert got[3] == "new" and got[1] == "v1" and 7 not in got and got[11] == "again"
 
 
+def test_a_merge_keeps_files_without_changed_keys(spark, tmp_path):
+    table, store = str(tmp_path / "a table"), str(tmp_path / "the store")
+    base = spark.range(100).selectExpr("id", "concat('v', id) as v")
+    base.repartitionByRange(10, "id").write.parquet(table)
+    changes_made = spark.createDataFrame([(1, "update", 3, "new"), (2, "delete", 5, None), (3, "insert", 500, "more"),
+                                          (4, "delete", 999, None)], "change_seq long, op string, id long, v string")
+    changes.start_versions(spark, store, table)
+    counts = changes.merge_changes(spark, store, changes_made, "id").collect()
+    assert [tuple(r) for r in counts] == [(1, 1, 1)]
+    before, after = (changes.version_files(spark, store, n) for n in (0, 1))
+    assert len(before) == 10 and len(set(before) & set(after)) == 9
+    expected = changes.apply_changes(base, changes_made, "id")[0].collect()
+    assert sorted(changes.read_version(spark, store).collect()) == sorted(expected)
+    assert changes.read_version(spark, store, 0).count() == 100
+    # Changes that no file holds, and none at all, rewrite nothing.
+    changes.merge_changes(spark, store, changes_made.filter("id = 999"), "id")
+    changes.merge_changes(spark, store, changes_made.filter("false"), "id")
+    assert set(changes.version_files(spark, store)) >= set(after)
+    assert sorted(changes.read_version(spark, store).collect()) == sorted(expected)
+
+
 def test_profiles(spark, sf0001):
     p = {r.table_name: r for r in profile.table_profile(spark, sf0001).collect()}
     assert set(p) == set(SOURCE_TABLES)
