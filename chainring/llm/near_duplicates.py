@@ -27,7 +27,8 @@ from chainring.llm.words import hash_runs, mix, slices, sorted_groups, split_wor
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 CHUNKS, SYMBOLS = 12, 5
-BLOCK = 512
+#: Sets, and their shingles, that one block of a large group holds.
+BLOCK, BLOCK_SHINGLES = 512, 2 << 20
 
 _FACTORS = mix(np.arange(1, CHUNKS * SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
 _PLACES = mix(np.arange(1001, 1001 + CHUNKS * SYMBOLS, dtype=np.uint64))
@@ -134,13 +135,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("most")).where("a <> most")
     candidates = keys.join(shared.select("key", "a"), "key").where("node <> a") \
         .select("a", F.col("node").alias("b")).distinct()
-    groups = stored(connected_components(candidates), "candidates")
-
-    sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     # One text stands for each set, if possible one with a doc_id; structs with equal nulls are equal.
     row = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
-    members = prints.groupBy("node").agg(F.min(row).alias("row")) \
-        .join(groups, "node").join(sizes, "component") \
+    groups = stored(prints.groupBy("node").agg(F.min(row).alias("row"), F.max("n_shingles").alias("n_shingles"))
+                    .join(connected_components(candidates), "node"), "candidates")
+
+    sizes = groups.groupBy("component").agg(F.ceil(F.greatest(
+        F.count(F.lit(1)) / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    members = groups.join(sizes, "component") \
         .select("row", "node", "component", "blocks",
                 F.expr("cast(pmod(xxhash64(node), blocks) as int)").alias("block"))
     unnamed = texts.where("doc_id is null").dropDuplicates(["text_hash"])

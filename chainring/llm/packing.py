@@ -30,7 +30,8 @@ END_OF_DOCUMENT = 0
 PAIR_COST = 1 / 1024
 #: Rest pieces that are packed together.
 WINDOW_PIECES = 1024
-_CACHED_WORDS = 500_000
+#: Remembered words, and their longest length. Without spaces, a "word" may be a whole text.
+_CACHED_WORDS, _LONGEST_WORD = 500_000, 40
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _SPACE_BEFORE_SPACE = re.compile(r" (?=\s|\Z)")
 _WORD_START = re.compile(r" (?=\S)")
@@ -58,9 +59,11 @@ class Encoder(dict):
                                           special_tokens=self.special)
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        ids = self[word] = array("I", self.encoding.encode_ordinary(" " + word)).tobytes()
+        ids = array("I", self.encoding.encode_ordinary(" " + word)).tobytes()
+        if len(word) <= _LONGEST_WORD:
+            if len(self) >= _CACHED_WORDS:
+                self.clear()
+            self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:

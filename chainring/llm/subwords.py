@@ -25,6 +25,8 @@ from chainring.llm.words import slices
 
 MARK = "▁"
 _CACHED_WORDS, _CACHED_PAIRS = 1_200_000, 500_000
+#: Longer words are forgotten after each batch. Without spaces, a "word" may be a whole text.
+_LONGEST_WORD = 40
 _SPACED_WORD = re.compile(r" +[^ ]*|[^ ]+")
 
 
@@ -121,7 +123,11 @@ class Pieces:
         self.learn(fresh)
         for marked, word in fresh.items():
             self.words[word] = self.words.pop(marked)
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        encoded = [b"".join(map(self.words.__getitem__, words)) for words in split]
+        for word in fresh.values():
+            if len(word) > _LONGEST_WORD:
+                del self.words[word]
+        return encoded
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.raw.__getitem__, ids)).decode(errors="replace")[1:]
@@ -174,7 +180,7 @@ def encode_texts(docs: DataFrame, model: str, read_back: bool = False) -> DataFr
     """`docs` with `ids`, the piece ids of `text` under the SentencePiece BPE model at path `model`.
 
     Equals the ids of the sentencepiece library. Null texts have null ids,
-    empty ones none. With `read_back`, `decoded` holds the texts that the ids
+    empty ones none; the mark "▁" reads back as the space that it stands for. With `read_back`, `decoded` holds the texts that the ids
     stand for, made in the same pass. Columns of these names are replaced.
     """
     return _with_columns(docs, model, "text", ids=_IDS, **({"decoded": _TEXTS} if read_back else {}))

@@ -21,7 +21,7 @@ INDEX_BITS = 20
 #: Texts to learn from: about this many at most, drawn by a hash of doc_id.
 SAMPLE = 24_000
 #: Texts that learn together; the weights of several such parts are averaged.
-PART = 8_000
+PART, PART_BYTES = 8_000, 64 << 20
 PASSES = 4
 RATE, SMOOTHING, L1, L2 = 1.0, 1.0, 3.0, 0.1
 TOXIC_SCORE = 0.7
@@ -76,14 +76,18 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     """Weights from the texts of `docs` that `labels` (doc_id, toxic 0 or 1) marks.
 
     About `sample` labels at most are used, so they can be sent to every task;
-    a document with both labels counts as toxic. No label gives zero weights.
+    a document with both labels counts as toxic. Repeated rows are learned from
+    as often as they come. No label gives zero weights.
     """
     labels = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id") \
         .agg(F.max("toxic").cast("int").alias("toxic"))
     known = labels.count()
-    share, parts = min(1.0, sample / max(1, known)), max(1, round(min(sample, known) / PART))
+    share = min(1.0, sample / max(1, known))
     drawn = labels.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id") \
+    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(1, round(min(sample, known) / PART), -(-size // PART_BYTES))
+    rows = texts \
         .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int")) \
         .mapInArrow(_featured, "part int, doc_id long, toxic int, features binary")
     weights = rows.repartition(parts, "part").sortWithinPartitions("part", "doc_id", "features") \
@@ -97,7 +101,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
 def score_toxicity(docs: DataFrame, model: np.ndarray) -> DataFrame:
     """`docs` with score (0 to 1) and predicted (1 from 0.7 on); both names are replaced.
 
-    Null and empty texts are scored by the bias alone.
+    Null and empty texts are scored by the bias alone. Repeated rows stay
+    repeated; an empty table gives no rows.
     """
     docs = docs.drop("score", "predicted")
     shared = docs.sparkSession.sparkContext.broadcast(model)

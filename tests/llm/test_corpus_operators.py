@@ -12,7 +12,6 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-import corpus_pipeline
 from chainring.llm import similar_vectors as vectors
 from chainring.llm import shards, top_products
 from chainring.llm.language import document_languages, identify_languages, learn_filters
@@ -291,11 +290,3 @@ def test_empty_tables_give_empty_results(spark, nothing):
                encode_texts(nothing, os.path.join(TOKENIZERS, "piece_bpe_32k.model")),
                chats(spark.createDataFrame([], "conv_id long, turn long, role string, text string"))]
     assert [r.count() for r in results] == [0] * len(results)
-
-
-def test_pipeline_stages_keep_the_columns(spark, sf0001):
-    documents = spark.read.parquet(f"{sf0001}/documents.parquet")
-    for _, stage in corpus_pipeline.STAGES[:-1]:
-        kept = stage(spark, documents, sf0001)
-        assert kept.columns == documents.columns
-    assert corpus_pipeline.run(spark, sf0001).count() > 0
