@@ -8,6 +8,8 @@ last return the columns of `documents`.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,35 +23,60 @@ from chainring.llm.tables import stored
 
 #: Below this share of known trigrams a text is in none of the learned languages.
 MIN_LANGUAGE_SCORE = 0.25
+#: The columns that stages work with.
+USED = ("doc_id", "text", "lang")
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
-def _with_size(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """The given columns, with n_chars following the changed text."""
-    return docs.select(*(F.length("text").cast("long").alias(c) if c == "n_chars" else c for c in columns))
 
+def on_any_columns(stage: Stage) -> Stage:
+    """`stage`, with all columns that it doesn't use kept, whatever their names."""
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+        names = [c if c in USED else f"input_{i}" for i, c in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), root).select(*names).toDF(*docs.columns)
 
+    return run
+
+
+def resized(stage: Stage) -> Stage:
+    """`stage`, with n_chars following the text that it changes."""
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+        done = stage(spark, docs, root)
+        return done.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else done
+
+    return run
+
+
+@on_any_columns
 def in_known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents with text in one of the languages that the labelled documents show."""
     return identify_languages(docs, *learn_filters(docs.select("doc_id", "text", "lang"))) \
-        .where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(docs.columns)
+        .where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
 
 
+@on_any_columns
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document, the one with the smallest id, of each group of near duplicates."""
     keys = ["doc_id", "text_hash"]
     kept = near_duplicates(docs).where("kept").select(F.struct(*keys).alias("row")).distinct()
     return docs.withColumn("row", F.struct("doc_id", F.xxhash64("text").alias("text_hash"))) \
-        .join(kept, "row").dropDuplicates(["row"]).select(docs.columns)
+        .join(kept, "row").dropDuplicates(["row"])
 
 
+@resized
+@on_any_columns
 def without_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, without the long passages that stand in more than one place."""
-    return _with_size(without_repeated_passages(docs), docs.columns)
+    return without_repeated_passages(docs)
 
 
+@resized
+@on_any_columns
 def without_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
-    return _with_size(find_personal_data(docs, redact=True), docs.columns)
+    return find_personal_data(docs, redact=True)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
