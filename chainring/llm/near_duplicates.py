@@ -137,9 +137,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .select("a", F.col("node").alias("b")).distinct()
     # One text stands for each set, if possible one with a doc_id; structs with equal nulls are equal.
     row = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
-    groups = stored(prints.groupBy("node").agg(F.min(row).alias("row"), F.max("n_shingles").alias("n_shingles"))
-                    .join(connected_components(candidates), "node"), "candidates")
-
+    groups = prints.groupBy("node").agg(F.min(row).alias("row"), F.max("n_shingles").alias("n_shingles")) \
+        .join(stored(connected_components(candidates), "candidates"), "node")
     sizes = groups.groupBy("component").agg(F.ceil(F.greatest(
         F.count(F.lit(1)) / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     members = groups.join(sizes, "component") \

@@ -82,8 +82,11 @@ def split_words(texts: pa.Array, fold_case: bool = False, separators: np.ndarray
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-           limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most `limit` bytes of text (or list elements), or one row."""
+           limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most `limit` bytes of text (or list elements), or one row.
+
+    Python workers outlive their tasks, so memory that is free at the end goes back to the system.
+    """
     for batch in batches:
         values = batch.column(column)
         length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
@@ -94,6 +97,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             b = max(a + 1, int(np.searchsorted(total, before + limit, "right")))
             yield batch.slice(a, b - a)
             a = b
+    pa.default_memory_pool().release_unused()
 
 
 def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
@@ -117,3 +121,5 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterato
             last = key
     if held:
         yield pa.Table.from_batches(held)
+        held = []
+    pa.default_memory_pool().release_unused()
