@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainring.llm.tables import stored
+from chainring.llm.tables import LARGE_ROWS, small_batches, stored
 from chainring.llm.words import Words, hash_runs, slices, sorted_groups, split_words
 
 WINDOW = 35
@@ -147,10 +147,12 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     kept of a cut text has its own white space, with a line feed where a
     passage was. Null texts stay null and have no words. Windows are compared
     by 64-bit hashes; among n different windows, n * n / 2**65 pairs are
-    expected to agree by chance.
+    expected to agree by chance. Sets the session's size of Arrow batches if
+    nobody has (see `small_batches`).
     """
     docs = docs.drop("n_words", "n_removed")
-    blocks = stored(docs.mapInArrow(_pack, "block long, n_words long, rows binary"), "blocks")
+    small_batches(docs.sparkSession)
+    blocks = stored(docs.mapInArrow(_pack, "block long, n_words long, rows binary"), "blocks", **LARGE_ROWS)
     total = blocks.agg(F.sum("n_words")).first()[0] or 0
     bits = max(0, int(total * len(COVER) / PERIOD / RANGE_HASHES)).bit_length()
 
