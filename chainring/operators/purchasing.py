@@ -265,3 +265,16 @@ def open_purchase_orders(spark: SparkSession, root: str) -> DataFrame:
     out = h.rollup("status_name").agg(F.count(F.lit(1)).alias("po_count"),
                                       F.sum("total_due").alias("total_value"))
     return out.select("status_name", "po_count", "total_value")
+
+
+def vendor_price_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Mean price of each product at each vendor, and what the cheapest vendor would have saved."""
+    t = views(spark, root).t
+    names = t.product_master.select("product_id", F.col("name").alias("product_name"))
+    bought = t.purchase_order_line.groupBy("product_id", "vendor_id", "vendor_name").agg(
+        F.sum("order_qty").alias("units"), F.sum("line_total").cast("decimal(29,4)").alias("spend")) \
+        .withColumn("mean_price", ratio("spend", "units")) \
+        .withColumn("lowest_price", F.min("mean_price").over(Window.partitionBy("product_id")))
+    return bought.join(names, "product_id", "left").select(
+        "product_id", "vendor_id", "product_name", "vendor_name", "units", "spend", "mean_price", "lowest_price",
+        (F.col("units") * (F.col("mean_price") - F.col("lowest_price"))).alias("potential_saving"))

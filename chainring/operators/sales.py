@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainring.functions.columns import (
-    argmax, argmin, growth_pct, month_start, next_month_start, ntz, pct, ratio,
+    argmax, argmin, growth_pct, month_key, month_start, next_month_start, ntz, pct, ratio,
     rolling_mean, share_pct, shift_months,
 )
 from chainring.plans.views import views
@@ -361,3 +361,24 @@ def revenue_forecast(spark: SparkSession, root: str, from_month: str = "2025-07"
     return rows.select("territory_id", "_year", "_active", F.inline("_months")).select(
         "territory_id", "forecast_month", F.greatest(level * (1 + season) / 2, F.lit(0.0)).alias("forecast_revenue"),
         "actual_revenue", "year_ago_revenue")
+
+
+def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Customers by the month of their first order: who came back in later months, and revenue so far.
+
+    Orders are summed per customer and month before anything else, so a
+    customer with very many orders has a row per month like any other.
+    """
+    monthly = views(spark, root).t.sales_order_header.groupBy(
+        "customer_id", F.trunc("order_date", "month").alias("month")).agg(F.sum("total_due").alias("revenue"))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    rows = monthly.withColumn("cohort", first).groupBy("cohort", "month").agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("revenue").cast("decimal(29,4)").alias("revenue"))
+    cohort = Window.partitionBy("cohort")
+    rows = rows.withColumn("cohort_size", F.max(F.when(
+        F.col("month") == F.col("cohort"), F.col("active_customers"))).over(cohort))
+    return rows.select(
+        month_key("cohort").alias("cohort_month"),
+        F.months_between("month", "cohort").cast("int").alias("months_since"), "cohort_size", "active_customers",
+        pct("active_customers", "cohort_size").alias("retention_pct"), "revenue",
+        ratio(F.sum("revenue").over(cohort.orderBy("month")), "cohort_size").alias("lifetime_value"))

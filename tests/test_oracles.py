@@ -11,13 +11,13 @@ from chainring.plans.oracles import ORACLE_SQL
 from chainring.sources.tables import SOURCE_TABLES
 from tests.helpers import assert_same_rows
 
-from chainring.operators import charts, entities, hr, production, purchasing, sales, sessions
+from chainring.operators import charts, entities, hr, inventory, production, purchasing, sales, sessions
 from chainring.plans import registry
 from chainring.sources import export
 
 QUERIES = {
     name: getattr(mod, name)
-    for mod in (registry, sales, production, purchasing, hr, charts, entities, sessions, export)
+    for mod in (registry, sales, inventory, production, purchasing, hr, charts, entities, sessions, export)
     for name in ORACLE_SQL if hasattr(mod, name)
 }
 
