@@ -94,7 +94,7 @@ def _append_events(sink: str):
             .write.mode("overwrite").partitionBy("event_month").parquet(path)
         added = spark.read.schema("key long, session_id string, event_id string").parquet(path)
         _write_keys(added, os.path.join(keys, f"batch={batch_id}"))
-        _merge(spark, keys, batch_id, _write_keys)
+        merge_tables(spark, keys, batch_id, _write_keys)
     return write
 
 
@@ -155,7 +155,7 @@ def state_tables(spark: SparkSession, store: str, start: int = 0, end: int | Non
     return tables
 
 
-def _merge(spark: SparkSession, store: str, batch_id: int, write: Callable[[DataFrame, str], None]) -> None:
+def merge_tables(spark: SparkSession, store: str, batch_id: int, write: Callable[[DataFrame, str], None]) -> None:
     """Merge the runs of tables that end with this batch; `write` stores the rows of a run as one table.
 
     The merged tables stay, so a reader or a replayed batch still finds them; a
@@ -177,7 +177,7 @@ def _write_newest(writes: DataFrame, path: str) -> None:
 def _upsert_state(store: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         _write_newest(_winning_writes(events_with_parts(batch)), os.path.join(store, f"batch={batch_id}"))
-        _merge(batch.sparkSession, store, batch_id, _write_newest)
+        merge_tables(batch.sparkSession, store, batch_id, _write_newest)
     return write
 
 

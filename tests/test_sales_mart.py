@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
 
 from chainring.operators import sales
-from chainring.operators.sales_mart import MART_SCHEMA, read_sales_mart, refresh_sales_mart
+from chainring.operators.sales_mart import read_sales_mart, refresh_sales_mart
+from chainring.streaming import session_log
 from tests.helpers import assert_same_rows, make_root
 from tests.test_analyses import header, order_line, product
 
@@ -30,15 +32,16 @@ def _computed(orders):
 def test_refreshes_may_be_repeated_split_and_cut_short(spark, orders, tmp_path):
     store, cut = str(tmp_path / "mart"), "2025-10-01"
     earlier = orders.filter(f"order_date < '{cut}'").withColumn("total_due", F.col("subtotal"))
-    refresh_sales_mart(spark, store, earlier, earlier)
+    refresh_sales_mart(spark, store, earlier)
     late = orders.filter(f"order_date >= '{cut}'")
     first, second = late.filter("sales_order_id % 2 = 0"), late.filter("sales_order_id % 2 = 1")
-    refresh_sales_mart(spark, store, orders, second)
+    refresh_sales_mart(spark, store, second)
     # A version without its success marker: the run that wrote it was stopped.
-    spark.createDataFrame([("2025-10", 1, 999, D(1))], MART_SCHEMA).write.parquet(f"{store}/version=3")
-    os.remove(f"{store}/version=3/_SUCCESS")
-    refresh_sales_mart(spark, store, orders, first)
-    again = refresh_sales_mart(spark, store, orders, late).collect()
+    for part in ("orders", "sums"):
+        shutil.copytree(f"{store}/{part}/batch=1", f"{store}/{part}/batch=2")
+    os.remove(f"{store}/sums/batch=2/_SUCCESS")
+    refresh_sales_mart(spark, store, first)
+    again = refresh_sales_mart(spark, store, late).collect()
     assert all(r.order_count_before == r.order_count_after for r in again)
     assert_same_rows(read_sales_mart(spark, store).collect(), _computed(
         earlier.unionByName(late)))
@@ -51,11 +54,27 @@ def test_refresh_reports_changed_months_only(spark, tmp_path):
         header(3, T(2024, 2, 4), 5), header(4, T(2024, 2, 5), 7, territory=None)]})
     now = spark.read.parquet(f"{root}/sales_order_header.parquet")
     old = now.filter("sales_order_id < 4").withColumn("total_due", F.lit(1).cast("decimal(19,4)"))
-    refresh_sales_mart(spark, store, old, old)
-    rows = refresh_sales_mart(spark, store, now, now.filter("sales_order_id in (2, 4)")).collect()
+    refresh_sales_mart(spark, store, old)
+    rows = refresh_sales_mart(spark, store, now.filter("sales_order_id in (2, 4)")).collect()
     assert [tuple(r) for r in rows] == [("2024-02", None, 1, 2, D(1), D(27))]
     mart = {(r.order_month, r.territory_id): r.revenue for r in read_sales_mart(spark, store).collect()}
-    assert mart == {("2024-01", 1): D(1), ("2024-02", None): D(27), ("2024-02", 1): D(5)}
+    assert mart == {("2024-01", 1): D(1), ("2024-02", None): D(27), ("2024-02", 1): D(1)}
+    # An order that moves to another territory leaves no empty sum behind.
+    moved = now.filter("sales_order_id = 3").withColumn("territory_id", F.lit(2).cast("long"))
+    rows = refresh_sales_mart(spark, store, moved).collect()
+    assert [tuple(r) for r in rows] == [("2024-02", 2, 0, 1, D(0), D(5))]
+    assert {(r.order_month, r.territory_id) for r in read_sales_mart(spark, store).collect()} == {
+        ("2024-01", 1), ("2024-02", None), ("2024-02", 2)}
+
+
+def test_many_refreshes_are_merged(spark, orders, tmp_path, monkeypatch):
+    monkeypatch.setattr(session_log, "MERGED_BATCHES", 2)
+    store = str(tmp_path / "mart")
+    for part in orders.randomSplit([1.0] * 4, seed=3):
+        refresh_sales_mart(spark, store, part)
+    refresh_sales_mart(spark, store, orders.filter("sales_order_id % 3 = 0"))
+    assert [os.path.basename(t) for t in session_log.state_tables(spark, f"{store}/orders")] == ["merged-4=0", "batch=4"]
+    assert_same_rows(read_sales_mart(spark, store).collect(), _computed(orders))
 
 
 def test_forecast_beats_last_year_and_ignores_later_orders(spark, sf001, orders, tmp_path):
