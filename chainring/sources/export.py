@@ -6,8 +6,12 @@ import csv
 import io
 import os
 import uuid
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -48,29 +52,37 @@ def result_normalization(spark: SparkSession, root: str) -> DataFrame:
     return normalize_result(Tables(spark, root).work_order)
 
 
-def _write_group(root: str, prefix: str, columns: list[str]):
-    """A pandas function writing one result group as one headed CSV file."""
-    import pyarrow.fs as pafs
+def _write_results(root: str, prefix: str, columns: list[str]):
+    """An Arrow function writing each result of a stream sorted by result as one headed CSV file.
 
-    def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        message = str(pdf["_message"].iloc[0])
-        rows = pdf[columns]
-        buf = io.StringIO()
-        w = csv.writer(buf, lineterminator="\n", quoting=csv.QUOTE_MINIMAL)
-        w.writerow(columns)
-        for rec in rows.itertuples(index=False, name=None):
-            w.writerow(["" if v is None or (isinstance(v, float) and v != v) else v for v in rec])
-        data = buf.getvalue().encode("utf-8")
+    Rows go to the file as they come. A file gets its name once it is complete.
+    """
+    def write_one(fs: pafs.FileSystem, base: str, message: str, rows: Iterator[tuple]) -> dict:
         filename = f"result_{message}_{uuid.uuid5(uuid.NAMESPACE_URL, prefix + message).hex[:8]}.csv"
-        rel = f"{prefix}/{message}/{filename}"
+        folder = f"{base}/{prefix}/{message}"
+        fs.create_dir(folder, recursive=True)
+        part, count = f"{folder}/.{filename}.{uuid.uuid4().hex}", 0
+        try:
+            with fs.open_output_stream(part) as out, io.TextIOWrapper(out, "utf-8", newline="") as text:
+                lines = csv.writer(text, lineterminator="\n", quoting=csv.QUOTE_MINIMAL)
+                lines.writerow(columns)
+                for count, row in enumerate(rows, 1):
+                    lines.writerow(["" if v is None else v for v in row[1:]])
+            size = fs.get_file_info(part).size
+            fs.move(part, f"{folder}/{filename}")
+        except BaseException:
+            if fs.get_file_info(part).type == pafs.FileType.File:
+                fs.delete_file(part)
+            raise
+        return {"message_id": message, "blob_path": f"{prefix}/{message}/{filename}", "filename": filename,
+                "format": "csv", "record_count": count, "file_size_bytes": size}
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = pafs.FileSystem.from_uri(root) if "://" in root else (
             pafs.LocalFileSystem(), os.path.abspath(root))
-        fs.create_dir(f"{base}/{prefix}/{message}", recursive=True)
-        with fs.open_output_stream(f"{base}/{rel}") as out:
-            out.write(data)
-        return pd.DataFrame({"message_id": [message], "blob_path": [rel], "filename": [filename],
-                             "format": ["csv"], "record_count": [len(rows)],
-                             "file_size_bytes": [len(data)]})
+        rows = (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns]))
+        for message, result in groupby(rows, key=itemgetter(0)):
+            yield pa.RecordBatch.from_pylist([write_one(fs, base, message, result)])
     return write
 
 
@@ -79,9 +91,10 @@ def export_results(results: DataFrame, message_col: str, root: str, user: str |
     """Export every result (rows sharing `message_col`) of more than `min_rows` rows.
 
     Each result becomes one headed UTF-8 CSV under `<user>/<session>/<message>/`
-    (or `<session>/<message>/` without a user), written by the task that holds
-    the result; the returned manifest has one row per file. Values are written
-    as Spark renders them as text; null is an empty field.
+    (or `<session>/<message>/` without a user). A task streams its results to
+    their files, so a result may be larger than its memory; an attempt that
+    fails leaves no file. The returned manifest has one row per file. Values
+    are written as Spark renders them as text; null is an empty field.
     """
     columns = [c for c in results.columns if c != message_col]
     text = results.select(F.col(message_col).cast("string").alias("_message"),
@@ -89,8 +102,8 @@ def export_results(results: DataFrame, message_col: str, root: str, user: str |
     sizes = text.groupBy("_message").agg(F.count(F.lit(1)).alias("_n"))
     big = text.join(sizes.filter(F.col("_n") > min_rows), "_message", "left_semi")
     prefix = f"{user}/{session}" if user else session
-    manifest = big.groupBy("_message").applyInPandas(_write_group(root, prefix, columns),
-                                                     MANIFEST_SCHEMA)
+    manifest = big.repartition("_message").sortWithinPartitions("_message") \
+        .mapInArrow(_write_results(root, prefix, columns), MANIFEST_SCHEMA)
     stamp = utc(as_of)
     return manifest.select("*", stamp.alias("generated_at"),
                            (stamp + F.expr(f"INTERVAL {RETENTION_DAYS} DAYS")).alias("expires_at"))
