@@ -6,6 +6,7 @@ import csv
 import datetime as dt
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,6 +85,22 @@ def test_export_manifest_and_read_back(spark, tmp_path):
     assert back.filter(F.col("note") == 'x,"y"').count() == 20
 
 
+def test_results_stream_to_their_files_and_failed_attempts_leave_none(tmp_path):
+    def batches(fail):
+        for n in range(4):  # the first result spans three batches
+            yield pa.RecordBatch.from_pydict({"_message": ["a" if n < 3 else "b"] * 5, "x": ["1"] * 5})
+            if fail and n == 1:
+                raise OSError("lost")
+
+    write = export._write_results(str(tmp_path), "s", ["x"])
+    with pytest.raises(OSError):
+        list(write(batches(True)))
+    assert not [f for _, _, files in os.walk(tmp_path) for f in files]
+    rows = [r for b in write(batches(False)) for r in b.to_pylist()]
+    assert [(r["message_id"], r["record_count"]) for r in rows] == [("a", 15), ("b", 5)]
+    assert sorted(f for _, _, files in os.walk(tmp_path) for f in files) == [r["filename"] for r in rows]
+
+
 def test_normalize_result(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 5, 6, 7, 8), float("nan"), None)],
                                "t timestamp_ntz, x double, s string")
