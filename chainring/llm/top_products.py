@@ -1,12 +1,14 @@
 """Exact best inner products from an impact-ordered index.
 
-Components are quantised to integers. Each shard of the index keeps, for each
-dimension and value, the posting segment of vectors that have it. A query
-visits segments by descending impact (its weight times the value) and adds
-them up for all their members at once. Nothing still unseen has more impact
-than the next segment, which bounds every member's score from above; members
-whose bound stays below the best scores so far are ruled out. Visiting ends
-when few members are possible, and these are scored exactly.
+Components are quantised to integers. Each block of the index keeps, for each
+dimension, the postings of its vectors by descending size of their component,
+in segments of equal size. A query visits the segments whose impact (its own
+weight times that size) is above a cut, and adds them up for all their members
+at once. Nothing left unseen has more impact than the cut, which bounds every
+member's score from above; members whose bound stays below the best scores so
+far are ruled out. The cut is lowered until few members are possible, and these
+are scored exactly. The next block starts from the best scores and the cut of
+the one before.
 """
 
 from __future__ import annotations
@@ -18,50 +20,77 @@ from pyspark.sql import functions as F
 from chainring.llm.shards import BEST, best_members
 
 SCALE = 64
-#: Members that may be left for exact scores: this share of a shard, or a few times the result.
+#: Members that may be left for exact scores: this share of a block, or a few times the result.
 POSSIBLE = 0.2
-#: Postings visited between two looks at the bounds, per member.
-STEP = 6
+#: Members of a block: their sums stay in a processor's cache.
+BLOCK = 4096
+#: Share of the first block's postings that a query visits before it looks at the bounds.
+FIRST_VISITED = 0.3
+
+
+class Block:
+    """Posting segments of some of a shard's vectors."""
+
+    def __init__(self, vectors: np.ndarray):
+        columns = np.ascontiguousarray(vectors.T)
+        self.count = len(vectors)
+        members = np.argsort(-np.abs(columns), axis=1, kind="stable")
+        values = np.take_along_axis(columns, members, axis=1)
+        sizes = np.abs(values)
+        # The smallest types that hold them, since every query reads them again.
+        self.members, self.values = members.astype(np.uint16), values.astype(np.min_scalar_type(-int(sizes.max()) - 1))
+        self.dimension, start = np.nonzero(np.diff(sizes, axis=1, prepend=np.inf))
+        self.size = sizes[self.dimension, start]
+        self.postings = np.diff(np.r_[self.dimension * self.count + start, columns.size])
+
+    def first_cut(self, query: np.ndarray) -> float:
+        """The impact above which about `FIRST_VISITED` of the postings lie."""
+        impact = np.abs(query)[self.dimension] * self.size
+        order = np.argsort(-impact)
+        return impact[order][np.searchsorted(np.cumsum(self.postings[order]), FIRST_VISITED * self.members.size)]
+
+    def bounds(self, query: np.ndarray, cut: float) -> np.ndarray:
+        """The highest score that each member can have by its postings with an impact above `cut`."""
+        seen = np.abs(query)[self.dimension] * self.size > cut
+        upto = np.bincount(self.dimension[seen], self.postings[seen], len(query)).astype(np.int64)
+        at = np.concatenate([members[:n] for members, n in zip(self.members, upto)])
+        above = np.concatenate([values[:n] for values, n in zip(self.values, upto)]) * np.repeat(query, upto) - cut
+        return np.bincount(at, above, self.count) + np.count_nonzero(query) * cut
 
 
 class Index:
-    """Posting segments of one shard."""
+    """The blocks of one shard."""
 
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
-        self.members = np.argsort(vectors, axis=0, kind="stable").T.copy()
-        self.values = np.take_along_axis(vectors.T, self.members, axis=1)
-        starts = np.diff(self.values, axis=1, prepend=np.inf) != 0
-        self.dimension, start = np.nonzero(starts)
-        self.value = self.values[starts]
-        self.size = np.diff(np.r_[self.dimension * len(vectors) + start, vectors.size])
+        self.blocks = [Block(vectors[first:first + BLOCK]) for first in range(0, len(vectors), BLOCK)]
 
     def best(self, query: np.ndarray, own: int | None) -> tuple[np.ndarray, np.ndarray]:
         """Rows and scores of the shard's best members, best first, but not row `own`."""
-        impact = query[self.dimension] * self.value
-        order = np.argsort(-impact, kind="stable")
-        order = order[query[self.dimension[order]] != 0]
-        total, count = np.cumsum(self.size[order]), len(self.vectors)
-        score, unseen = np.zeros(count), np.full(count, np.count_nonzero(query))
-        possible = np.arange(count) if own is None else np.delete(np.arange(count), own)
-        done, taken = 0, np.zeros(len(query), np.int64)
-        while done < len(order) and len(possible) > max(4 * BEST, POSSIBLE * count):
-            upto = max(done + 1, int(np.searchsorted(total, (total[done - 1] if done else 0) + STEP * count, "right")))
-            part = order[done:upto]
-            upon = taken + np.bincount(self.dimension[part], self.size[part], len(query)).astype(np.int64)
-            # Segments of a dimension are visited from its largest values down, or from its smallest up.
-            visited = [(j, slice(count - upon[j], count - taken[j]) if query[j] > 0 else slice(taken[j], upon[j]))
-                       for j in np.flatnonzero(upon > taken)]
-            at = np.concatenate([self.members[j, some] for j, some in visited])
-            score += np.bincount(at, np.concatenate([self.values[j, some] * query[j] for j, some in visited]), count)
-            unseen -= np.bincount(at, minlength=count)
-            done, taken = upto, upon
-            leaders = possible[np.argpartition(-score[possible], BEST)[:BEST]]
-            most = score[possible] + unseen[possible] * (impact[order[done]] if done < len(order) else 0)
-            possible = possible[most >= (self.vectors[leaders] @ query).min()]
-        exact = self.vectors[possible] @ query
-        first = np.lexsort((possible, -exact))[:BEST]
-        return possible[first], exact[first]
+        rows, scores, least = np.zeros(0, np.int64), np.zeros(0), -np.inf
+        cut = self.blocks[0].first_cut(query)
+        for number, block in enumerate(self.blocks):
+            few = max(4 * BEST, POSSIBLE * block.count)
+            while True:
+                most = block.bounds(query, cut)
+                possible = np.flatnonzero(most >= least)
+                possible = possible[possible + number * BLOCK != own]
+                if len(rows) < BEST < len(possible):
+                    leaders = possible[np.argpartition(-most[possible], BEST)[:BEST]] + number * BLOCK
+                    least = max(least, (self.vectors[leaders] @ query).min())
+                    possible = possible[most[possible] >= least]
+                if len(possible) <= few or not cut:
+                    break
+                cut = np.floor(0.8 * cut)
+            rows = np.r_[rows, possible + number * BLOCK]
+            scores = np.r_[scores, self.vectors[possible + number * BLOCK] @ query]
+            first = np.lexsort((rows, -scores))[:BEST]
+            rows, scores = rows[first], scores[first]
+            if len(rows) == BEST:
+                least = scores[-1]
+            if len(possible) < few / 2:
+                cut = np.ceil(1.1 * cut)
+        return rows, scores
 
 
 def top_products(vectors: DataFrame, queries: DataFrame) -> DataFrame:

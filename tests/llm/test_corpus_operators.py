@@ -233,6 +233,19 @@ def test_vectors_equal_brute_force(spark, monkeypatch):
         assert [(r.vec_id, r.score) for r in best if r.query_id == q] == [(ids[i], whole[i] @ whole[q]) for i in order]
 
 
+def test_best_products_visit_less_than_all_postings(monkeypatch):
+    rng = np.random.default_rng(3)
+    x = np.floor(64 * rng.normal(size=(20000, 64)) / 8)
+    count, visited = np.bincount, []
+    monkeypatch.setattr(np, "bincount", lambda at, *args, **kw: visited.append(len(at)) or count(at, *args, **kw))
+    index = top_products.Index(x)
+    for q in range(0, 20000, 2000):
+        rows, scores = index.best(x[q], q)
+        order = [i for i in np.lexsort((np.arange(20000), -(x @ x[q]))) if i != q][:20]
+        assert rows.tolist() == order and scores.tolist() == (x[order] @ x[q]).tolist()
+    assert sum(visited) < 10 * x.size
+
+
 def test_vectors_of_pivots_that_are_multiples_of_each_other(spark, monkeypatch):
     monkeypatch.setattr(vectors, "CELL", 10)
     rng = np.random.default_rng(8)
