@@ -15,9 +15,10 @@ that length band. The band is an equi-join on geometric length buckets plus a
 salt that spreads a type's values (customers dominate) over many tasks.
 
 Scoring is best-first, since the ratio needs Python. The characters that two
-strings share bound their score from above, and Spark counts these for every
-pair. Each probe's few most promising candidates are scored first; what they
+strings share bound their score from above, and Spark compares them as sets
+of bits for every pair. A few promising candidates of each probe are scored first; what they
 reach is the least that another candidate's bound must reach to be scored too.
+Pairs below it are dropped where they are joined, before any shuffle or sort.
 The best candidate is picked with a partial aggregation and the options with a
 row-number limit that Spark applies before the shuffle, so no probe's
 candidates are ever gathered in one place.
@@ -138,19 +139,28 @@ def _bucket(length: Column) -> Column:
 
 
 def with_characters(frame: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the characters of a text column as numbers; a character's repeats count as others."""
-    return frame.withColumn("_sorted", F.sort_array(F.split(text, ""))).withColumn(name, F.transform(
-        "_sorted", lambda c, i: F.ascii(c).cast("long") * (1 << 32) + i - F.array_position("_sorted", c))) \
-        .drop("_sorted")
+    """Add the length of a text column and the set of its characters, as bits of two longs.
+
+    A character has a bit for each of its first four repeats in its class (its
+    code modulo 32); the repeats after those are counted in a column of their own.
+    """
+    codes = frame.withColumn("_codes", F.sort_array(F.transform(F.split(text, ""), lambda c: F.ascii(c) % 32)))
+    bits = codes.withColumn("_bits", F.expr(
+        "filter(transform(_codes, (c, i) -> if(i + 1 - array_position(_codes, c) < 4, "
+        "cast(4 * c + i + 1 - array_position(_codes, c) AS int), -1)), b -> b >= 0)"))
+    return bits.select(*frame.columns, F.length(text).alias(f"{name}len"), *[
+        F.expr(f"aggregate(filter(_bits, b -> b DIV 64 = {k}), 0L, (m, b) -> m | shiftleft(1L, b % 64))")
+        .alias(f"{name}{k}") for k in (0, 1)], (F.size("_codes") - F.size("_bits")).alias(f"{name}more"))
 
 
-def with_bound(pairs: DataFrame) -> DataFrame:
-    """Add `bound`, the highest score that (probe, value) pairs can have by the characters they share."""
-    shared = F.size(F.array_intersect("p_characters", "v_characters"))
-    ratio = 2.0 * shared / (F.length("p") + F.length("value_lc"))
-    raised = _contained() & (ratio >= SUBSTRING_FLOOR)
-    return pairs.withColumn("bound", F.when(raised, F.greatest(ratio, F.lit(SUBSTRING_BOOST))).otherwise(ratio)) \
-        .drop("p_characters", "v_characters")
+def _bound() -> Column:
+    """The highest score that a (probe, value) pair can have by the characters it shares."""
+    shared = F.bit_count(F.col("p0").bitwiseAND(F.col("v0"))) + F.bit_count(
+        F.col("p1").bitwiseAND(F.col("v1"))) + F.least("pmore", "vmore")
+    ratio = 2.0 * shared / (F.col("plen") + F.col("vlen"))
+    # Only a text whose characters are all shared can be part of the other one.
+    return F.when((shared >= F.least("plen", "vlen")) & (ratio >= SUBSTRING_FLOOR),
+                  F.greatest(ratio, F.lit(SUBSTRING_BOOST))).otherwise(ratio)
 
 
 def _contained() -> Column:
@@ -162,28 +172,29 @@ def band_candidates(probes: DataFrame, dictionary: DataFrame,
     """Every (probe, value) pair of one type whose lengths are within the band.
 
     Lossless for scores >= 0.4. Joined on (type, length bucket, salt): probes
-    are replicated over the buckets their band spans and over the salts.
+    are replicated over the buckets their band spans and over the salts. If the
+    probes have a column `least`, pairs that can't score as high are left out.
     """
     lo = F.greatest(F.lit(1), F.ceil(F.length("p") / LENGTH_RATIO)).cast("int")
     hi = (F.length("p") * LENGTH_RATIO).cast("int")
-    probes, dictionary = with_characters(probes, "p", "p_characters"), with_characters(
-        dictionary, "value_lc", "v_characters")
-    pr = probes.select("entity_type", "p", "p_characters", F.length("p").alias("plen"),
-                       F.explode(F.sequence(_bucket(lo), _bucket(hi))).alias("bucket"))
-    pr = pr.select("*", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
-    d = dictionary.select("entity_type", "value", "value_lc", "v_characters",
-                          F.length("value_lc").alias("vlen"),
-                          _bucket(F.length("value_lc")).alias("bucket"),
-                          F.pmod(F.hash("value"), F.lit(salts)).alias("salt"))
+    pr = with_characters(probes, "p", "p").withColumn("bucket", F.explode(F.sequence(_bucket(lo), _bucket(hi))))
+    pr = pr.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    d = with_characters(dictionary.select("entity_type", "value", "value_lc"), "value_lc", "v") \
+        .withColumn("bucket", _bucket(F.col("vlen"))).withColumn("salt", F.pmod(F.hash("value"), F.lit(salts)))
     # The join multiplies rows (every probe meets its band), so its partition
     # count is pinned to the session's shuffle parallelism rather than sized
     # by the small inputs.
     n = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = ["entity_type", "bucket", "salt"]
-    j = pr.repartition(n, *keys).join(d.repartition(n, *keys), keys, "inner")
-    band = (F.col("vlen") <= F.col("plen") * LENGTH_RATIO) & (
-        F.col("plen") <= F.col("vlen") * LENGTH_RATIO)
-    return j.filter(band).select("entity_type", "p", "value", "value_lc", "p_characters", "v_characters")
+    return _possible(pr.repartition(n, *keys).join(d.repartition(n, *keys), keys, "inner"))
+
+
+def _possible(pairs: DataFrame) -> DataFrame:
+    """The pairs within the length band and, if their probes have a `least` score, able to reach it."""
+    band = (F.col("vlen") <= F.col("plen") * LENGTH_RATIO) & (F.col("plen") <= F.col("vlen") * LENGTH_RATIO)
+    if "least" in pairs.columns:
+        band &= _bound() >= F.col("least")
+    return pairs.filter(band).select("entity_type", "p", "value", "value_lc", _bound().alias("bound"))
 
 
 def score_candidates(pairs: DataFrame) -> DataFrame:
@@ -197,23 +208,27 @@ def score_candidates(pairs: DataFrame) -> DataFrame:
         "high", sub & (F.col("raw") >= SUBSTRING_FLOOR) | (F.col("raw") >= HIGH))
 
 
-def promising_candidates(probes: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """The (probe, value) pairs that can change the result of their probe.
+def promising_candidates(probes: DataFrame, dictionary: DataFrame, candidates=band_candidates) -> DataFrame:
+    """The (probe, value) pairs of `candidates` that can change the result of their probe.
 
     A probe with a match of `HIGH` or more needs only values that may score as
     high; any other needs those that may be among its `MAX_OPTIONS` options.
     """
-    pairs = with_bound(band_candidates(probes, dictionary)).filter(F.col("bound") >= MEDIUM)
-    order = Window.partitionBy("entity_type", "p").orderBy(F.desc("bound"), "value")
-    first = score_candidates(pairs.withColumn("rank", F.row_number().over(order))
-                             .filter(F.col("rank") <= FIRST_SCORED))
+    # The first ones: the best bound in each of a few parts of the dictionary. A
+    # bound and the value's number share one long, which Spark aggregates as it joins.
+    number = F.pmod(F.xxhash64("value"), F.lit(1 << 40))
+    pairs = candidates(probes.withColumn("least", F.lit(MEDIUM)), dictionary)
+    first = pairs.groupBy("entity_type", "p", (number % FIRST_SCORED).alias("part")).agg(
+        F.max((F.col("bound") * (1 << 20)).cast("long") * (1 << 40) + number).alias("best")) \
+        .select("entity_type", "p", (F.col("best") % (1 << 40)).alias("number"))
+    first = score_candidates(first.join(dictionary.withColumn("number", number), ["entity_type", "number"]))
     option = F.element_at(F.reverse(F.array_sort(F.collect_list("raw"))), MAX_OPTIONS)
     least = first.groupBy("entity_type", "p").agg(
         F.max(F.when(F.col("high"), F.col("score"))).alias("match"),
         F.when(F.count(F.lit(1)) >= MAX_OPTIONS, option).alias("option")) \
         .select("entity_type", "p", F.coalesce("match", F.greatest(F.lit(MEDIUM), "option")).alias("least")) \
         .checkpoint()
-    return pairs.join(least, ["entity_type", "p"]).filter(F.col("bound") >= F.col("least"))
+    return candidates(least, dictionary)
 
 
 def resolve_entities(probes: DataFrame, dictionary: DataFrame,
@@ -274,30 +289,33 @@ def rare_gram_candidates(probes: DataFrame, dictionary: DataFrame, grams: int =
     """Blocking: pair each probe only with values sharing one of its `grams`
     rarest q-grams (by the number of values of the type holding them).
 
-    Lossy by design: a value sharing none of those q-grams is never scored.
+    Lossy by design: a value sharing none of those q-grams is never scored. If
+    the probes have a column `least`, nor are those that can't score as high.
     """
     def qgrams(c):
         return F.array_distinct(F.transform(
             F.sequence(F.lit(1), F.greatest(F.length(c) - q + 1, F.lit(1))),
             lambda i: F.substring(c, i, q)))
 
-    post = dictionary.select("entity_type", "value", "value_lc",
-                             F.explode(qgrams(F.col("value_lc"))).alias("g"))
+    post = dictionary.select("entity_type", F.explode(qgrams(F.col("value_lc"))).alias("g"))
     freq = post.groupBy("entity_type", "g").agg(F.count(F.lit(1)).alias("df"))
-    pg = probes.select("entity_type", "p", F.explode(qgrams(F.col("p"))).alias("g")).join(
-        freq, ["entity_type", "g"], "inner")
+    pg = probes.select("*", F.explode(qgrams(F.col("p"))).alias("g")).join(freq, ["entity_type", "g"], "inner")
     w = Window.partitionBy("entity_type", "p").orderBy("df", "g")
     chosen = pg.withColumn("r", F.row_number().over(w)).filter(F.col("r") <= grams)
-    pairs = chosen.join(post, ["entity_type", "g"], "inner").select(
-        "entity_type", "p", "value", "value_lc").distinct()
-    plen, vlen = F.length("p"), F.length("value_lc")
-    return pairs.filter((vlen <= plen * LENGTH_RATIO) & (plen <= vlen * LENGTH_RATIO))
+    return _possible(with_characters(chosen, "p", "p").join(
+        with_characters(dictionary.select("entity_type", "value", "value_lc"), "value_lc", "v")
+        .withColumn("g", F.explode(qgrams(F.col("value_lc")))), ["entity_type", "g"])).distinct()
+
+
+def promising_rare_gram_candidates(probes: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The pairs of `rare_gram_candidates` that can change the result of their probe."""
+    return promising_candidates(probes, dictionary, rare_gram_candidates)
 
 
 def entity_resolution_blocked(spark: SparkSession, root: str) -> DataFrame:
     """Approximate resolution scoring only candidates that share a rare q-gram."""
     out = resolve_entities(probes_from_log(spark, root), stored_dictionary(spark, root),
-                           candidates=rare_gram_candidates)
+                           candidates=promising_rare_gram_candidates)
     return out.drop("entity_type")
 
 
@@ -310,7 +328,7 @@ def entity_resolution_recall(spark: SparkSession, root: str) -> DataFrame:
             "probe_id", "entity_type", F.col("matched_value").alias(value))
 
     both = matches("expected").join(
-        matches("found", candidates=rare_gram_candidates).drop("entity_type"), "probe_id", "left")
+        matches("found", candidates=promising_rare_gram_candidates).drop("entity_type"), "probe_id", "left")
     return both.groupBy("entity_type").agg(
         F.count(F.lit(1)).alias("high_confidence_count"),
         F.count_if(F.col("found") == F.col("expected")).alias("kept_count")).withColumn(

@@ -9,7 +9,7 @@ import pytest
 
 from chainring.operators.entities import (
     TYPE_ALIASES, band_candidates, entity_resolution_recall, normalize_probes, promising_candidates,
-    rare_gram_candidates, resolve_entities,
+    promising_rare_gram_candidates, rare_gram_candidates, resolve_entities,
 )
 
 # Made-up dictionary values and typed names.
@@ -111,6 +111,10 @@ def test_few_candidates_are_scored_and_none_is_missed(spark):
     assert best_first == every
     keys = normalize_probes(probes).select("entity_type", "p").distinct()
     assert promising_candidates(keys, known).count() < band_candidates(keys, known).count() / 10
+    few, blocked = (sorted(map(str, resolve_entities(probes, known, candidates=how).collect()))
+                    for how in (promising_rare_gram_candidates, rare_gram_candidates))
+    assert few == blocked
+    assert promising_rare_gram_candidates(keys, known).count() < rare_gram_candidates(keys, known).count() / 4
 
 
 def test_blocked_resolution_is_a_sound_subset(inputs):
