@@ -7,7 +7,7 @@ import io
 import os
 import uuid
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -25,6 +25,7 @@ from chainring.sources.tables import Tables
 
 MIN_EXPORT_ROWS = 5          # results of more rows than this are exported
 RETENTION_DAYS = 7
+READ_ROWS = 4096             # rows of exported files that are held at once
 
 MANIFEST_SCHEMA = StructType([
     StructField("message_id", StringType()), StructField("blob_path", StringType()),
@@ -144,10 +145,43 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return df.na.fill("")
 
 
+def _read_results(root: str, columns: list[str]):
+    """An Arrow function reading the files of a stream of `blob_path` as rows of text."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, base = pafs.FileSystem.from_uri(root) if "://" in root else (
+            pafs.LocalFileSystem(), os.path.abspath(root))
+        csv.field_size_limit(2**31 - 1)
+
+        def rows() -> Iterator[list[str]]:
+            for path in (path for batch in batches for path in batch.column(0).to_pylist()):
+                with fs.open_input_stream(f"{base}/{path}") as file, io.TextIOWrapper(file, "utf-8", newline="") as text:
+                    lines = csv.reader(text)
+                    if (header := next(lines)) != columns:
+                        raise ValueError(f"{path} has the columns {header}, not {columns}")
+                    yield from lines
+
+        every = rows()
+        while some := list(islice(every, READ_ROWS)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*some)], names=columns)
+    return read
+
+
+def read_exported(manifest: DataFrame, root: str, columns: list[str]) -> DataFrame:
+    """The files of a manifest as all-text records; empty fields read as ''.
+
+    `root` is the folder they were exported to, `columns` their header. Tasks
+    open the files by their paths, so no folder is listed, however many there are.
+    """
+    paths = manifest.select("blob_path")
+    n = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return paths.repartition(n, "blob_path").mapInArrow(
+        _read_results(root, columns), StructType([StructField(c, StringType()) for c in columns]))
+
+
 def export_read_back(spark: SparkSession, root: str) -> DataFrame:
     """The exported order lines read back as text."""
-    folder, _ = export_order_lines(spark, root)
-    return read_export(spark, folder)
+    folder, manifest = export_order_lines(spark, root)
+    return read_exported(spark.read.parquet(manifest), folder, Tables(spark, root).sales_order_detail.columns)
 
 
 def expired_exports(turns: DataFrame, as_of: str, session_id: str | None = None) -> DataFrame:

@@ -85,6 +85,18 @@ def test_export_manifest_and_read_back(spark, tmp_path):
     assert back.filter(F.col("note") == 'x,"y"').count() == 20
 
 
+def test_exported_files_are_read_by_their_manifest(spark, tmp_path):
+    notes = ['x,"y"', "two\r\nlines\n", "", None, " spaces ", "é" * 200_000]
+    df = spark.createDataFrame([(i % 2, i, notes[i % 6]) for i in range(24)], "result long, line long, note string")
+    manifest = export.export_results(df, "result", str(tmp_path), "u", "s", "2026-01-01T00:00:00Z")
+    manifest = spark.createDataFrame(manifest.collect(), manifest.schema)
+    (tmp_path / "u" / "s" / "0" / "other.csv").write_text("a file that no manifest names\n")
+    back = export.read_exported(manifest, str(tmp_path), ["line", "note"]).collect()
+    assert sorted((int(r.line), r.note) for r in back) == [(i, notes[i % 6] or "") for i in range(24)]
+    with pytest.raises(Exception, match="has the columns"):
+        export.read_exported(manifest, str(tmp_path), ["note", "line"]).collect()
+
+
 def test_results_stream_to_their_files_and_failed_attempts_leave_none(tmp_path):
     def batches(fail):
         for n in range(4):  # the first result spans three batches
